@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.text import trim_ws
 
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 DAY_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 
@@ -20,11 +21,12 @@ def parse_date_lenient(col: Column | str) -> Column:
     null, never an error.
     """
     t = trim_ws(F.col(col) if isinstance(col, str) else col)
-    iso = F.when(t.rlike(ISO_DATE),
-                 F.coalesce(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
-                            F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))))
-    day_first = F.when(t.rlike(DAY_FIRST), F.try_to_timestamp(t, F.lit("d/M/yyyy")))
-    return F.coalesce(iso, day_first).cast("timestamp_ntz")
+    # Each form is parsed only where its pattern matched, so the parser is not
+    # asked to fail on every row of another form.
+    parsed = (F.when(t.rlike(ISO_DATETIME), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
+              .when(t.rlike(ISO_DATE), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
+              .when(t.rlike(DAY_FIRST), F.try_to_timestamp(t, F.lit("d/M/yyyy"))))
+    return parsed.cast("timestamp_ntz")
 
 
 def month_period(col: Column | str) -> Column:

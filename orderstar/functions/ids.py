@@ -11,23 +11,37 @@ from orderstar.functions.text import trim_ws
 NUMBER_PATTERN = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
 
 
+# Plain decimal text without exponent; captures the sign and the integer digits
+# after leading zeros.
+PLAIN_NUMBER = r"^(?:\+|(-))?0*([0-9]*)(?:\.[0-9]*)?$"
+
+
 def clean_id(col: Column | str) -> Column:
     """Clean an id written as text.
 
     Whitespace is trimmed. Text that is a decimal number becomes its integer
     part, truncated toward zero, as plain digits without leading zeros
     (``12.9`` → ``12``, ``-0.5`` → ``0``, ``1e3`` → ``1000``); the digits are
-    shifted as text, so ids of any length stay exact. Other text stays trimmed
+    handled as text, so ids of any length stay exact. Other text stays trimmed
     (``12D``, ``inf``). Null gives ``''``.
     """
     raw = F.col(col) if isinstance(col, str) else col
     t = trim_ws(raw)
-    is_number = t.rlike(NUMBER_PATTERN) & t.rlike(r"^[+-]?(\.?[0-9])")
+    has_digit = t.rlike(r"^[+-]?\.?[0-9]")
+    plain = F.regexp_replace(F.regexp_replace(t, PLAIN_NUMBER, "$1$2"), "^-?$", "0")
+    return (F.when(raw.isNull(), F.lit(""))
+            .when(has_digit & t.rlike(r"^[+-]?[0-9]*\.?[0-9]*$"), plain)
+            .when(has_digit & t.rlike(NUMBER_PATTERN), _shift_exponent(t))
+            .otherwise(t))
+
+
+def _shift_exponent(t: Column) -> Column:
+    """Integer part of ``m.f e x`` as digits, by moving the point ``x`` places."""
     sign = F.regexp_extract(t, NUMBER_PATTERN, 1)
     int_part = F.regexp_extract(t, NUMBER_PATTERN, 2)
     frac_part = F.regexp_extract(t, NUMBER_PATTERN, 3)
     exp_text = F.regexp_extract(t, NUMBER_PATTERN, 4)
-    exponent = F.coalesce(exp_text.try_cast("int"), F.lit(0))
+    exponent = F.when(F.length(exp_text).between(1, 9), exp_text.try_cast("int")).otherwise(F.lit(0))
     mantissa = F.concat(int_part, frac_part)
     point = F.length(int_part) + exponent
     digits = (
@@ -36,9 +50,8 @@ def clean_id(col: Column | str) -> Column:
         .otherwise(F.substring(mantissa, 1, point.cast("int")))
     )
     stripped = F.regexp_replace(digits, "^0+", "")
-    number = F.when(stripped == "", F.lit("0")).otherwise(
+    return F.when(stripped == "", F.lit("0")).otherwise(
         F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), stripped))
-    return F.when(raw.isNull(), F.lit("")).when(is_number, number).otherwise(t)
 
 
 def id_text(col: Column | str) -> Column:

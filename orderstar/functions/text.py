@@ -70,10 +70,18 @@ def normalize_text(col: Column | str) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
+# Unicode whitespace characters: ASCII controls and space, next line, no-break
+# space, ogham space, the en quad to hair space block, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
+
+
 def trim_ws(col: Column | str) -> Column:
     """Trim every kind of Unicode whitespace (tabs, no-break spaces) from both ends."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def full_name(first: Column | str, last: Column | str) -> Column:

@@ -22,7 +22,8 @@ from orderstar.operators.dedup import keep_first, latest_version
 CUSTOMER_COLUMNS = ["source", "customerid", "companyname", "country", "city", "region", "company_norm"]
 EMPLOYEE_COLUMNS = ["source", "employeeid", "name", "title", "country", "emp_norm"]
 ORDER_COLUMNS = ["source", "orderid", "date", "shipped", "delivered", "c_ref", "e_ref",
-                 "freight", "ship_country", "raw_order_date", "status_id"]
+                 "freight", "ship_country", "raw_order_date", "status_id", "raw_c_ref", "raw_e_ref",
+                 "required"]
 LINE_COLUMNS = ["source", "orderid", "productid", "product_id", "price", "quantity", "discount",
                 "raw_price", "raw_quantity"]
 
@@ -164,7 +165,9 @@ def conform_orders(erp_orders: DataFrame | None, acc_orders: DataFrame | None) -
             F.col("customer_id").cast("string").alias("c_ref"), id_text("employee_id").alias("e_ref"),
             decimal_or_zero("freight").alias("freight"), F.col("ship_country").alias("ship_country"),
             F.col("order_date").cast("string").alias("raw_order_date"),
-            F.lit(None).cast("string").alias("status_id")))
+            F.lit(None).cast("string").alias("status_id"),
+            F.col("customer_id").cast("string").alias("raw_c_ref"), id_text("employee_id").alias("raw_e_ref"),
+            F.col("required_date").alias("required")))
     if acc_orders is not None:
         staged = stage_access_orders(acc_orders, keep_raw=True)
         first = keep_first(staged, ["order_source_id"], [F.col("_raw_order_id").asc_nulls_last()])
@@ -175,14 +178,17 @@ def conform_orders(erp_orders: DataFrame | None, acc_orders: DataFrame | None) -
             F.col("employee_id_ref").alias("e_ref"), F.col("freight"),
             F.col("shipcountry").alias("ship_country"),
             F.col("_raw_order_date").alias("raw_order_date"),
-            trim_ws("_raw_status_id").alias("status_id")))
+            trim_ws("_raw_status_id").alias("status_id"),
+            F.col("_raw_customer_id").alias("raw_c_ref"), F.col("_raw_employee_id").alias("raw_e_ref"),
+            F.lit(None).cast("timestamp_ntz").alias("required")))
     return _union(parts)
 
 
 def acc_orders_raw_columns(acc_orders: DataFrame) -> list[F.Column]:
     """Raw desktop columns carried beside the staged ones."""
     return [F.col("order_id").alias("_raw_order_id"), F.col("order_date").alias("_raw_order_date"),
-            _opt(acc_orders, "status_id", None).alias("_raw_status_id")]
+            _opt(acc_orders, "status_id", None).alias("_raw_status_id"),
+            F.col("customer_id").alias("_raw_customer_id"), _opt(acc_orders, "employee_id", None).alias("_raw_employee_id")]
 
 
 def conform_lines(erp_lines: DataFrame | None, acc_lines: DataFrame | None) -> DataFrame:
