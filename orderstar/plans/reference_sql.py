@@ -225,3 +225,239 @@ SELECT g.year, g.Client, g.Employee, g.status, CAST(sum(g.r) AS DECIMAL(38,4)) A
 FROM g JOIN m ON m.rn = 1 AND m.year = g.year AND m.Client = g.Client AND m.Employee = g.Employee
   AND m.status = g.status
 GROUP BY 1, 2, 3, 4"""
+
+_PRESENT_COUNTRY = "country IS NOT NULL AND country <> ''"
+
+DELIVERY_RATE_BY_COUNTRY_YEAR_SQL = WAREHOUSE_CTES + f"""
+SELECT country, CAST(year(date) AS INTEGER) AS year, count(*)::BIGINT AS total_orders,
+  sum(delivered)::BIGINT AS delivered, (100.0 * sum(delivered) / count(*))::DOUBLE AS delivery_rate
+FROM star WHERE {_PRESENT_COUNTRY} AND date IS NOT NULL GROUP BY 1, 2"""
+
+KPI_ROLLUP_COUNTRY_YEAR_SQL = WAREHOUSE_CTES + f""",
+r AS (SELECT country, CAST(year(date) AS INTEGER) AS year, delivered, revenue FROM star
+      WHERE {_PRESENT_COUNTRY} AND date IS NOT NULL)
+SELECT 'country_year' AS level, country, year, count(*)::BIGINT AS total_orders, sum(delivered)::BIGINT AS delivered,
+  CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue FROM r GROUP BY country, year
+UNION ALL
+SELECT 'country', country, CAST(NULL AS INTEGER), count(*)::BIGINT, sum(delivered)::BIGINT,
+  CAST(sum(revenue) AS DECIMAL(38,4)) FROM r GROUP BY country
+UNION ALL
+SELECT 'all', CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER), count(*)::BIGINT, sum(delivered)::BIGINT,
+  CAST(sum(revenue) AS DECIMAL(38,4)) FROM r"""
+
+REVENUE_PIVOT_COUNTRY_BY_YEAR_SQL = WAREHOUSE_CTES + f"""
+SELECT country, {", ".join(f"CAST(coalesce(sum(CASE WHEN year(date) = {y} THEN revenue END), 0) AS DECIMAL(38,4)) AS y{y}"
+                           for y in range(2019, 2027))},
+  CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue
+FROM star WHERE {_PRESENT_COUNTRY} GROUP BY country"""
+
+MONTHLY_REVENUE_RUNNING_TOTAL_SQL = WAREHOUSE_CTES + """,
+m AS (SELECT strftime(date, '%Y-%m') AS month, CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue
+      FROM fact_orders WHERE date IS NOT NULL GROUP BY 1)
+SELECT month, total_revenue,
+  CAST(sum(total_revenue) OVER (PARTITION BY substr(month, 1, 4) ORDER BY month) AS DECIMAL(38,4)) AS ytd_revenue,
+  CAST(sum(total_revenue) OVER (ORDER BY month) AS DECIMAL(38,4)) AS cumulative_revenue
+FROM m"""
+
+REVENUE_GROWTH_BY_YEAR_SQL = WAREHOUSE_CTES + """,
+y AS (SELECT year, CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue FROM dview WHERE year IS NOT NULL GROUP BY 1)
+SELECT a.year, a.total_revenue, b.total_revenue AS previous_revenue,
+  CASE WHEN b.total_revenue IS NULL OR b.total_revenue = 0 THEN NULL
+       ELSE (CAST(a.total_revenue AS DOUBLE) - CAST(b.total_revenue AS DOUBLE)) * 100.0 / CAST(b.total_revenue AS DOUBLE)
+  END AS growth_pct
+FROM y a LEFT JOIN y b ON b.year = a.year - 1"""
+
+REVENUE_CUBE_SOURCE_YEAR_STATUS_SQL = WAREHOUSE_CTES + """
+SELECT concat_ws(',', CASE WHEN grouping(source) = 1 THEN 'source' END, CASE WHEN grouping(year) = 1 THEN 'year' END,
+                 CASE WHEN grouping(status) = 1 THEN 'status' END) AS rolled_up,
+  source, year, status, count(*)::BIGINT AS order_count, CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue
+FROM dview WHERE year IS NOT NULL GROUP BY CUBE (source, year, status)"""
+
+NORMALIZE_COMPANY_NAMES_SQL = WAREHOUSE_CTES + "SELECT source, customerid, companyname, company_norm FROM cust"
+NORMALIZE_EMPLOYEE_NAMES_SQL = WAREHOUSE_CTES + "SELECT source, employeeid, name, emp_norm FROM emp"
+
+STAGE_ACCESS_ORDERS_SQL = WAREHOUSE_CTES + """
+SELECT orderid AS order_source_id, c_ref AS customer_id_ref, e_ref AS employee_id_ref, date AS orderdate,
+  shipped AS shippeddate, ship_country AS shipcountry, freight, CASE WHEN shipped IS NULL THEN 0 ELSE 1 END AS delivered
+FROM acc_st"""
+
+STAGE_ACCESS_CUSTOMERS_SQL = f"""
+SELECT {clean('id')} AS customer_source_id, company AS companyname, first_name || ' ' || last_name AS contactname,
+  address, city, state_province AS region, zip_postal_code AS postalcode, country_region AS country,
+  business_phone AS phone, fax_number AS fax, {norm('company')} AS company_norm
+FROM acc_customers"""
+
+STAGE_ACCESS_EMPLOYEES_SQL = f"""
+SELECT {clean('id')} AS employee_source_id, first_name AS firstname, last_name AS lastname, job_title AS title,
+  address, city, state_province AS region, zip_postal_code AS postalcode, country_region AS country, notes,
+  {norm("first_name || ' ' || last_name")} AS emp_norm
+FROM acc_employees"""
+
+CLEAN_ACCESS_IDS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT 'acc_customers' AS table_name, 'id' AS column_name, id AS raw FROM acc_customers
+  UNION SELECT DISTINCT 'acc_employees', 'id', id FROM acc_employees
+  UNION SELECT DISTINCT 'acc_orders', 'order_id', order_id FROM acc_orders
+  UNION SELECT DISTINCT 'acc_orders', 'customer_id', customer_id FROM acc_orders
+  UNION SELECT DISTINCT 'acc_orders', 'employee_id', employee_id FROM acc_orders
+  UNION SELECT DISTINCT 'acc_order_details', 'order_id', order_id FROM acc_order_details
+  UNION SELECT DISTINCT 'acc_order_details', 'product_id', product_id FROM acc_order_details)
+SELECT table_name, column_name, raw, {clean('raw')} AS clean FROM v"""
+
+PARSE_ACCESS_DATES_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT 'order_date' AS column_name, order_date AS raw FROM acc_orders
+  UNION SELECT DISTINCT 'shipped_date', shipped_date FROM acc_orders
+  UNION SELECT DISTINCT 'paid_date', paid_date FROM acc_orders)
+SELECT column_name, raw, {pdate('raw')} AS parsed FROM v WHERE raw IS NOT NULL"""
+
+PARSE_MONEY_TEXT_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT 'acc_orders' AS table_name, 'shipping_fee' AS column_name, shipping_fee AS raw FROM acc_orders
+  UNION SELECT DISTINCT 'acc_order_details', 'unit_price', unit_price FROM acc_order_details
+  UNION SELECT DISTINCT 'acc_order_details', 'quantity', quantity FROM acc_order_details
+  UNION SELECT DISTINCT 'acc_order_details', 'discount', discount FROM acc_order_details)
+SELECT table_name, column_name, raw, {money0('raw')} AS value, {money('raw')} IS NOT NULL AS usable FROM v"""
+
+FREIGHT_BY_SHIP_COUNTRY_SQL = WAREHOUSE_CTES + """
+SELECT ship_country, count(*)::BIGINT AS orders, CAST(sum(freight) AS DECIMAL(38,4)) AS total_freight,
+  (CAST(sum(freight) AS DOUBLE) / count(*))::DOUBLE AS avg_freight
+FROM ord WHERE ship_country IS NOT NULL AND ship_country <> '' GROUP BY 1"""
+
+ORDER_STATUS_RECONCILIATION_SQL = WAREHOUSE_CTES + """
+SELECT status_id, CAST(CASE WHEN shipped IS NULL THEN 0 ELSE 1 END AS INTEGER) AS delivered, count(*)::BIGINT AS orders
+FROM acc_cur GROUP BY 1, 2"""
+
+DUPLICATE_ORDER_VERSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM erp_orders)
+SELECT order_id, count(*)::BIGINT AS versions, min(last_modified) AS first_modified, max(last_modified) AS last_modified,
+  (arg_min_null(shipped_date, last_modified) IS DISTINCT FROM arg_max_null(shipped_date, last_modified)) AS shipped_changed,
+  arg_max_null(shipped_date, last_modified) AS shipped_date
+FROM d GROUP BY order_id HAVING count(*) >= 2"""
+
+LATE_ARRIVING_ORDERS_SQL = WAREHOUSE_CTES + """
+SELECT order_id, order_date, coalesce(shipped_date, order_date) AS event, last_modified,
+  CAST(floor(date_diff('second', coalesce(shipped_date, order_date), last_modified) / 86400.0) AS INTEGER) AS delay_days
+FROM erp_cur
+WHERE floor(date_diff('second', coalesce(shipped_date, order_date), last_modified) / 86400.0) > 30"""
+
+LATE_SHIPMENT_RATE_BY_MONTH_SQL = WAREHOUSE_CTES + """
+SELECT strftime(order_date, '%Y-%m') AS month, count(*)::BIGINT AS shipped_orders,
+  count(*) FILTER (WHERE shipped_date > required_date)::BIGINT AS late_orders,
+  (count(*) FILTER (WHERE shipped_date > required_date) / count(*))::DOUBLE AS late_rate
+FROM erp_cur WHERE shipped_date IS NOT NULL GROUP BY 1"""
+
+ORDER_SIZE_DISTRIBUTION_SQL = WAREHOUSE_CTES + """,
+c AS (SELECT source, orderid, count(*) AS n FROM lines GROUP BY 1, 2)
+SELECT o.source, coalesce(c.n, 0)::BIGINT AS line_count, count(*)::BIGINT AS orders
+FROM ord o LEFT JOIN c ON c.source = o.source AND c.orderid = o.orderid GROUP BY 1, 2"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = WAREHOUSE_CTES + """
+SELECT customer_key, count(*)::BIGINT AS total_orders, sum(delivered)::BIGINT AS delivered,
+  CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue, min(date) AS first_order, max(date) AS last_order,
+  CAST(date_diff('day', CAST(min(date) AS DATE), CAST(max(date) AS DATE)) AS INTEGER) AS active_days
+FROM fact_orders GROUP BY 1"""
+
+TOP_CUSTOMERS_BY_COUNTRY_SQL = WAREHOUSE_CTES + f""",
+p AS (SELECT country, customer_key, any_value(companyname) AS companyname,
+             CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue
+      FROM star WHERE {_PRESENT_COUNTRY} GROUP BY 1, 2)
+SELECT country, rank, customer_key, companyname, total_revenue FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY country ORDER BY total_revenue DESC, customer_key) AS INTEGER) AS rank
+  FROM p) WHERE rank <= 5"""
+
+REPEAT_CUSTOMER_RATE_BY_YEAR_SQL = WAREHOUSE_CTES + """,
+p AS (SELECT CAST(year(date) AS INTEGER) AS year, customer_key, count(*) AS n FROM fact_orders
+      WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT year, count(*)::BIGINT AS active_customers, count(*) FILTER (WHERE n >= 2)::BIGINT AS repeat_customers,
+  (count(*) FILTER (WHERE n >= 2) / count(*))::DOUBLE AS repeat_rate FROM p GROUP BY 1"""
+
+CUSTOMER_COHORT_RETENTION_SQL = WAREHOUSE_CTES + """,
+m AS (SELECT DISTINCT customer_key, date_trunc('month', date) AS m FROM fact_orders WHERE date IS NOT NULL),
+f AS (SELECT customer_key, min(m) AS cm FROM m GROUP BY 1),
+s AS (SELECT strftime(cm, '%Y-%m') AS cohort, count(*)::BIGINT AS cohort_size FROM f GROUP BY 1)
+SELECT strftime(f.cm, '%Y-%m') AS cohort,
+  CAST((year(m.m) * 12 + month(m.m)) - (year(f.cm) * 12 + month(f.cm)) AS INTEGER) AS months_since,
+  count(*)::BIGINT AS active_customers, any_value(s.cohort_size) AS cohort_size,
+  (count(*) / any_value(s.cohort_size))::DOUBLE AS retention
+FROM m JOIN f USING (customer_key) JOIN s ON s.cohort = strftime(f.cm, '%Y-%m') GROUP BY 1, 2"""
+
+PRODUCT_REVENUE_RANKING_SQL = WAREHOUSE_CTES + """,
+p AS (SELECT product_id, CAST(sum(quantity) AS DECIMAL(38,4)) AS units,
+             CAST(sum(price * quantity) AS DECIMAL(38,4)) AS total_revenue,
+             count(DISTINCT (source, orderid))::BIGINT AS orders
+      FROM lines WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT p.product_id, e.product_name, e.category_name, units, total_revenue, orders,
+  CAST(rank() OVER (ORDER BY total_revenue DESC) AS INTEGER) AS revenue_rank
+FROM p LEFT JOIN erp_products e ON e.product_id = p.product_id"""
+
+CATEGORY_REVENUE_BY_MONTH_SQL = WAREHOUSE_CTES + """
+SELECT e.category_name, strftime(f.date, '%Y-%m') AS month, CAST(sum(l.price * l.quantity) AS DECIMAL(38,4)) AS total_revenue,
+  count(*)::BIGINT AS lines
+FROM lines l JOIN fact_orders f ON f.source = l.source AND f.orderid = l.orderid
+JOIN erp_products e ON e.product_id = l.product_id
+WHERE f.date IS NOT NULL AND e.category_name IS NOT NULL GROUP BY 1, 2"""
+
+PRODUCT_PAIRS_IN_ORDERS_SQL = WAREHOUSE_CTES + """,
+i AS (SELECT DISTINCT source, orderid, product_id FROM lines WHERE product_id IS NOT NULL),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*)::BIGINT AS orders
+      FROM i a JOIN i b ON a.source = b.source AND a.orderid = b.orderid AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY orders DESC, product_a, product_b) AS INTEGER) AS rank, product_a, product_b, orders
+FROM p ORDER BY orders DESC, product_a, product_b LIMIT 100"""
+
+EMPLOYEE_REVENUE_RANK_BY_YEAR_SQL = WAREHOUSE_CTES + """,
+p AS (SELECT CAST(year(date) AS INTEGER) AS year, emp_norm, CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue,
+             count(*)::BIGINT AS total_orders FROM star WHERE date IS NOT NULL AND emp_norm <> '' GROUP BY 1, 2)
+SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY total_revenue DESC) AS INTEGER) AS revenue_rank FROM p"""
+
+EMPLOYEE_REVENUE_SHARE_BY_COUNTRY_SQL = WAREHOUSE_CTES + f""",
+p AS (SELECT country, emp_norm, CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue FROM star
+      WHERE {_PRESENT_COUNTRY} AND emp_norm <> '' GROUP BY 1, 2)
+SELECT country, emp_norm, total_revenue,
+  CASE WHEN sum(total_revenue) OVER (PARTITION BY country) = 0 THEN NULL
+       ELSE CAST(total_revenue AS DOUBLE) * 100.0 / CAST(sum(total_revenue) OVER (PARTITION BY country) AS DOUBLE)
+  END AS share_pct FROM p"""
+
+MERGED_CUSTOMER_GROUPS_SQL = WAREHOUSE_CTES + """,
+i AS (SELECT DISTINCT source, customerid, company_norm FROM cust),
+g AS (SELECT company_norm, count(*)::BIGINT AS source_rows, count(*) FILTER (WHERE source = 'sql')::BIGINT AS sql_rows,
+             count(*) FILTER (WHERE source = 'access')::BIGINT AS access_rows FROM i GROUP BY 1 HAVING count(*) >= 2)
+SELECT g.company_norm, d.customer_key, source_rows, sql_rows, access_rows, d.source AS survivor_source,
+  d.customerid AS survivor_id FROM g JOIN dim_customers d ON d.company_norm = g.company_norm"""
+
+CUSTOMER_SOURCE_OVERLAP_SQL = WAREHOUSE_CTES + """,
+m AS (SELECT customer_key, max(CASE WHEN source = 'sql' THEN 1 ELSE 0 END) AS s,
+             max(CASE WHEN source = 'access' THEN 1 ELSE 0 END) AS a FROM cx GROUP BY 1)
+SELECT d.country, count(*)::BIGINT AS members, count(*) FILTER (WHERE s = 1 AND a = 1)::BIGINT AS both_sources,
+  count(*) FILTER (WHERE s = 1 AND a = 0)::BIGINT AS sql_only, count(*) FILTER (WHERE s = 0 AND a = 1)::BIGINT AS access_only
+FROM m JOIN dim_customers d USING (customer_key) WHERE d.country IS NOT NULL AND d.country <> '' GROUP BY 1"""
+
+ORPHAN_ORDERS_SQL = WAREHOUSE_CTES + """
+SELECT source, orderid, c_ref, e_ref,
+  CASE WHEN customer_key IS NULL AND employee_key IS NULL THEN 'both' WHEN customer_key IS NULL THEN 'customer'
+       ELSE 'employee' END AS missing
+FROM resolved WHERE customer_key IS NULL OR employee_key IS NULL"""
+
+BUILD_DIM_DATE_SQL = WAREHOUSE_CTES + """
+SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year
+FROM (SELECT CAST(min(date) AS DATE) AS lo, CAST(max(date) AS DATE) AS hi FROM fact_orders) b,
+     LATERAL (SELECT unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY)) AS d) WHERE b.lo IS NOT NULL"""
+
+CUSTOMER_ORDER_GAPS_SQL = WAREHOUSE_CTES + """,
+d AS (SELECT customer_key, CAST(date AS DATE) AS day FROM fact_orders WHERE date IS NOT NULL),
+g AS (SELECT customer_key, day, date_diff('day', lag(day) OVER (PARTITION BY customer_key ORDER BY day), day) AS gap FROM d)
+SELECT customer_key, (count(*) - 1)::BIGINT AS gaps,
+  (date_diff('day', min(day), max(day)) / (count(*) - 1))::DOUBLE AS mean_gap_days,
+  CAST(coalesce(max(gap), 0) AS INTEGER) AS max_gap_days
+FROM g GROUP BY 1 HAVING count(*) >= 2"""
+
+SHIPPING_LAG_BY_COUNTRY_SQL = WAREHOUSE_CTES + f""",
+l AS (SELECT country, date_diff('day', CAST(date AS DATE), CAST(shipped AS DATE)) AS lag FROM star
+      WHERE date IS NOT NULL AND shipped IS NOT NULL AND shipped >= date AND {_PRESENT_COUNTRY}),
+c AS (SELECT country, lag, count(*) AS n FROM l GROUP BY 1, 2),
+k AS (SELECT *, sum(n) OVER (PARTITION BY country ORDER BY lag) AS cum, sum(n) OVER (PARTITION BY country) AS total
+      FROM c)
+SELECT country, sum(n)::BIGINT AS shipped_orders, (sum(lag * n) / sum(n))::DOUBLE AS mean_lag,
+  CAST(min(lag) FILTER (WHERE cum * 2 >= total) AS INTEGER) AS median_lag,
+  CAST(min(lag) FILTER (WHERE cum * 10 >= total * 9) AS INTEGER) AS p90_lag,
+  CAST(max(lag) AS INTEGER) AS max_lag FROM k GROUP BY 1"""

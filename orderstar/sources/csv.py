@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# On read, a null marker that never occurs: an unquoted empty field is then
+# null and a quoted empty field ("") is empty text, as written.
 _READ = {"header": True, "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": False,
-         "ignoreTrailingWhiteSpace": False, "nullValue": "", "emptyValue": ""}
+         "ignoreTrailingWhiteSpace": False, "nullValue": "\u0000", "emptyValue": ""}
 _WRITE = {"header": True, "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": False,
           "ignoreTrailingWhiteSpace": False, "emptyValue": '""', "nullValue": "",
           "encoding": "UTF-8"}
