@@ -461,3 +461,20 @@ SELECT country, sum(n)::BIGINT AS shipped_orders, (sum(lag * n) / sum(n))::DOUBL
   CAST(min(lag) FILTER (WHERE cum * 2 >= total) AS INTEGER) AS median_lag,
   CAST(min(lag) FILTER (WHERE cum * 10 >= total * 9) AS INTEGER) AS p90_lag,
   CAST(max(lag) AS INTEGER) AS max_lag FROM k GROUP BY 1"""
+
+BARE_ID_CTES = WAREHOUSE_CTES + """,
+bare_c AS (SELECT customerid AS c_ref, max(customer_key) AS customer_key FROM dim_customers GROUP BY 1),
+bare_e AS (SELECT employeeid AS e_ref, max(employee_key) AS employee_key FROM dim_employees GROUP BY 1),
+fact_bare AS (
+  SELECT row_number() OVER (ORDER BY """ + _PRIO + """, TRY_CAST(orderid AS DECIMAL(38,0)) NULLS LAST,
+                            orderid NULLS LAST) AS fact_key,
+         o.orderid, o.date, o.shipped, o.delivered, o.source, o.c_ref, o.e_ref, o.revenue, c.customer_key, e.employee_key
+  FROM orev o JOIN bare_c c ON c.c_ref = o.c_ref JOIN bare_e e ON e.e_ref = o.e_ref)
+"""
+
+FACT_ORDERS_BARE_ID_SQL = BARE_ID_CTES + "SELECT * FROM fact_bare"
+
+KPI_BY_EMPLOYEE_BARE_ID_SQL = BARE_ID_CTES + f"""
+SELECT d.emp_norm, {_MEASURES} FROM fact_bare f JOIN dim_employees d ON d.employee_key = f.employee_key
+JOIN dim_customers c ON c.customer_key = f.customer_key
+WHERE d.emp_norm <> '' GROUP BY d.emp_norm ORDER BY total_orders DESC, d.emp_norm"""

@@ -19,6 +19,8 @@ def build_session(master: str = "local[*]", app_name: str = "orderstar",
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
     run time, and its skew-join handling splits the partition of a hot customer.
     Timestamps in the tables carry no zone, so the session zone is pinned to UTC.
+    A low file open cost lets a small table split by row group across all
+    cores instead of landing in one task.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -27,6 +29,9 @@ def build_session(master: str = "local[*]", app_name: str = "orderstar",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Small inputs split by row group across all cores; large inputs are
+        # still cut at spark.sql.files.maxPartitionBytes.
+        .config("spark.sql.files.openCostInBytes", str(512 * 1024))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
