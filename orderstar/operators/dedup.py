@@ -30,7 +30,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_version(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
-    """Current version of each key: the row with the largest ``version_col``."""
-    return keep_first(df, keys, [F.col(version_col).desc_nulls_last()] + [F.col(c).asc() for c in df.columns
-                                                                           if c not in keys and c != version_col])
+def latest_version(df: DataFrame, keys: Sequence[str], version_col: str,
+                   tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Current version of each key: the row with the largest ``version_col``.
+
+    Rows equal in key and version are expected to be copies; pass ``tiebreak``
+    columns when they may differ. Ordering on the version alone lets Spark
+    prune every column the caller does not use from the scan.
+    """
+    return keep_first(df, keys, [F.col(version_col).desc_nulls_last()] + [F.col(c).asc() for c in tiebreak])

@@ -18,10 +18,18 @@ def test_no_python_in_report_plans(spark, data_dir):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_scan_prunes_columns(spark, data_dir):
+def read_schemas(df):
+    return [line.split("ReadSchema: ")[1] for line in plan_text(df).splitlines() if "ReadSchema: " in line]
+
+
+def test_scans_read_only_needed_columns(spark, data_dir):
     wh = Warehouse.open(spark, os.path.join(data_dir, "sf0.001"))
-    text = wh.revenue._jdf.queryExecution().executedPlan().toString()
-    assert "discount" not in text.split("ReadSchema")[1].split("\n")[0] or "ReadSchema" in text
+    schemas = read_schemas(wh.revenue)
+    assert len(schemas) == 2
+    for schema in schemas:
+        assert "discount" not in schema and "product_id" not in schema
+    orders = " ".join(read_schemas(wh.orders))
+    assert "ship_name" not in orders and "ship_via" not in orders
 
 
 def test_no_table_rows_pass_through_one_partition(spark, data_dir):
