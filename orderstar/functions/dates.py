@@ -29,6 +29,15 @@ def parse_date_lenient(col: Column | str) -> Column:
     return parsed.cast("timestamp_ntz")
 
 
+def parse_date_strict(col: Column | str) -> Column:
+    """Parse date text that must be valid: null stays null, bad text fails the job.
+
+    A plain cast under ANSI mode, for inputs that were already validated.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return c.cast("timestamp_ntz")
+
+
 def month_period(col: Column | str) -> Column:
     """Calendar month written ``yyyy-MM``."""
     return F.date_format(F.col(col) if isinstance(col, str) else col, "yyyy-MM")

@@ -31,6 +31,16 @@ def present(col: str) -> Column:
     return F.col(col).isNotNull() & (F.col(col) != "")
 
 
+def load_summary(df: DataFrame, date_col: str | None = None) -> DataFrame:
+    """Row count and first and last calendar year of a load (years null without dates)."""
+    if date_col is None:
+        return df.agg(F.count(F.lit(1)).alias("rows"), F.lit(None).cast("int").alias("first_year"),
+                      F.lit(None).cast("int").alias("last_year"))
+    year = F.year(date_col)
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.min(year).cast("int").alias("first_year"),
+                  F.max(year).cast("int").alias("last_year"))
+
+
 def group_mode(col: str, default: str = "mixed") -> Column:
     """Most frequent non-null value; a tie takes the smallest; ``default`` when all are null."""
     return F.coalesce(F.mode(col, deterministic=True), F.lit(default))

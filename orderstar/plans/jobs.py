@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.operators.aggregates import load_summary
 from orderstar.plans import conform
 from orderstar.plans.kpis import country_kpis, employee_kpis, global_kpis, month_kpis
 from orderstar.plans.warehouse import (
@@ -100,14 +101,9 @@ def write_warehouse(wh: Warehouse, root: str) -> DataFrame:
     written["dim_temps"] = write_table(calendar(written["fact_orders"]), f"{root}/dim_temps")
     parts = []
     for name, df in written.items():
-        if "date" in df.columns and name in ("fact_orders", "dim_temps"):
-            year = F.year("date")
-            agg = df.agg(F.count(F.lit(1)).alias("rows"), F.min(year).cast("int").alias("first_year"),
-                         F.max(year).cast("int").alias("last_year"))
-        else:
-            agg = df.agg(F.count(F.lit(1)).alias("rows"), F.lit(None).cast("int").alias("first_year"),
-                         F.lit(None).cast("int").alias("last_year"))
-        parts.append(agg.select(F.lit(name).alias("table_name"), "rows", "first_year", "last_year"))
+        dated = "date" if name in ("fact_orders", "dim_temps") else None
+        parts.append(load_summary(df, dated).select(F.lit(name).alias("table_name"), "rows", "first_year",
+                                                     "last_year"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -138,7 +134,7 @@ def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
     Fails when the fact table has not been written.
     """
     fact, dim_c, dim_e = read_star(spark, source_dir)
-    star = star_join(fact, dim_c, dim_e)
+    star = star_join(fact, dim_c, dim_e, how="left")
     out = layer_path(spark, source_dir, "kpi_summaries", "").rstrip("/")
     sink_csv(country_kpis(star), f"{out}/orders_by_country.csv")
     sink_csv(employee_kpis(star), f"{out}/orders_by_employee.csv")

@@ -197,8 +197,12 @@ class Warehouse:
         return calendar(self.fact_orders)
 
 
-def star_join(fact: DataFrame, dim_customers: DataFrame, dim_employees: DataFrame) -> DataFrame:
-    """Fact rows joined to both members; facts without both members drop out.
+def star_join(fact: DataFrame, dim_customers: DataFrame, dim_employees: DataFrame,
+              how: str = "inner") -> DataFrame:
+    """Fact rows joined to both members.
+
+    ``inner`` (dashboards) drops facts without both members; ``left`` (KPI
+    reports) keeps every fact. On a consistent warehouse the two agree.
 
     Columns are qualified by role: ``country`` is the customer's country and
     ``employee_country`` the employee's. Spark broadcasts a dimension when its
@@ -210,7 +214,7 @@ def star_join(fact: DataFrame, dim_customers: DataFrame, dim_employees: DataFram
     e = dim_employees.select(
         "employee_key", F.col("country").alias("employee_country"), F.col("emp_norm"),
         F.col("name").alias("employee_name"))
-    return fact.join(c, "customer_key").join(e, "employee_key")
+    return fact.join(c, "customer_key", how).join(e, "employee_key", how)
 
 
 def read_star(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -82,3 +82,19 @@ def test_keys_do_not_depend_on_partitioning(spark):
 
     wh2 = Warehouse(SourceTables(spark, frames=frames))
     assert sorted(wh1.fact_orders.collect()) == sorted(wh2.fact_orders.collect())
+
+
+def test_left_star_keeps_every_fact_and_top_k_order(spark):
+    from orderstar.operators.aggregates import load_summary
+    from orderstar.plans.dashboard import order_view, top_countries
+    from orderstar.plans.warehouse import star_join
+
+    wh = small_warehouse(spark)
+    dims_c = wh.dim_customers.where("customer_key <> 3")
+    assert star_join(wh.fact_orders, dims_c, wh.dim_employees, how="left").count() == 5
+    assert star_join(wh.fact_orders, dims_c, wh.dim_employees).count() == 3
+    view = order_view(wh.star())
+    assert [r.country for r in top_countries(view, 2).collect()] == ["France", "USA"]
+    assert [r.country for r in top_countries(view, 2, ascending=True).collect()] == ["USA", "France"]
+    s = load_summary(wh.fact_orders, "date").first()
+    assert (s.rows, s.first_year, s.last_year) == (5, 2020, 2020)
