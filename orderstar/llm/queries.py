@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderstar.llm import block_search, curve_search, languages, licences, pieces, token_files, url_rules
+from orderstar.llm import block_search, curve_search, languages, licences, pieces, shingle_join, token_files, url_rules
 from orderstar.session import ensure_checkpoint_dir
 
 #: Sites that are taken or left as a whole.
@@ -78,3 +78,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     coded = pieces.encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model)
     return pieces.decode_pieces(coded, model).select(
         "doc_id", F.size("ids").alias("n_pieces"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"), "ids")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to nine tenths."""
+    found = shingle_join.link_near_copies(_table(spark, folder, "documents"), words=3, percent=90)
+    return found.withColumnRenamed("id", "doc_id")
