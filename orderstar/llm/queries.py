@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderstar.llm import block_search, curve_search, languages, licences, pieces, shingle_join, token_files, url_rules
+from orderstar.llm import block_search, curve_search, languages, licences, mixing, pieces, shingle_join, token_files, url_rules
 from orderstar.session import ensure_checkpoint_dir
 
 #: Sites that are taken or left as a whole.
@@ -84,3 +84,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to nine tenths."""
     found = shingle_join.link_near_copies(_table(spark, folder, "documents"), words=3, percent=90)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of half as many words again takes of every document."""
+    mixed = mixing.mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    taken = mixing.pieces_taken(mixed).groupBy(F.col("source").alias("of_source"), F.col("start").alias("of_start")).agg(F.sum("words").alias("taken"))
+    about = {s.name: s for s in mixed.sources}
+    of_source = lambda field: F.coalesce(*(F.when(F.col("source").eqNullSafe(F.lit(n)), F.lit(getattr(s, field))) for n, s in about.items()), F.lit(0))
+    docs = mixed.documents.select("doc_id", "source", "size", "start")
+    joined = docs.join(taken, docs.source.eqNullSafe(taken.of_source) & (docs.start == taken.of_start) & (docs["size"] > 0), "left")
+    return joined.select("doc_id", "size", of_source("size").cast("long").alias("source_size"), of_source("target").cast("double").alias("target"),
+                         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
