@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderstar.llm import block_search, curve_search, languages, licences, mixing, pieces, shingle_join, token_files, url_rules
+from orderstar.llm import block_search, curve_search, languages, licences, mixing, pieces, restaurants, shingle_join, token_files, url_rules
 from orderstar.session import ensure_checkpoint_dir
 
 #: Sites that are taken or left as a whole.
@@ -96,3 +96,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     joined = docs.join(taken, docs.source.eqNullSafe(taken.of_source) & (docs.start == taken.of_start) & (docs["size"] > 0), "left")
     return joined.select("doc_id", "size", of_source("size").cast("long").alias("source_size"), of_source("target").cast("double").alias("target"),
                          F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language model scores of every document, learned from four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _fold(5) == 1)
+    scored = restaurants.score_texts(docs, "not held_out").withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
