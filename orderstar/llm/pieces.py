@@ -13,6 +13,7 @@ to each boundary: the one that merging would give.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -21,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+from orderstar.llm.recent import Recent
+
 BLANK = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 BPE = 2
@@ -42,14 +45,22 @@ class PieceModel:
                       for b in range(256)]
         self.plain = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(BLANK, " ").encode()
                       if p.type in (NORMAL, USER_DEFINED) else b"" for p in proto.pieces]
-        self.starts = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
+        #: Id of each piece, and -1 for what only begins one.
+        self.steps = dict.fromkeys((piece[:n] for piece in self.ids for n in range(1, len(piece))), -1) | self.ids
         self.longest = max(map(len, self.ids), default=1)
         self.worst = min(self.scores, default=0.0) - 10.0
         # No piece goes on past a word into a blank or holds these signs, so texts can be cut there.
         alone = "".join(c for c in "\n\t\r" if not any(c in piece for piece in self.ids))
         whole = any(BLANK in piece.lstrip(BLANK) for piece in self.ids)
-        self.cut = re.compile(r"(?s).+" if whole else rf"[{alone}]|{BLANK}*[^{BLANK}{alone}]+|{BLANK}+" if alone else rf"{BLANK}*[^{BLANK}]+|{BLANK}+")
-        self.remembered, self.known, self.pairs = remembered, {}, {}
+        letters = "A-Za-zÀ-ÖØ-öø-ÿ"
+        joined = re.compile(rf"[{letters}]([^{letters}])")
+        signs = set(string.punctuation).difference(*(joined.findall(piece) for piece in self.ids))
+        words = rf"{BLANK}*[^{BLANK}{re.escape(alone)}]+|{BLANK}+" + (f"|[{re.escape(alone)}]" if alone else "")
+        if signs:  # nor does any piece go on from a letter to these
+            words = rf"{BLANK}*[{letters}]+(?=[{re.escape(''.join(sorted(signs)))}])|" + words
+        self.cut = re.compile(r"(?s).+" if whole else words)
+        self.known = Recent(self.encode_part, remembered)
+        self.pairs = Recent(self.withstands, 2 * remembered)
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging its best pair again and again."""
@@ -64,41 +75,37 @@ class PieceModel:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def stand(self, left: str, right: str) -> bool:
+    def withstands(self, pair: tuple[str, str]) -> bool:
         """Whether merging leaves two neighbouring pieces apart and whole."""
-        pair = (left, right)
-        if pair not in self.pairs:
-            if len(self.pairs) > 2 * self.remembered:
-                self.pairs.clear()
-            self.pairs[pair] = self.merge(left + right) == [piece for piece in pair if piece]
-        return self.pairs[pair]
+        return self.merge("".join(pair)) == [piece for piece in pair if piece]
 
     def search(self, text: str) -> Iterator[str]:
         """Yield the pieces of the best way through ``text``; a sign outside the vocabulary is a piece of its own."""
         best: dict[int, tuple[float, int, str]] = {0: (0.0, 0, "")}
-        base, size = 0, len(text)
+        base, size, steps, pairs = 0, len(text), self.steps, self.pairs
         for at in range(size):
             score, _, last = best[at]
             for end in range(at + 1, min(at + self.longest, size) + 1):
                 piece = text[at:end]
-                if piece not in self.starts and end > at + 1:
-                    break
-                known = self.ids.get(piece)
-                if known is None and end > at + 1:
-                    continue
-                if self.is_bpe and not self.stand(last, piece):
+                known = steps.get(piece)
+                if end > at + 1:
+                    if known is None:
+                        break
+                    if known < 0:
+                        continue
+                if self.is_bpe and not pairs[last, piece]:
                     continue
-                total = score + (self.worst if known is None else self.scores[known])
+                total = score + (self.worst if known is None or known < 0 else self.scores[known])
                 if end not in best or total > best[end][0]:
                     best[end] = (total, at, piece)
-            if at - base >= 2 * self.longest or at == size - 1:
-                ahead = [e for e in best if e > at] if at < size - 1 else [size]
-                front = self.shared(best, ahead, base)
+            if at - base >= 2 * self.longest:
+                front = self.shared(best, [e for e in best if e > at], base)
                 if front > base:
                     yield from self.way(best, base, front)
                     for old in [b for b in best if b < front]:
                         del best[old]
                     base = front
+        yield from self.way(best, base, size)
 
     @staticmethod
     def shared(best: dict[int, tuple[float, int, str]], ends: list[int], base: int) -> int:
@@ -130,18 +137,10 @@ class PieceModel:
         """Ids of a whole text as little-endian 32-bit integers."""
         if not text:
             return b""
-        known = self.known
-        if len(known) > self.remembered:
-            known.clear()
-        out = []
-        for part in self.cut.findall((BLANK if self.prefix else "") + text.replace(" ", BLANK)):
-            codes = known.get(part)
-            if codes is None:
-                codes = self.encode_part(part)
-                if len(part) <= 64:
-                    known[part] = codes
-            out.append(codes)
-        return b"".join(out)
+        self.known.clear_unused()
+        self.pairs.clear_unused()
+        parts = self.cut.findall((BLANK if self.prefix else "") + text.replace(" ", BLANK))
+        return b"".join([self.known[part] if len(part) <= 64 else self.encode_part(part) for part in parts])
 
     def decode(self, ids: Iterable[int]) -> str:
         text = b"".join(map(self.plain.__getitem__, ids)).decode("utf-8", "replace")

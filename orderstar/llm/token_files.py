@@ -28,6 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tokenizers import Tokenizer
 
+from orderstar.llm.recent import Recent
+
 INDEX_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
 NO_ID = -(2**63)
@@ -45,17 +47,22 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.remembered, self.known = remembered, {}
+        self.known = Recent(self._one, remembered)
+
+    def _one(self, piece: str) -> bytes:
+        return self._codes([piece])[0]
+
+    def _codes(self, pieces: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [np.array(code.ids, dtype=self.dtype).tobytes() for code in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [PIECES.findall(text) for text in texts]
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        new = list(set().union(*pieces).difference(self.known))
+        self.known.clear_unused()
+        new = [piece for piece in set().union(*pieces) if piece not in self.known and piece not in self.known.older]
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
-            for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(code.ids, dtype=self.dtype).tobytes()
+            self.known.update(zip(part, self._codes(part)))
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
 
