@@ -36,8 +36,8 @@ NO_ID = -(2**63)
 SPACE = r"\t-\r \x85\xa0  -     　"
 
 #: Byte-level pre-tokenizers always cut here: before the last white space in front of other text, and after
-#: it unless it is a blank. So each piece has its own ids wherever it stands.
-PIECES = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}]+")
+#: it unless it is a blank, and between a letter and a sign. So each piece has its own ids wherever it stands.
+PIECES = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-/:-@\[-`{{-~])| ?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}]+")
 
 
 class PieceEncoder:
