@@ -29,7 +29,7 @@ from orderstar.llm.words import in_parts, mix, word_hashes
 U64 = np.uint64
 CONTEXTS = 1 << 14
 END = U64(0x9E3779B97F4A7C15)
-PART_TOKENS, BUCKET_BYTES = 2_000_000, 18_000_000
+PART_TOKENS, BUCKET_BYTES = 1_000_000, 9_000_000
 MOST_SAMPLED = 24
 STRENGTH = 1.0
 
