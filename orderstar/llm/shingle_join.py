@@ -65,7 +65,7 @@ def shared_grams(docs: DataFrame, id_col: str, text_col: str, words: int, percen
 
     ``n`` is the number of distinct n-grams, ``set_id`` names the set. ``fragments`` hold the n-grams that other
     documents have too, ``keys`` those among the first of the document's order that a partner must share; both are
-    empty if it can't have a partner.
+    empty if it can't have a partner. ``profile`` counts the shared n-grams by 64 slices of their hashes.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -79,10 +79,8 @@ def shared_grams(docs: DataFrame, id_col: str, text_col: str, words: int, percen
         def flush() -> pa.RecordBatch:
             grams, sizes = np.concatenate(sets), np.array([len(s) for s in sets], dtype="<i4")
             owners = np.repeat(np.arange(len(sets), dtype="<u4"), sizes)
-            order = np.argsort(grams)
-            grams, owners = grams[order], owners[order]
             bucket = (grams >> U64(40)) % U64(buckets)
-            order = np.argsort(bucket, kind="stable")
+            order = np.argsort(bucket, kind="stable")  # by text within a bucket, which packs best
             grams, owners, bucket = grams[order], owners[order], bucket[order]
             cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=U64))
             width = "<u2" if len(sets) <= 1 << 16 else "<u4"
@@ -157,20 +155,21 @@ def shared_grams(docs: DataFrame, id_col: str, text_col: str, words: int, percen
         out = []
         for i, (n, start, end) in enumerate(zip(sizes.tolist(), cuts[:-1].tolist(), cuts[1:].tolist())):
             first = n - -(-n * percent // 100) + 1 - (n - (end - start))
-            keys, fragments = [], []
+            keys, fragments, profile = [], [], None
             if first > 0 and end > start:
                 own = places[start:end].view(np.int64)
                 keys, fragment = own[:first], own >> 55
+                profile = np.bincount(own & 63, minlength=64).astype("<u4").tobytes()
                 at = np.flatnonzero(np.diff(fragment)) + 1
                 fragments = [(int(part[0] >> 55), part) for part in np.split(own, at)]
-            out.append((ids[i] if known[i] else None, n, set_ids[i], keys, fragments))
-        frame = pd.DataFrame(out, columns=["id", "n", "set_id", "keys", "fragments"])
+            out.append((ids[i] if known[i] else None, n, set_ids[i], keys, fragments, profile))
+        frame = pd.DataFrame(out, columns=["id", "n", "set_id", "keys", "fragments", "profile"])
         return frame.astype({"id": "Int64"})
 
     sent = rows.mapInArrow(send, f"bucket int, chunk long, grams binary, owners binary, {about}")
     counted = sent.groupBy("bucket").applyInPandas(count, f"chunk long, owners binary, places binary, {about}")
     return counted.groupBy("chunk").applyInPandas(
-        gather, "id long, n long, set_id long, keys array<long>, fragments array<struct<fragment: int, grams: array<long>>>")
+        gather, "id long, n long, set_id long, keys array<long>, fragments array<struct<fragment: int, grams: array<long>>>, profile binary")
 
 
 def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -182,51 +181,67 @@ def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     return overlap.where(f"100 * both >= {percent} * (n_a + n_b - both)").select("a", "b")
 
 
-def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
-                     pivots: int = 4, spare: int = 4) -> DataFrame:
+def _likely_pairs(held: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different roots in large groups of one key whose profiles allow enough overlap.
+
+    Groups are compared in a grid of blocks, and only what passes leaves a block.
+    """
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cells = (held.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")).withColumn("other", other)
+             .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")}))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = rows[rows["block"] == rows["row"]], rows[rows["block"] == rows["column"]]
+        profiles = np.stack([np.frombuffer(p, "<u4") for p in right["profile"]]).astype(np.int32) if len(right) else np.empty((0, 64), np.int32)
+        ids, sizes, roots = (right[c].to_numpy() for c in ("set_id", "n", "root"))
+        found = []
+        for set_id, n, root, profile in left[["set_id", "n", "root", "profile"]].itertuples(index=False, name=None):
+            most = np.minimum(profiles, np.frombuffer(profile, "<u4").astype(np.int32)).sum(axis=1)
+            at = np.flatnonzero((100 * most >= percent * (n + sizes - most)) & (roots != root) & ((ids > set_id) | (rows["row"].iloc[0] != rows["column"].iloc[0])))
+            found += [(set_id, ids[i], n, sizes[i]) if set_id < ids[i] else (ids[i], set_id, sizes[i], n) for i in at]
+        return pd.DataFrame(found, columns=["a", "b", "n_a", "n_b"])
+
+    return cells.groupBy("key", "row", "column").applyInPandas(compare, "a long, b long, n_a long, n_b long")
+
+
+def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80, block: int = 4096) -> DataFrame:
     """One row ``id, n_shingles, component_id`` per document.
 
     Texts link when their sets of ``words``-word shingles have a Jaccard similarity of ``percent`` hundredths or
     more; ``component_id`` is the smallest id reachable over links. Words are lower-cased (A-Z) runs between blanks
     and line breaks. A text with fewer words is one shingle; one without words, or a null text, has none and links
-    with nothing. Repeated rows each come back. ``pivots`` rounds of pivot tests go first while more than ``spare``
-    pairs for each filed key are left; then every open pair is tested, so no link is lost.
+    with nothing. Repeated rows each come back. After the pivots, every pair that is still open is tested, so no link
+    is lost; ``block`` bounds how many sets of one key a task compares with as many others.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     grams = shared_grams(docs, id_col, text_col, words, percent).checkpoint()
-    filed = grams.where("size(keys) > 0").groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("n", "keys", "fragments"))).checkpoint()
-    fragments = filed.select("set_id", F.inline("fragments"))
-    keys = filed.select(F.explode("keys").alias("key"), "set_id", "n")
+    sets = grams.where("size(keys) > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("profile").alias("profile"))
+    keys = sets.select(F.explode("keys").alias("key"), "set_id", "n")
     keys = keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key").checkpoint()
-
-    roots, links = None, None
-    for turn in range(pivots + 1):
-        held = keys.withColumn("root", F.col("set_id")) if roots is None else (
-            keys.join(roots, keys.set_id == roots.node, "left").select("key", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
-        by_root = held.groupBy("key", "root").agg(F.count("*").alias("n_root"), F.min_by(F.struct("set_id", "n"), F.xxhash64("set_id", F.lit(turn))).alias("pivot"))
-        by_key = by_root.groupBy("key").agg(F.sum("n_root").alias("n_key"), F.sum(F.expr("n_root * n_root")).alias("inside"),
-                                            F.max_by("pivot", "n_root").alias("pivot"), F.max_by("root", "n_root").alias("pivot_root")).where("n_key * n_key > inside")
-        pairs_left, keys_left = by_key.agg(F.sum(F.expr("(n_key * n_key - inside) / 2")), F.sum("n_key")).first()
-        if not keys_left:
-            break
-        last = turn == pivots or pairs_left <= spare * keys_left
-        near = f"least(n_a, n_b) * 100 >= {percent} * greatest(n_a, n_b)"
-        if last:
-            one = held.join(by_key.select("key"), "key").select("key", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-            other = held.select("key", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-            pairs = one.join(other, "key").where("a < b and root_a != root_b")
-        else:
-            pairs = (held.join(by_key.select("key", "pivot", "pivot_root"), "key").where("root != pivot_root")
-                     .select(F.col("pivot.set_id").alias("a"), F.col("pivot.n").alias("n_a"), F.col("set_id").alias("b"), F.col("n").alias("n_b")))
-        new = _similar(pairs.where(near).select("a", "b", "n_a", "n_b").distinct(), fragments, percent)
-        links = (new if links is None else links.union(new)).checkpoint()
-        roots = connected(links).checkpoint()
-        if last:
-            break
+    # Only sets that share a key with another set need their n-grams; texts with mere exact copies don't.
+    fragments = (grams.select("set_id", "fragments").join(keys.select("set_id").distinct(), "set_id", "left_semi")
+                 .groupBy("set_id").agg(F.first("fragments").alias("fragments")).checkpoint().select("set_id", F.inline("fragments")))
+
+    near = f"least(n_a, n_b) * 100 >= {percent} * greatest(n_a, n_b)"
+    pivots = keys.groupBy("key").agg(F.min(F.struct("set_id", "n")).alias("pivot"))
+    tried = (keys.join(pivots, "key").where("set_id != pivot.set_id")
+             .select(F.col("pivot.set_id").alias("a"), F.col("set_id").alias("b"), F.col("pivot.n").alias("n_a"), F.col("n").alias("n_b")))
+    links = _similar(tried.where(near).distinct(), fragments, percent).checkpoint()
+    roots = connected(links)
+
+    held = keys.join(roots, keys.set_id == roots.node, "left").select("key", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
+    open_keys = held.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    held = held.join(open_keys.select("key", "size"), "key").checkpoint()
+    one = held.where("size <= 16").select("key", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
+    other = held.where("size <= 16").select("key", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
+    few = one.join(other, "key").where("a < b and root_a != root_b").select("a", "b", "n_a", "n_b")
+    large = (held.where("size > 16").join(sets.select("set_id", "profile"), "set_id")
+             .withColumn("blocks", F.ceil(F.col("size") / block).cast("int")))
+    pairs = few.union(_likely_pairs(large, percent)).where(near).distinct()
+    roots = connected(links.union(_similar(pairs, fragments, percent)))
 
     least = grams.where("n > 0").groupBy("set_id").agg(F.min("id").alias("least"))
-    if roots is not None:
-        named = least.join(roots, least.set_id == roots.node, "left").select("set_id", "least", F.coalesce("root", "set_id").alias("root"))
-        least = named.join(named.groupBy("root").agg(F.min("least").alias("of_root")), "root").select("set_id", F.col("of_root").alias("least"))
+    named = least.join(roots, least.set_id == roots.node, "left").select("set_id", "least", F.coalesce("root", "set_id").alias("root"))
+    least = named.join(named.groupBy("root").agg(F.min("least").alias("of_root")), "root").select("set_id", F.col("of_root").alias("least"))
     own = grams.select("id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("set_id")).alias("set_id"))
     return own.join(least, "set_id", "left").select("id", "n_shingles", F.coalesce("least", "id").alias("component_id"))
