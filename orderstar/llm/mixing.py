@@ -143,7 +143,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sources = [Source(s, sizes[s], targets[s], *plan_slots(sizes[s], round(targets[s]), block, seed, i)) for i, s in enumerate(names)]
 
     # Running sums in slices of a source, so that a source with most rows isn't one task's work.
-    slices = sum(r["n"] for r in totals) // 20_000 + 1
+    slices = sum(r["n"] for r in totals) // 1_000 + 1
     sliced = sized.withColumns({"slice": F.pmod(F.xxhash64(id_col), F.lit(slices)), "tie": F.xxhash64(text_col)})
     inside = sliced.withColumn("start", F.expr(f"sum(size) over (partition by `{source_col}`, slice order by `{id_col}`, tie rows unbounded preceding) - size"))
     offsets = (sliced.groupBy(F.col(source_col).alias("of_source"), F.col("slice").alias("of_slice")).agg(F.sum("size").alias("words"))
@@ -185,6 +185,7 @@ def pieces_taken(mixed: Mix, source_col: str = "source", block: int = 256) -> Da
     held = mixed.documents.where("size > 0").select(F.col(source_col).cast("string").alias("source"), "start", "size")
     blocks = held.withColumn("block", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})")))
     slots = mixed.slots.select(F.col("source").alias("of"), F.col("block").alias("at"), "shard", "place", F.col("words").alias("taken"))
+    slots = slots.hint("merge")  # they grow with the corpus, but their plan looks tiny
     low, high = f"greatest(start, block * {block})", f"least(start + size, block * {block} + taken)"
     return (blocks.join(slots, blocks.source.eqNullSafe(slots.of) & (blocks.block == slots["at"]))
             .where(f"{high} > {low}")
