@@ -22,7 +22,7 @@ def money_text(col: Column | str) -> Column:
     ``free``, ``NaN``, infinities and null.
     """
     t = trim_ws(F.col(col) if isinstance(col, str) else col)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)").try_cast(MONEY))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(MONEY))
 
 
 def number_or_zero(col: Column | str) -> Column:

@@ -219,7 +219,7 @@ def conform_lines(erp_lines: DataFrame | None, acc_lines: DataFrame | None) -> D
         parts.append(acc_lines.select(
             F.lit("access").alias("source"), clean_id(oid).alias("orderid"),
             product.alias("productid"),
-            F.when(product.rlike(r"^-?[0-9]{1,18}$"), product.try_cast("bigint")).alias("product_id"),
+            F.when(product.rlike(r"^-?[0-9]+$"), product.try_cast("bigint")).alias("product_id"),
             number_or_zero(price).alias("price"), number_or_zero(qty).alias("quantity"),
             F.coalesce(discount.cast("double"), F.lit(0.0)).alias("discount"),
             money_text(price).alias("raw_price"), money_text(qty).alias("raw_quantity")))

@@ -7,6 +7,8 @@ Dense keys are fixed by a reliable checkpoint (see ``assign_dense_keys``).
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -219,14 +221,12 @@ def star_join(fact: DataFrame, dim_customers: DataFrame, dim_employees: DataFram
 
 def read_star(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The written fact and dimensions of an input; raises if the fact is missing."""
-    from orderstar.sources.tables import path_exists
-
-    fact_path = warehouse_path(spark, source_dir, "fact_orders")
-    if not path_exists(spark, fact_path + "/_SUCCESS"):
-        raise FileNotFoundError(f"fact table missing at {fact_path}; build the warehouse first")
-    read = spark.read.parquet
-    return (read(fact_path), read(warehouse_path(spark, source_dir, "dim_customers")),
-            read(warehouse_path(spark, source_dir, "dim_employees")))
+    builds = [newest_build(spark, warehouse_path(spark, source_dir, name))
+              for name in ("fact_orders", "dim_customers", "dim_employees")]
+    if None in builds:
+        raise FileNotFoundError(f"star tables missing under {warehouse_path(spark, source_dir, '')}; build the warehouse first")
+    fact, customers, employees = map(spark.read.parquet, builds)
+    return fact, customers, employees
 
 
 def calendar(fact: DataFrame) -> DataFrame:
@@ -242,9 +242,21 @@ def calendar(fact: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a new build of a Parquet table and return it read back.
+
+    Every build gets its own folder under ``path``, so a job that still reads an
+    earlier one keeps its files while this one is written.
+    """
+    build = f"{path}/build-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(build)
+    return df.sparkSession.read.parquet(build)
+
+
+def newest_build(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest finished build of a table; None before the first."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/build-*/_SUCCESS")
+    files = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return max((f.getPath().getParent().toString() for f in files or ()), default=None)
 
 
 def warehouse_path(spark: SparkSession, source_dir: str, table: str) -> str:
