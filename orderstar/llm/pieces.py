@@ -12,10 +12,12 @@ to each boundary: the one that merging would give.
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +42,26 @@ class PieceModel:
         self.is_bpe, self.prefix = proto.trainer_spec.model_type == BPE, spec.add_dummy_prefix
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type in (NORMAL, USER_DEFINED)}
         self.scores = [p.score for p in proto.pieces]
+        self.ranks = {piece: self.scores[number] for piece, number in self.ids.items()}
         self.names = [p.piece for p in proto.pieces]
         self.bytes = [next((i for i, p in enumerate(proto.pieces) if p.type == BYTE and p.piece == f"<0x{b:02X}>"), proto.trainer_spec.unk_id)
                       for b in range(256)]
         self.plain = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(BLANK, " ").encode()
                       if p.type in (NORMAL, USER_DEFINED) else b"" for p in proto.pieces]
-        #: Id of each piece, and -1 for what only begins one.
-        self.steps = dict.fromkeys((piece[:n] for piece in self.ids for n in range(1, len(piece))), -1) | self.ids
         self.longest = max(map(len, self.ids), default=1)
+        # Numbers from ``self.outside`` on stand for what has no id: any sign outside the vocabulary, the start of
+        # a text, and signs that pieces hold without being pieces themselves.
+        self.outside, self.start = len(self.names), len(self.names) + 1
+        signs = sorted({sign for piece in self.ids for sign in piece} - self.ids.keys())
+        self.parts = [*self.names, "\0", "", *signs]
+        self.sizes = list(map(len, self.parts))
+        #: Signs lead from node to node; the number of the piece that ends at a node is under "".
+        self.tree: dict = {}
+        for piece, number in [*self.ids.items(), *((sign, self.start + 1 + i) for i, sign in enumerate(signs))]:
+            node = self.tree
+            for sign in piece:
+                node = node.setdefault(sign, {})
+            node[""] = number
         self.worst = min(self.scores, default=0.0) - 10.0
         # No piece goes on past a word into a blank or holds these signs, so texts can be cut there.
         alone = "".join(c for c in "\n\t\r" if not any(c in piece for piece in self.ids))
@@ -57,80 +71,89 @@ class PieceModel:
         signs = set(string.punctuation).difference(*(joined.findall(piece) for piece in self.ids))
         words = rf"{BLANK}*[^{BLANK}{re.escape(alone)}]+|{BLANK}+" + (f"|[{re.escape(alone)}]" if alone else "")
         if signs:  # nor does any piece go on from a letter to these
-            words = rf"{BLANK}*[{letters}]+(?=[{re.escape(''.join(sorted(signs)))}])|" + words
+            words = rf"{BLANK}*+[{letters}]++(?=[{re.escape(''.join(sorted(signs)))}])|" + words
         self.cut = re.compile(r"(?s).+" if whole else words)
-        self.known = Recent(self.encode_part, remembered)
+        self.known = Recent(self.encode_part, remembered, longest=64)
         self.pairs = Recent(self.withstands, 2 * remembered)
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging its best pair again and again."""
         parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.ids.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or self.scores[score] > best):
-                    best, at = self.scores[score], i
-            if at < 0:
-                return parts
+        ranks = [self.ranks.get(a + b, -math.inf) for a, b in pairwise(parts)]
+        while ranks and (best := max(ranks)) > -math.inf:
+            at = ranks.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-
-    def withstands(self, pair: tuple[str, str]) -> bool:
-        """Whether merging leaves two neighbouring pieces apart and whole."""
-        return self.merge("".join(pair)) == [piece for piece in pair if piece]
-
-    def search(self, text: str) -> Iterator[str]:
-        """Yield the pieces of the best way through ``text``; a sign outside the vocabulary is a piece of its own."""
-        best: dict[int, tuple[float, int, str]] = {0: (0.0, 0, "")}
-        base, size, steps, pairs = 0, len(text), self.steps, self.pairs
+            del ranks[at]
+            for left in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[left] = self.ranks.get(parts[left] + parts[left + 1], -math.inf)
+        return parts
+
+    def withstands(self, pair: int) -> bool:
+        """Whether merging leaves two neighbouring pieces apart and whole; ``pair`` is first * number of parts + second."""
+        both = [self.parts[number] for number in divmod(pair, len(self.parts))]
+        return self.merge("".join(both)) == [piece for piece in both if piece]
+
+    def search(self, text: str) -> Iterator[tuple[int, int]]:
+        """Yield start and number of each piece on the best way through ``text``.
+
+        A sign outside the vocabulary is a piece of its own.
+        """
+        best, totals = {0: self.start}, {0: 0.0}  # by boundary: the piece that ends there, and the sum of scores
+        bpe, base, size, tree, pairs, count, longest = self.is_bpe, 0, len(text), self.tree, self.pairs, len(self.parts), self.longest
         for at in range(size):
-            score, _, last = best[at]
-            for end in range(at + 1, min(at + self.longest, size) + 1):
-                piece = text[at:end]
-                known = steps.get(piece)
-                if end > at + 1:
-                    if known is None:
-                        break
-                    if known < 0:
-                        continue
-                if self.is_bpe and not pairs[last, piece]:
+            node, end, row = tree, at, best[at] * count
+            for sign in text[at:at + longest]:
+                node = node.get(sign)
+                if node is None:
+                    break
+                end += 1
+                number = node.get("")
+                if number is None:
+                    continue
+                if bpe:  # only one way to each boundary withstands merging
+                    if end not in best and pairs[row + number]:
+                        best[end] = number
                     continue
-                total = score + (self.worst if known is None or known < 0 else self.scores[known])
-                if end not in best or total > best[end][0]:
-                    best[end] = (total, at, piece)
-            if at - base >= 2 * self.longest:
+                total = totals[at] + (self.scores[number] if number < self.outside else self.worst)
+                if end not in best or total > totals[end]:
+                    best[end], totals[end] = number, total
+            if end == at:
+                best[at + 1] = self.outside
+                totals[at + 1] = totals.get(at, 0.0) + self.worst
+            if at - base >= 2 * longest:
                 front = self.shared(best, [e for e in best if e > at], base)
                 if front > base:
                     yield from self.way(best, base, front)
                     for old in [b for b in best if b < front]:
                         del best[old]
+                        totals.pop(old, None)
                     base = front
         yield from self.way(best, base, size)
 
-    @staticmethod
-    def shared(best: dict[int, tuple[float, int, str]], ends: list[int], base: int) -> int:
+    def shared(self, best: dict[int, int], ends: list[int], base: int) -> int:
         """Last boundary on the ways to all of ``ends``."""
         ways = set(ends)
         while len(ways) > 1:
             far = max(ways)
             ways.discard(far)
-            ways.add(best[far][1] if far > base else base)
+            ways.add(far - self.sizes[best[far]] if far > base else base)
         return ways.pop()
 
-    @staticmethod
-    def way(best: dict[int, tuple[float, int, str]], base: int, end: int) -> list[str]:
+    def way(self, best: dict[int, int], base: int, end: int) -> list[tuple[int, int]]:
         pieces = []
         while end > base:
-            _, start, piece = best[end]
-            pieces.append(piece)
-            end = start
+            number = best[end]
+            end -= self.sizes[number]
+            pieces.append((end, number))
         return pieces[::-1]
 
     def encode_part(self, part: str) -> bytes:
         ids: list[int] = []
-        for piece in self.search(part):
-            known = self.ids.get(piece)
-            ids.extend([known] if known is not None else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")])
+        for start, number in self.search(part):
+            if number < self.outside:
+                ids.append(number)
+            else:
+                ids.extend(self.bytes[b] for b in part[start].encode("utf-8", "surrogatepass"))
         return np.array(ids, dtype="<i4").tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -140,7 +163,7 @@ class PieceModel:
         self.known.clear_unused()
         self.pairs.clear_unused()
         parts = self.cut.findall((BLANK if self.prefix else "") + text.replace(" ", BLANK))
-        return b"".join([self.known[part] if len(part) <= 64 else self.encode_part(part) for part in parts])
+        return b"".join(map(self.known.__getitem__, parts))
 
     def decode(self, ids: Iterable[int]) -> str:
         text = b"".join(map(self.plain.__getitem__, ids)).decode("utf-8", "replace")
