@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.text import trim_ws
 
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DAY_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}$"
+ISO_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
 
 def parse_date_lenient(col: Column | str) -> Column:
@@ -18,15 +17,12 @@ def parse_date_lenient(col: Column | str) -> Column:
     Accepted, after trimming: ``yyyy-MM-dd`` optionally followed by
     `` HH:mm:ss``, and ``d/M/yyyy`` at midnight (``05/03/2024`` is 5 March).
     Impossible dates (``31/02/2024``, ``2024-13-01``) and any other text give
-    null, never an error.
+    null, never an error. The result is the time as written, whatever the
+    session's time zone.
     """
     t = trim_ws(F.col(col) if isinstance(col, str) else col)
-    # Each form is parsed only where its pattern matched, so the parser is not
-    # asked to fail on every row of another form.
-    parsed = (F.when(t.rlike(ISO_DATETIME), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
-              .when(t.rlike(ISO_DATE), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
-              .when(t.rlike(DAY_FIRST), F.try_to_timestamp(t, F.lit("d/M/yyyy"))))
-    return parsed.cast("timestamp_ntz")
+    iso = F.when(t.rlike(ISO_TEXT), t).when(t.rlike(DAY_FIRST), F.regexp_replace(t, DAY_FIRST, "$3-$2-$1"))
+    return iso.try_cast("timestamp_ntz")
 
 
 def parse_date_strict(col: Column | str) -> Column:

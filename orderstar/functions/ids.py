@@ -15,6 +15,9 @@ NUMBER_PATTERN = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
 # after leading zeros.
 PLAIN_NUMBER = r"^(?:\+|(-))?0*([0-9]*)(?:\.[0-9]*)?$"
 
+# Ids written with an exponent may have this many digits when written out; beyond it the job fails.
+LONGEST_ID = 10_000_000
+
 
 def clean_id(col: Column | str) -> Column:
     """Clean an id written as text.
@@ -23,7 +26,8 @@ def clean_id(col: Column | str) -> Column:
     part, truncated toward zero, as plain digits without leading zeros
     (``12.9`` → ``12``, ``-0.5`` → ``0``, ``1e3`` → ``1000``); the digits are
     handled as text, so ids of any length stay exact. Other text stays trimmed
-    (``12D``, ``inf``). Null gives ``''``.
+    (``12D``, ``inf``). Null gives ``''``. An exponent that would need more than
+    ``LONGEST_ID`` digits fails the job with the id in the message.
     """
     raw = F.col(col) if isinstance(col, str) else col
     t = trim_ws(raw)
@@ -41,19 +45,36 @@ def _shift_exponent(t: Column) -> Column:
     int_part = F.regexp_extract(t, NUMBER_PATTERN, 2)
     frac_part = F.regexp_extract(t, NUMBER_PATTERN, 3)
     exp_text = F.regexp_extract(t, NUMBER_PATTERN, 4)
-    exponent = F.when(F.length(exp_text).between(1, 9), exp_text.try_cast("int")).otherwise(F.lit(0))
+    # '+003' → '3', '-010' → '-10', '000' → ''. No text is as long as a ten-digit exponent moves the point.
+    shift = F.regexp_replace(exp_text, r"^[+]?(-?)0*", "$1")
+    exponent = (F.when(shift.isin("", "-"), F.lit(0))
+                .when(F.length(shift) <= 10, shift.try_cast("bigint"))
+                .otherwise(F.when(shift.startswith("-"), F.lit(-10**10)).otherwise(F.lit(10**10))))
     mantissa = F.concat(int_part, frac_part)
     point = F.length(int_part) + exponent
+    places = F.least(point, F.lit(LONGEST_ID)).cast("int")
     digits = (
-        F.when(point <= 0, F.lit(""))
-        .when(point >= F.length(mantissa), F.rpad(mantissa, point.cast("int"), "0"))
-        .otherwise(F.substring(mantissa, 1, point.cast("int")))
+        F.when((point <= 0) | mantissa.rlike("^0*$"), F.lit(""))
+        .when(point <= F.length(mantissa), F.substring(mantissa, 1, places))
+        .when(point > LONGEST_ID, F.raise_error(F.concat(F.lit("id too long to write out: "), t)).cast("string"))
+        .otherwise(F.rpad(mantissa, places, "0"))
     )
     stripped = F.regexp_replace(digits, "^0+", "")
     return F.when(stripped == "", F.lit("0")).otherwise(
         F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), stripped))
 
 
+def id_order(col: Column | str) -> list[Column]:
+    """Sort columns for id text: integers of any length in numeric order, then other text, then null."""
+    c = F.col(col) if isinstance(col, str) else col
+    whole = c.rlike(r"^-?[0-9]+$")
+    negative = c.startswith("-")
+    digits = F.regexp_replace(c, "^-?0*", "")
+    size = F.length(digits)
+    return [F.when(whole, F.when(negative, -size).otherwise(size)).asc_nulls_last(),
+            F.when(whole & ~negative, digits).asc(), F.when(whole & negative, digits).desc(), c.asc_nulls_last()]
+
+
 def id_text(col: Column | str) -> Column:
     """An integer id as decimal text (``7`` → ``'7'``); null stays null."""
     c = F.col(col) if isinstance(col, str) else col

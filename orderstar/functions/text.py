@@ -33,7 +33,8 @@ def fold_table() -> tuple[str, str]:
     """One-to-one character fold, as the two argument strings of ``translate``.
 
     Built by rule: every precomposed Latin letter whose canonical decomposition
-    is one base letter plus combining marks maps to that base letter.
+    is one base letter plus combining marks maps to that base letter, and on to
+    the plain letter where the base has a stroke (``ǿ`` → ``ø`` → ``o``).
     """
     src, dst = [], []
     for lo, hi in _LATIN_BLOCKS:
@@ -42,7 +43,7 @@ def fold_table() -> tuple[str, str]:
             base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
             if base != ch and len(base) == 1:
                 src.append(ch)
-                dst.append(base)
+                dst.append(STROKE_LETTERS.get(base, base))
     for table in (STROKE_LETTERS, QUOTES):
         for ch, base in table.items():
             if ch not in src:
@@ -60,11 +61,12 @@ def normalize_text(col: Column | str) -> Column:
     The result is a fixed point: normalizing it again changes nothing.
     """
     c = F.lower(F.col(col) if isinstance(col, str) else col)
-    for ch, rep in EXPANSIONS.items():
-        c = F.replace(c, F.lit(ch), F.lit(rep.lower()))
     src, dst = fold_table()
     c = F.translate(c, src, dst)
     c = F.regexp_replace(c, r"\p{M}+", "")
+    # Only now, so that an accented 'æ' has lost its accent and expands too.
+    for ch, rep in EXPANSIONS.items():
+        c = F.replace(c, F.lit(ch), F.lit(rep.lower()))
     c = F.regexp_replace(c, r"(?U)\s+", " ")
     c = F.regexp_replace(c, r"^ | $", "")
     return F.coalesce(c, F.lit(""))

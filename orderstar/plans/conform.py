@@ -114,8 +114,9 @@ def conform_customers(erp_customers: DataFrame | None, acc_customers: DataFrame
     if erp_customers is not None:
         parts.append(erp_customers.select(
             F.lit("sql").alias("source"), F.col("customer_id").cast("string").alias("customerid"),
-            F.col("company_name").alias("companyname"), F.col("country"), F.col("city"),
-            F.col("region"), normalize_text("company_name").alias("company_norm")))
+            F.col("company_name").alias("companyname"),
+            *[_opt(erp_customers, c, None).alias(c) for c in ("country", "city", "region")],
+            normalize_text("company_name").alias("company_norm")))
     if acc_customers is not None:
         parts.append(acc_customers.select(
             F.lit("access").alias("source"), clean_id("id").alias("customerid"),
@@ -133,7 +134,8 @@ def conform_employees(erp_employees: DataFrame | None, acc_employees: DataFrame
         name = full_name("first_name", "last_name")
         parts.append(erp_employees.select(
             F.lit("sql").alias("source"), id_text("employee_id").alias("employeeid"),
-            name.alias("name"), F.col("title"), F.col("country"), normalize_text(name).alias("emp_norm")))
+            name.alias("name"), *[_opt(erp_employees, c, None).alias(c) for c in ("title", "country")],
+            normalize_text(name).alias("emp_norm")))
     if acc_employees is not None:
         name = full_name("first_name", "last_name")
         parts.append(acc_employees.select(

@@ -85,3 +85,33 @@ def country_share(star: DataFrame) -> DataFrame:
 def employee_revenue_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employee revenue shares within each customer country."""
     return country_share(Warehouse.open(spark, source_dir).star())
+
+
+def open_orders_by_month(fact: DataFrame, dim_employees: DataFrame) -> DataFrame:
+    """Orders of each named employee that are still unshipped at each month end.
+
+    An order counts in every month from its own to the last one before it ships. Only the months in which an employee's
+    number changes are added up, so an order open for years makes two rows, not one for each month.
+    """
+    dated = fact.where(F.col("date").isNotNull())
+    month = F.trunc("date", "month")
+    span = dated.agg(F.min(month).alias("lo"), F.max(month).alias("hi")).where("lo is not null")
+    months = span.select(F.explode(F.expr("sequence(lo, hi, interval 1 month)")).alias("m"))
+    rows = dated.join(dim_employees.where("emp_norm != ''").select("employee_key", "emp_norm"), "employee_key")
+    shipped = F.trunc("shipped", "month")
+    stays = F.col("shipped").isNull() | (shipped > month)
+    changes = rows.select("emp_norm", F.explode(F.array(
+        F.struct(month.alias("m"), stays.cast("bigint").alias("n")),
+        F.struct(shipped.alias("m"), F.when(F.col("shipped").isNotNull() & stays, -1).otherwise(0).cast("bigint").alias("n")))).alias("c"))
+    changed = changes.where("c.m is not null").groupBy("emp_norm", F.col("c.m").alias("m")).agg(F.sum("c.n").alias("n"))
+    grid = changed.select("emp_norm").distinct().join(F.broadcast(months))  # bounded by the calendar
+    so_far = Window.partitionBy("emp_norm").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    return grid.join(changed, ["emp_norm", "m"], "left").select(
+        "emp_norm", F.date_format("m", "yyyy-MM").alias("month"),
+        F.sum(F.coalesce("n", F.lit(0))).over(so_far).cast("bigint").alias("open_orders"))
+
+
+def employee_open_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unshipped orders per merged employee at each month end."""
+    wh = Warehouse.open(spark, source_dir)
+    return open_orders_by_month(wh.fact_orders, wh.dim_employees)

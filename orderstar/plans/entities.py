@@ -128,50 +128,34 @@ def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def fuzzy_matches(dim: DataFrame) -> DataFrame:
     """Member pairs that differ only in punctuation, or where an export turned letters into '?'.
 
-    Candidates come from equi-joins only, never from all pairs:
-    squeezed names join on the squeezed text; a name holding '?' joins, on
-    equal length, to names sharing its longer '?'-free end (prefix or suffix),
-    which a match must share exactly; two names that both hold '?' join on
-    length among the '?' names only. Every candidate is then checked by the rule.
+    Both rules are joins on equal text. Names of the first kind are equal once squeezed. For the second, each name is
+    blanked where a name of its length has lost letters: two names match when each, blanked at the other's gaps, reads
+    the same. A name meets each pattern of gaps once, not each name that has it.
     """
     m = dim.where(F.col("company_norm") != "").select(
-        F.col("customer_key").alias("k"), F.col("company_norm").alias("n"))
-    m = m.withColumn("sq", squeeze_alnum("n")).withColumn("len", F.length("n"))
+        F.col("customer_key").alias("k"), F.col("company_norm").alias("n"), squeeze_alnum("company_norm").alias("sq"),
+        F.regexp_replace("company_norm", r"[^?]", ".").alias("gaps"))
     a, b = m.alias("a"), m.alias("b")
+    squeezed = a.join(b, (F.col("a.sq") == F.col("b.sq")) & (F.col("a.k") < F.col("b.k")) & (F.col("a.n") != F.col("b.n"))).select(
+        F.col("a.k").alias("key_a"), F.col("b.k").alias("key_b"), F.col("a.n").alias("norm_a"), F.col("b.n").alias("norm_b"),
+        F.lit("squeezed").alias("rule"))
 
-    squeezed = a.join(b, (F.col("a.sq") == F.col("b.sq")) & (F.col("a.k") < F.col("b.k"))).select(
-        F.col("a.k").alias("ka"), F.col("b.k").alias("kb"))
-
+    length = F.length("gaps").alias("len")
     lost = m.where(F.col("n").contains("?"))
-    head = F.substring_index("n", "?", 1)
-    tail = F.substring_index("n", "?", -1)
-    anchored = lost.select("k", "len", F.when(F.length(head) >= F.length(tail), F.lit("p")).otherwise(F.lit("s"))
-                           .alias("side"), F.greatest(F.length(head), F.length(tail)).alias("alen"),
-                           F.when(F.length(head) >= F.length(tail), head).otherwise(tail).alias("anchor"))
-    specs = anchored.select("len", "side", "alen").distinct()
-    clean = m.where(~F.col("n").contains("?"))
-    probes = clean.join(specs, "len").select(
-        "k", "len", "side", "alen",
-        F.when(F.col("side") == "p", F.expr("substring(n, 1, alen)"))
-        .otherwise(F.expr("substring(n, len - alen + 1, alen)")).alias("anchor"))
-    one_lost = anchored.alias("q").join(probes.alias("c"), ["len", "side", "alen", "anchor"]).select(
-        F.least("q.k", "c.k").alias("ka"), F.greatest("q.k", "c.k").alias("kb"))
-    both_lost = lost.alias("x").join(lost.alias("y"), (F.col("x.len") == F.col("y.len"))
-                                     & (F.col("x.k") < F.col("y.k"))).select(
-        F.col("x.k").alias("ka"), F.col("y.k").alias("kb"))
-
-    pairs = squeezed.unionByName(one_lost).unionByName(both_lost).distinct()
-    left = m.select(F.col("k").alias("ka"), F.col("n").alias("norm_a"), F.col("sq").alias("sq_a"))
-    right = m.select(F.col("k").alias("kb"), F.col("n").alias("norm_b"), F.col("sq").alias("sq_b"))
-    full = pairs.join(left, "ka").join(right, "kb")
-    rule1 = F.col("sq_a") == F.col("sq_b")
-    rule2 = (F.length("norm_a") == F.length("norm_b")) & F.forall(
-        F.sequence(F.lit(1), F.greatest(F.length("norm_a"), F.lit(1))),
-        lambda i: (F.col("norm_a").substr(i, F.lit(1)) == F.col("norm_b").substr(i, F.lit(1)))
-        | (F.col("norm_a").substr(i, F.lit(1)) == "?") | (F.col("norm_b").substr(i, F.lit(1)) == "?"))
-    kept = full.where((F.col("norm_a") != F.col("norm_b")) & (rule1 | rule2))
-    return kept.select(F.col("ka").alias("key_a"), F.col("kb").alias("key_b"), "norm_a", "norm_b",
-                       F.when(rule1, "squeezed").otherwise("lost_accent").alias("rule"))
+    patterns = lost.select(length, F.col("gaps").alias("other")).distinct()
+    letters, marks = F.split("n", ""), F.split("other", "")
+    blanked = F.array_join(F.zip_with(letters, marks, lambda c, g: F.when(g == "?", g).otherwise(c)), "")
+    met = m.select("*", length).join(patterns, "len").withColumn("blanked", blanked)
+    own = lost.select("*", length).join(m.select(length, F.col("gaps").alias("other")).distinct(), "len").withColumn("blanked", blanked)
+    x, y = own.alias("x"), met.alias("y")
+    gapped = x.join(y, (F.col("x.gaps") == F.col("y.other")) & (F.col("x.other") == F.col("y.gaps"))
+                    & (F.col("x.blanked") == F.col("y.blanked")) & (F.col("x.n") != F.col("y.n")) & (F.col("x.sq") != F.col("y.sq")))
+    first = F.col("x.k") < F.col("y.k")
+    pairs = gapped.select(
+        F.least("x.k", "y.k").alias("key_a"), F.greatest("x.k", "y.k").alias("key_b"),
+        F.when(first, F.col("x.n")).otherwise(F.col("y.n")).alias("norm_a"),
+        F.when(first, F.col("y.n")).otherwise(F.col("x.n")).alias("norm_b"), F.lit("lost_accent").alias("rule")).distinct()
+    return squeezed.unionByName(pairs)
 
 
 def fuzzy_customer_matches(spark: SparkSession, source_dir: str) -> DataFrame:

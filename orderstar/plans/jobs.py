@@ -7,15 +7,17 @@ Each job overwrites its own tables under the output root (see
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.functions.numbers import TOTAL
 from orderstar.operators.aggregates import load_summary
 from orderstar.plans import conform
 from orderstar.plans.kpis import country_kpis, employee_kpis, global_kpis, month_kpis
 from orderstar.plans.warehouse import (
-    ACC, REQUIRED_TABLES, Warehouse, read_star, star_join, warehouse_path, write_table,
+    ACC, ERP, REQUIRED_TABLES, Warehouse, read_star, star_join, warehouse_path, write_table,
 )
 from orderstar.session import layer_path
 from orderstar.sources.csv import sink_csv
@@ -150,3 +152,42 @@ def build_and_report_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_written(spark: SparkSession, source_dir: str) -> bool:
     return path_exists(spark, warehouse_path(spark, source_dir, "fact_orders") + "/_SUCCESS")
+
+
+# --- reconciliation -------------------------------------------------------------
+
+def reconcile_load(wh: Warehouse, fact: DataFrame) -> DataFrame:
+    """Per source, where all order rows and line revenue went; each figure is counted by itself.
+
+    ``balanced`` is true when the order rows are those replaced, dropped or in the fact, and the same holds for revenue.
+    """
+    money = F.lit(0).cast(TOTAL)
+    raw = [wh.tables.table(table).select(F.lit(source).alias("source"))
+           for source, table in (("sql", ERP["orders"]), ("access", ACC["orders"])) if wh.tables.has(table)]
+    rows = reduce(DataFrame.unionByName, raw).groupBy("source").agg(F.count(F.lit(1)).alias("order_rows"))
+    orders = wh.orders.groupBy("source").agg(F.count(F.lit(1)).alias("orders"))
+    lost = F.col("customer_key").isNull() | F.col("employee_key").isNull()
+    dropped = wh.resolved_orders().where(lost).groupBy("source").agg(
+        F.count(F.lit(1)).alias("dropped_orders"), F.sum("revenue").alias("dropped_revenue"))
+    loaded = fact.groupBy("source").agg(F.count(F.lit(1)).alias("fact_orders"), F.sum("revenue").alias("fact_revenue"))
+    lines = wh.revenue.groupBy("source").agg(F.sum("revenue").alias("line_revenue"))
+    unmatched = wh.revenue.join(wh.orders, ["source", "orderid"], "left_anti").groupBy("source").agg(
+        F.sum("revenue").alias("unmatched_revenue"))
+    out = wh.spark.createDataFrame([("sql",), ("access",)], "source string")
+    for part in (rows, orders, dropped, loaded, lines, unmatched):
+        out = out.join(part, "source", "left")
+    counts = ["order_rows", "orders", "dropped_orders", "fact_orders"]
+    sums = ["line_revenue", "unmatched_revenue", "dropped_revenue", "fact_revenue"]
+    out = out.select("source", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+                     *[F.coalesce(c, money).cast(TOTAL).alias(c) for c in sums])
+    out = out.withColumn("replaced_rows", F.col("order_rows") - F.col("orders"))
+    return out.select(
+        "source", "order_rows", "replaced_rows", "dropped_orders", "fact_orders", *sums,
+        F.expr("order_rows = replaced_rows + dropped_orders + fact_orders and "
+               "line_revenue = unmatched_revenue + dropped_revenue + fact_revenue").alias("balanced"))
+
+
+def warehouse_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the fact, then account for every source order row and all line revenue against the written table."""
+    fact = build_fact_orders(spark, source_dir)
+    return reconcile_load(Warehouse.open(spark, source_dir), fact)

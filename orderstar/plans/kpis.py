@@ -100,7 +100,7 @@ def running_month_revenue(fact: DataFrame) -> DataFrame:
 
 def kpi_global(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-warehouse KPIs: orders, revenue, delivered, pending, delivery rate."""
-    return global_kpis(Warehouse.open(spark, source_dir).fact_orders)
+    return global_kpis(Warehouse.open(spark, source_dir).kept_orders)
 
 
 def kpi_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def kpi_by_employee_bare_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """KPIs per order month."""
-    return month_kpis(Warehouse.open(spark, source_dir).fact_orders)
+    return month_kpis(Warehouse.open(spark, source_dir).kept_orders)
 
 
 def kpi_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,4 +145,4 @@ def revenue_pivot_country_by_year(spark: SparkSession, source_dir: str) -> DataF
 
 def monthly_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue with year-to-date and cumulative totals."""
-    return running_month_revenue(Warehouse.open(spark, source_dir).fact_orders)
+    return running_month_revenue(Warehouse.open(spark, source_dir).kept_orders)

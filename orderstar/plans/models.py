@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from orderstar.plans.customers import order_summary, rfm_scores
 from orderstar.plans.kpis import month_kpis
 from orderstar.plans.warehouse import Warehouse
+from orderstar.session import ensure_checkpoint_dir
 
 
 # --- delivery risk ----------------------------------------------------------------
@@ -64,30 +67,34 @@ def delivery_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- revenue forecast ---------------------------------------------------------------
 
 def revenue_forecast(monthly: DataFrame, last_known: str = "2026-06", horizon: int = 6,
-                     window_months: int = 24) -> DataFrame:
-    """Linear trend over the last ``window_months`` known months, extended ``horizon`` months.
+                     half_life: float = 12.0) -> DataFrame:
+    """Trend and yearly season over all known months, extended ``horizon`` months.
 
-    The model sees one row per month, so the fit is bounded by the calendar
-    span; nothing after ``last_known`` is read.
+    Every month up to ``last_known`` counts; its weight halves with each ``half_life`` months of age, so the
+    forecast follows the recent level. The model sees one row per month, so the fit is bounded by the calendar span.
     """
     spark = monthly.sparkSession
-    idx = (F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int") - 1)
-    hist = monthly.where(F.col("month") <= last_known).select(
-        idx.alias("t"), F.col("total_revenue").cast("double").alias("label"))
     last_t = int(last_known[:4]) * 12 + int(last_known[5:7]) - 1
-    hist = hist.where(F.col("t") > last_t - window_months)
-    assembler = VectorAssembler(inputCols=["t_f"], outputCol="features")
-    train = assembler.transform(hist.withColumn("t_f", F.col("t").cast("double")))
-    model = LinearRegression(featuresCol="features", labelCol="label").fit(train)
+    age = F.lit(last_t) - F.col("t")
+    season = F.col("t") % 12 * (2 * math.pi / 12)
+    features = VectorAssembler(inputCols=["trend", "season_sin", "season_cos"], outputCol="features")
+
+    def prepared(months: DataFrame) -> DataFrame:
+        return features.transform(months.select("*", (-age).cast("double").alias("trend"), F.sin(season).alias("season_sin"),
+                                                F.cos(season).alias("season_cos"), F.pow(F.lit(0.5), age / half_life).alias("weight")))
+
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int") - 1
+    known = monthly.where(F.col("month") <= last_known).select(number.alias("t"), F.col("total_revenue").cast("double").alias("label"))
+    model = LinearRegression(featuresCol="features", labelCol="label", weightCol="weight").fit(prepared(known))
     future = spark.range(1, horizon + 1).select((F.lit(last_t) + F.col("id")).alias("t"))
-    pred = model.transform(assembler.transform(future.withColumn("t_f", F.col("t").cast("double"))))
     month = F.format_string("%04d-%02d", (F.col("t") / 12).cast("int"), (F.col("t") % 12 + 1).cast("int"))
-    return pred.select(month.alias("month"), F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_revenue"))
+    return model.transform(prepared(future)).select(
+        month.alias("month"), F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_revenue"))
 
 
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast monthly revenue for July–December 2026 from the months before."""
-    return revenue_forecast(month_kpis(Warehouse.open(spark, source_dir).fact_orders))
+    return revenue_forecast(month_kpis(Warehouse.open(spark, source_dir).kept_orders))
 
 
 # --- customer segments --------------------------------------------------------------
@@ -116,38 +123,33 @@ def _nearest(centroids: list[list[float]], cols: list[str]) -> F.Column:
     return best
 
 
-def segments(points: DataFrame, cols: list[str], k: int = 5, seed: int = 7, max_rounds: int = 50) -> DataFrame:
-    """k-means (Spark ML) refined until every point sits in its nearest centroid's segment.
+def segments(points: DataFrame, cols: list[str], k: int = 5, seed: int = 7) -> DataFrame:
+    """k-means (Spark ML), refined until no point moves to another segment.
 
-    Only the ``k`` centroids travel to the driver between rounds; the points
-    stay distributed. A segment left empty is re-seeded with the point
-    farthest from the origin.
+    Only the ``k`` centroids travel to the driver between rounds; the points stay distributed. Centroids are means of
+    decimals, which do not depend on the order of summation, and a set of centroids seen before ends the search, so it
+    always ends. Each empty segment restarts at a point of its own, the ones farthest from their centroids; with fewer
+    than ``k`` different points some segments stay empty.
     """
-    from orderstar.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(points.sparkSession)
     points = points.checkpoint()
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(vec)
-    centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    while len(centroids) < k:
-        centroids.append(centroids[-1])
-    assigned = points.withColumn("segment", _nearest(centroids, cols))
-    for _ in range(max_rounds):
-        means = {r["segment"]: [r[f"a{i}"] for i in range(len(cols))]
-                 for r in assigned.groupBy("segment").agg(*[F.avg(c).alias(f"a{i}") for i, c in enumerate(cols)])
-                 .collect()}
-        if len(means) < k:
-            far = assigned.orderBy(F.desc(sum((F.col(c)) ** 2 for c in cols))).first()
-            for s in range(k):
-                if s not in means:
-                    means[s] = [far[c] for c in cols]
-        new = [means[s] for s in range(k)]
-        if new == centroids:
-            break
-        centroids = new
+    centroids = [tuple(map(float, c)) for c in model.clusterCenters()]
+    centroids += [centroids[-1]] * (k - len(centroids))
+    seen = set()
+    while tuple(centroids) not in seen:
+        seen.add(tuple(centroids))
         assigned = points.withColumn("segment", _nearest(centroids, cols))
-    return assigned
+        means = {r[0]: tuple(map(float, r[1:])) for r in assigned.groupBy("segment").agg(
+            *[F.avg(F.col(c).cast("decimal(30,15)")) for c in cols]).collect()}
+        empty = [s for s in range(k) if s not in means]
+        if empty:
+            off = F.least(*[sum((F.col(c) - v) ** 2 for c, v in zip(cols, cen)) for cen in means.values()], F.lit(math.inf))
+            far = assigned.select(off.alias("off"), *cols).where("off > 1e-12").distinct().orderBy(F.desc("off"), *cols)
+            means |= {s: tuple(r[1:]) for s, r in zip(empty, far.limit(len(empty)).collect())}
+        centroids = [means.get(s, centroids[s]) for s in range(k)]
+    return points.withColumn("segment", _nearest(centroids, cols))
 
 
 def customer_segments(rfm: DataFrame, k: int = 5) -> DataFrame:

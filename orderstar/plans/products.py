@@ -94,3 +94,17 @@ def frequent_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
 def approx_top_products_by_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products on at least one percent of all order lines."""
     return frequent_products(Warehouse.open(spark, source_dir).lines)
+
+
+def discontinued_revenue(lines: DataFrame, fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Gross revenue per source and order month of products flagged as discontinued."""
+    gone = products.where("discontinued").select(F.col("product_id").cast("bigint").alias("product_id")).distinct()
+    orders = fact.where(F.col("date").isNotNull()).select("source", "orderid", month_period("date").alias("month"))
+    return (lines.join(gone, "product_id", "left_semi").join(orders, ["source", "orderid"])
+            .groupBy("source", "month").agg(F.sum(line_revenue("price", "quantity")).cast(TOTAL).alias("total_revenue")))
+
+
+def discontinued_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per month from discontinued products, per source."""
+    wh = Warehouse.open(spark, source_dir)
+    return discontinued_revenue(wh.lines, wh.kept_orders, wh.tables.table(ERP["products"]))

@@ -18,12 +18,11 @@ def _q(text: str) -> str:
 
 
 def norm(expr: str) -> str:
-    """NORM in SQL: lowercase, expand ß æ œ, fold accents and quotes, collapse spaces."""
-    out = f"lower({expr})"
+    """NORM in SQL: lowercase, fold accents and quotes, expand ß æ œ, collapse spaces."""
+    out = f"strip_accents(lower({expr}))"
+    out = f"translate({out}, {_q(_FOLD_SRC)}, {_q(_FOLD_DST)})"
     for ch, rep in EXPANSIONS.items():
         out = f"replace({out}, {_q(ch)}, {_q(rep.lower())})"
-    out = f"translate({out}, {_q(_FOLD_SRC)}, {_q(_FOLD_DST)})"
-    out = f"strip_accents({out})"
     out = f"regexp_replace({out}, '\\p{{M}}+', '', 'g')"
     out = f"regexp_replace({out}, '{_WS}+', ' ', 'g')"
     out = f"regexp_replace({out}, '^ | $', '', 'g')"

@@ -68,7 +68,11 @@ def nightly_refresh(spark: SparkSession, source_dir: str, stop_after: str | None
         for name, step in STEPS:
             marker = f"{run_root}/_steps/{name}"
             if not path_exists(spark, marker):
-                step(spark, source_dir)
+                report = step(spark, source_dir)
+                if "error" in report.columns:
+                    failed = [r.table_name for r in report.where("error is not null").collect()]
+                    if failed:
+                        raise RuntimeError(f"{name} failed for {failed}; run the refresh again to retry")
                 touch(spark, marker, name)
             if name == stop_after:
                 return spark.createDataFrame([], KPI_SCHEMA)

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.functions.ids import id_order
 from orderstar.functions.numbers import TOTAL, line_revenue
 from orderstar.operators.dedup import keep_first, source_rank
 from orderstar.operators.keys import assign_dense_keys
@@ -69,8 +70,7 @@ def crosswalk(conformed: DataFrame, dim: DataFrame, id_col: str, norm: str, key:
 
 def fact_order() -> list:
     """Fact key order: ``sql`` first, then the order id as a number, then as text."""
-    return [source_rank("source"), F.col("orderid").try_cast("decimal(38,0)").asc_nulls_last(),
-            F.col("orderid").asc_nulls_last()]
+    return [source_rank("source"), *id_order("orderid")]
 
 
 _OPEN: dict[tuple, "Warehouse"] = {}
@@ -186,6 +186,20 @@ class Warehouse:
             cache[mode] = keyed.select(*FACT_COLUMNS)
         return cache[mode]
 
+    @property
+    def kept_orders(self) -> DataFrame:
+        """The order fact as reports need it, without sorting it for fact keys.
+
+        Once this session has numbered the fact, that one is reused. Before, the
+        references are only looked up among the conformed customers and employees.
+        """
+        if "crosswalk" in self.__dict__.get("_facts", {}):
+            return self.fact_orders
+        customers = self.customers.select("source", F.col("customerid").alias("c_ref"))
+        employees = self.employees.select("source", F.col("employeeid").alias("e_ref"))
+        return (self.orders_with_revenue.join(customers, ["source", "c_ref"], "left_semi")
+                .join(employees, ["source", "e_ref"], "left_semi"))
+
     @property
     def fact_orders(self) -> DataFrame:
         return self.fact("crosswalk")

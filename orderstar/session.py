@@ -12,10 +12,13 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "spark.orderstar.outputDir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "orderstar",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "orderstar",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs are written for.
 
+    Without ``master`` and ``shuffle_partitions`` the submitted configuration decides them.
+    Checkpoints that nothing uses any more are removed by Spark.
+
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
     run time, and its skew-join handling splits the partition of a hot customer.
     Timestamps in the tables carry no zone, so the session zone is pinned to UTC.
@@ -23,8 +26,8 @@ def build_session(master: str = "local[*]", app_name: str = "orderstar",
     cores instead of landing in one task.
     """
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -36,6 +39,10 @@ def build_session(master: str = "local[*]", app_name: str = "orderstar",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -67,11 +74,15 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their layers.
 
     ``spark.orderstar.outputDir`` wins; otherwise the session's SQL warehouse
-    folder, which on a cluster is the shared warehouse location.
+    folder, which on a cluster must be set to a shared location.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/orderstar"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        unset = warehouse.removeprefix("file:").replace("//", "/") == f"{os.getcwd()}/spark-warehouse"
+        if unset and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {OUTPUT_DIR_CONF} or spark.sql.warehouse.dir to a shared folder")
+        root = warehouse + "/orderstar"
     return root.rstrip("/")
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ REPORT_SCHEMA = "table_name string, rows bigint, error string"
 
 
 def clean_table_name(name: str) -> str:
-    """Keep only letters, digits, space and underscore of a table name."""
-    return re.sub(r"[^0-9A-Za-z _]", "", name)
+    """Keep only letters and digits of any script, space and underscore of a table name."""
+    return "".join(c for c in name if c.isalnum() or c in " _").strip()
 
 
 def as_text(df: DataFrame) -> DataFrame:
@@ -31,13 +31,17 @@ def snapshot_tables(spark: SparkSession, tables: Sequence[str], read: Callable[[
 
     Returns one row per copied table: its cleaned name, the rows written, and
     the failure message (rows 0) when that table failed; a failure does not
-    stop the others.
+    stop the others. Tables whose cleaned names are equal or empty have no
+    folder of their own, so they are reported as failed and not copied.
     """
     report = []
-    for name in tables:
-        if any(name.startswith(p) for p in skip_prefixes):
-            continue
+    wanted = [n for n in tables if not any(n.startswith(p) for p in skip_prefixes)]
+    uses = Counter(clean_table_name(n).lower() for n in wanted)
+    for name in wanted:
         cleaned = clean_table_name(name)
+        if not cleaned or uses[cleaned.lower()] > 1:
+            report.append((cleaned, 0, f"table {name!r} has no folder name of its own"))
+            continue
         try:
             df = read(name)
             if text:
@@ -46,7 +50,7 @@ def snapshot_tables(spark: SparkSession, tables: Sequence[str], read: Callable[[
             df.write.mode("overwrite").parquet(path)
             report.append((cleaned, spark.read.parquet(path).count(), None))
         except Exception as exc:
-            report.append((cleaned, 0, f"{type(exc).__name__}: {exc}"[:2000]))
+            report.append((cleaned, 0, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -66,11 +70,19 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
 
 def snapshot_database(spark: SparkSession, url: str, out_root: str, catalog_query: str,
                       properties: dict | None = None, skip_prefixes: Sequence[str] = ("MSys", "~"),
-                      text: bool = False) -> DataFrame:
-    """Snapshot every table a JDBC catalog query lists (one ``TABLE_NAME`` column)."""
+                      text: bool = False, key_ranges: Mapping[str, tuple[str, int, int, int]] | None = None,
+                      ) -> DataFrame:
+    """Snapshot every table a JDBC catalog query lists (one ``TABLE_NAME`` column).
+
+    ``key_ranges`` maps a large table to ``(numeric column, lowest, highest, connections)``; it is then read over
+    that many connections at once. Other tables are read over one.
+    """
     names = [r[0] for r in scan_jdbc(spark, url, f"({catalog_query}) t", properties).collect()]
-    return snapshot_tables(spark, names, lambda n: scan_jdbc(spark, url, n, properties), out_root, text,
-                           skip_prefixes)
+
+    def read(name: str) -> DataFrame:
+        return scan_jdbc(spark, url, name, properties, *(key_ranges or {}).get(name, ()))
+
+    return snapshot_tables(spark, names, read, out_root, text, skip_prefixes)
 
 
 def _folder_snapshot(spark: SparkSession, source_dir: str, prefix: str, text: bool,

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderstar.sources.csv import scan_csv_strings
+
 _SUFFIXES = (".parquet", ".csv", "")
 
 
@@ -49,21 +51,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def folder_fingerprint(spark: SparkSession, folder: str) -> tuple:
-    """Names, sizes and modification times of a folder's entries, recursively one level."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Number, total size and latest modification time of each entry's files, at any depth."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return ()
-    out = []
-    for st in fs.listStatus(path):
-        if st.isDirectory():
-            for sub in fs.listStatus(st.getPath()):
-                out.append((st.getPath().getName(), sub.getPath().getName(), sub.getLen(),
-                            sub.getModificationTime()))
-        else:
-            out.append((st.getPath().getName(), "", st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
+    entries: dict[str, tuple[int, int, int]] = {}
+    files = fs.listFiles(path, True)
+    while files.hasNext():
+        found = files.next()
+        entry = found.getPath().toString().partition(path.getName() + "/")[2].partition("/")[0]
+        count, size, latest = entries.get(entry, (0, 0, 0))
+        entries[entry] = (count + 1, size + found.getLen(), max(latest, found.getModificationTime()))
+    return tuple(sorted(entries.items()))
 
 
 class MissingTable(LookupError):
@@ -75,13 +75,21 @@ class SourceTables:
 
     Tables are matched by name with case ignored, with or without a
     ``.parquet``/``.csv`` suffix, so ``Order_Details`` finds ``order_details.parquet``.
+
+    Exports that keep names of their own need no copy: ``files`` gives a table's
+    candidate file names, the first that exists wins, and ``columns`` its
+    columns as ``{name in the file: name here}``, case ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None,
+                 files: Mapping[str, Sequence[str]] | None = None,
+                 columns: Mapping[str, Mapping[str, str]] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self._frames = {k.lower(): v for k, v in (frames or {}).items()}
+        self._files = {k.lower(): list(v) for k, v in (files or {}).items()}
+        self._columns = {k.lower(): {old.lower(): new for old, new in v.items()} for k, v in (columns or {}).items()}
         self._entries: list[str] | None = None
         self._cache: dict[str, DataFrame] = {}
 
@@ -91,13 +99,18 @@ class SourceTables:
         return self._entries
 
     def locate(self, name: str) -> str | None:
-        """Path of the first entry whose name matches, case ignored."""
-        wanted = {(name + suffix).lower() for suffix in _SUFFIXES}
-        for entry in sorted(self._listing()):
-            if entry.lower() in wanted:
-                return f"{self.folder}/{entry}"
+        """Path of the first candidate name that an entry has, case ignored."""
+        for candidate in self._files.get(name.lower(), [name]):
+            wanted = {(candidate + suffix).lower() for suffix in _SUFFIXES}
+            for entry in sorted(self._listing()):
+                if entry.lower() in wanted:
+                    return f"{self.folder}/{entry}"
         return None
 
+    def _renamed(self, key: str, df: DataFrame) -> DataFrame:
+        names = self._columns.get(key, {})
+        return df.toDF(*[names.get(c.strip().lower(), c) for c in df.columns])
+
     def has(self, name: str) -> bool:
         return name.lower() in self._frames or self.locate(name) is not None
 
@@ -122,11 +135,10 @@ class SourceTables:
             path = self.locate(name)
             if path is None:
                 raise MissingTable(f"table {name!r} not found in {self.folder}")
-            reader = self.spark.read
             if path.lower().endswith(".csv"):
-                self._cache[key] = reader.csv(path, header=True, escape='"')
+                self._cache[key] = self._renamed(key, scan_csv_strings(self.spark, path))
             else:
-                self._cache[key] = reader.parquet(path)
+                self._cache[key] = self._renamed(key, self.spark.read.parquet(path))
         return self._cache[key]
 
     def optional(self, name: str) -> DataFrame | None:
