@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.text import trim_ws
 
-# A decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
-
-
 # Plain decimal text without exponent; captures the sign and the integer digits
 # after leading zeros.
 PLAIN_NUMBER = r"^(?:\+|(-))?0*([0-9]*)(?:\.[0-9]*)?$"
 
-# Ids written with an exponent may have this many digits when written out; beyond it the job fails.
-LONGEST_ID = 10_000_000
+# A number with an exponent: sign, integer digits, fraction digits, exponent.
+EXPONENT_NUMBER = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)$"
 
 
 def clean_id(col: Column | str) -> Column:
@@ -26,42 +22,29 @@ def clean_id(col: Column | str) -> Column:
     part, truncated toward zero, as plain digits without leading zeros
     (``12.9`` → ``12``, ``-0.5`` → ``0``, ``1e3`` → ``1000``); the digits are
     handled as text, so ids of any length stay exact. Other text stays trimmed
-    (``12D``, ``inf``). Null gives ``''``. An exponent that would need more than
-    ``LONGEST_ID`` digits fails the job with the id in the message.
+    (``12D``, ``inf``). Null gives ``''``. An exponent of ten million or more
+    fails the job with the id in the message, unless the number is zero.
     """
     raw = F.col(col) if isinstance(col, str) else col
     t = trim_ws(raw)
     has_digit = t.rlike(r"^[+-]?\.?[0-9]")
-    plain = F.regexp_replace(F.regexp_replace(t, PLAIN_NUMBER, "$1$2"), "^-?$", "0")
-    return (F.when(raw.isNull(), F.lit(""))
-            .when(has_digit & t.rlike(r"^[+-]?[0-9]*\.?[0-9]*$"), plain)
-            .when(has_digit & t.rlike(NUMBER_PATTERN), _shift_exponent(t))
-            .otherwise(t))
-
-
-def _shift_exponent(t: Column) -> Column:
-    """Integer part of ``m.f e x`` as digits, by moving the point ``x`` places."""
-    sign = F.regexp_extract(t, NUMBER_PATTERN, 1)
-    int_part = F.regexp_extract(t, NUMBER_PATTERN, 2)
-    frac_part = F.regexp_extract(t, NUMBER_PATTERN, 3)
-    exp_text = F.regexp_extract(t, NUMBER_PATTERN, 4)
-    # '+003' → '3', '-010' → '-10', '000' → ''. No text is as long as a ten-digit exponent moves the point.
-    shift = F.regexp_replace(exp_text, r"^[+]?(-?)0*", "$1")
-    exponent = (F.when(shift.isin("", "-"), F.lit(0))
-                .when(F.length(shift) <= 10, shift.try_cast("bigint"))
-                .otherwise(F.when(shift.startswith("-"), F.lit(-10**10)).otherwise(F.lit(10**10))))
-    mantissa = F.concat(int_part, frac_part)
-    point = F.length(int_part) + exponent
-    places = F.least(point, F.lit(LONGEST_ID)).cast("int")
-    digits = (
-        F.when((point <= 0) | mantissa.rlike("^0*$"), F.lit(""))
-        .when(point <= F.length(mantissa), F.substring(mantissa, 1, places))
-        .when(point > LONGEST_ID, F.raise_error(F.concat(F.lit("id too long to write out: "), t)).cast("string"))
-        .otherwise(F.rpad(mantissa, places, "0"))
-    )
-    stripped = F.regexp_replace(digits, "^0+", "")
-    return F.when(stripped == "", F.lit("0")).otherwise(
-        F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), stripped))
+    written_out = (F.when(t.rlike(r"^[+-]?[0-9]*\.?[0-9]*$"), t)
+                   .when(t.rlike(r"^[+-]?[0.]+[eE]"), F.lit("0"))
+                   .otherwise(_without_exponent(t)))
+    digits = F.regexp_replace(F.regexp_replace(written_out, PLAIN_NUMBER, "$1$2"), "^-?$", "0")
+    is_number = has_digit & t.rlike(r"^[+-]?[0-9]*\.?[0-9]*([eE][+-]?[0-9]+)?$")
+    return F.when(raw.isNull(), F.lit("")).when(is_number, digits).otherwise(t)
+
+
+def _without_exponent(t: Column) -> Column:
+    """Sign and integer digits of ``m.f e x``: the point moves ``x`` places over the digits and as many zeros."""
+    whole = F.regexp_extract(t, EXPONENT_NUMBER, 2)
+    exponent = F.regexp_extract(t, EXPONENT_NUMBER, 4).try_cast("int")
+    places = (F.when(t.rlike("[eE]-"), F.coalesce(exponent, F.lit(-2**31)))
+              .when(t.rlike("[eE][+]?0*[0-9]{1,7}$"), exponent)
+              .otherwise(F.raise_error(F.concat(F.lit("id too long to write out: "), t)).cast("int")))
+    digits = F.concat(whole, F.regexp_extract(t, EXPONENT_NUMBER, 3), F.repeat(F.lit("0"), places))
+    return F.concat(F.regexp_extract(t, EXPONENT_NUMBER, 1), F.substring(digits, F.lit(1), F.length(whole) + places))
 
 
 def id_order(col: Column | str) -> list[Column]:
