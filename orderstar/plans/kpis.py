@@ -61,15 +61,21 @@ def country_year_delivery(star: DataFrame) -> DataFrame:
 
 
 def country_year_rollup(star: DataFrame) -> DataFrame:
-    """KPIs per (country, year) with country subtotals and a grand total, one ``rollup``."""
-    rows = star.where(present("country") & F.col("date").isNotNull()).select(
-        "country", order_year("date").alias("year"), "delivered", "revenue")
-    out = rows.rollup("country", "year").agg(
+    """KPIs per (country, year) with country subtotals and one grand total, which is 0 when there is no order."""
+    rows = star.where(present("country") & F.col("date").isNotNull())
+    cells = rows.groupBy("country", order_year("date").alias("year")).agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("delivered").cast("bigint").alias("delivered"),
-        F.sum("revenue").cast(TOTAL).alias("total_revenue"), F.grouping_id().alias("_gid"))
-    level = F.when(F.col("_gid") == 0, "country_year").when(F.col("_gid") == 1, "country").otherwise("all")
-    return out.select(level.alias("level"), "country", F.col("year").cast("int").alias("year"),
-                      "total_orders", "delivered", "total_revenue")
+        F.sum("revenue").cast(TOTAL).alias("total_revenue"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c)
+            for c, t in (("total_orders", "bigint"), ("delivered", "bigint"), ("total_revenue", TOTAL))]
+    no_year = F.lit(None).cast("int").alias("year")
+    countries = cells.groupBy("country").agg(*sums)
+    total = cells.agg(*sums)
+    measures = ["total_orders", "delivered", "total_revenue"]
+    return (cells.select(F.lit("country_year").alias("level"), "country", "year", *measures)
+            .unionByName(countries.select(F.lit("country").alias("level"), "country", no_year, *measures))
+            .unionByName(total.select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("country"), no_year,
+                                      *measures)))
 
 
 def country_year_pivot(star: DataFrame, first_year: int = 2019, last_year: int = 2026) -> DataFrame:

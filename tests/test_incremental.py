@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from orderstar.plans import incremental
+from orderstar.plans import incremental, kpis
 from orderstar.plans.warehouse import DIM_CUSTOMER_COLUMNS, Warehouse, merge_members
+from orderstar.sources.tables import SourceTables
+from orderstar.streaming import jobs as streams
 
 
 def test_incremental_dim_customers(spark, out_dir, data_dir):
@@ -35,11 +37,54 @@ def test_incremental_fact_upsert(spark, out_dir, data_dir):
     assert merged.select("fact_key").distinct().count() == merged.count()
     again = incremental.merge_fact(merged, incremental.kept_orders(Warehouse.open(spark, sf)))
     assert sorted(again.collect()) == sorted(merged.collect())
-    from orderstar.sources.tables import SourceTables
-
     erp = SourceTables(spark, sf).table("erp_orders")
     before = erp.where(F.col("last_modified") < F.lit(incremental.CUTOFF).cast("timestamp_ntz"))
     first = Warehouse(SourceTables(spark, sf, frames={"erp_orders": before})).fact_orders
     first_keys = {(r.source, r.orderid): r.fact_key for r in first.collect()}
     merged_keys = {(r.source, r.orderid): r.fact_key for r in merged.collect()}
     assert all(merged_keys.get(k, v) == v for k, v in first_keys.items())
+
+
+def fact_rows(spark, orders):
+    return spark.createDataFrame(
+        [("sql", o, "7", "8", 1, 1, None, None, 0, "5") for o in orders],
+        "source string, orderid string, c_ref string, e_ref string, customer_key bigint, employee_key bigint, "
+        "date timestamp_ntz, shipped timestamp_ntz, delivered int, revenue string").withColumn("revenue", F.col("revenue").cast("decimal(38,4)"))
+
+
+def test_fact_keys_are_never_given_twice(spark, tmp_path):
+    path = str(tmp_path / "fact")
+
+    def keys(*orders):
+        return {r.orderid: r.fact_key for r in incremental.upsert_fact(fact_rows(spark, orders), path).collect()}
+
+    assert keys("1", "2", "3") == {"1": 1, "2": 2, "3": 3}
+    assert keys("1", "2") == {"1": 1, "2": 2}
+    assert keys("1", "2", "4") == {"1": 1, "2": 2, "4": 4}
+    assert keys("3", "4") == {"3": 3, "4": 4}
+
+
+def test_new_members_of_either_source_join_a_dimension(spark):
+    columns = [c for c in DIM_CUSTOMER_COLUMNS if c != "customer_key"]
+    rows = [("a", "sql"), ("b", "sql"), ("b", "access"), ("c", "access")]
+    customers = spark.createDataFrame(rows, "company_norm string, source string").withColumn("customerid", F.lit("7"))
+    for c in set(columns) - set(customers.columns):
+        customers = customers.withColumn(c, F.lit(None).cast("string"))
+    existing = customers.where("company_norm = 'a'").withColumn("customer_key", F.lit(1).cast("bigint"))
+    merged = incremental.merge_new_members(existing, customers)
+    assert {r.company_norm: r.customer_key for r in merged.collect()} == {"a": 1, "b": 2, "c": 3}
+
+
+def test_rollup_of_no_orders_has_a_zero_total(spark):
+    star = spark.createDataFrame([], "country string, date timestamp_ntz, delivered int, revenue decimal(38,4)")
+    assert [tuple(r) for r in kpis.country_year_rollup(star).collect()] == [("all", None, None, 0, 0, 0)]
+
+
+def test_streamed_fact_keeps_its_keys(spark, out_dir, data_dir):
+    sf = os.path.join(data_dir, "sf0.001")
+    merged = sorted(streams.streaming_fact_merge(spark, sf).select("fact_key", "source", "orderid").collect())
+    orders = {(r.source, r.orderid) for r in Warehouse.open(spark, sf).fact_orders.collect()}
+    assert {(r.source, r.orderid) for r in merged} == orders
+    assert sorted(streams.streaming_fact_merge(spark, sf).select("fact_key", "source", "orderid").collect()) == merged
+    months = streams.streaming_orders_by_month(spark, sf)
+    assert months.agg(F.sum("orders")).first()[0] == streams.streaming_current_orders(spark, sf).count()
