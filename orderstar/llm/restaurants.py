@@ -16,6 +16,8 @@ bucket are dealt out by their restaurant too.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from math import lgamma
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +32,7 @@ U64 = np.uint64
 CONTEXTS = 1 << 14
 END = U64(0x9E3779B97F4A7C15)
 PART_TOKENS, BUCKET_BYTES = 1_000_000, 9_000_000
-MOST_SAMPLED = 24
+TABULATED = 2000
 STRENGTH = 1.0
 
 
@@ -48,35 +50,92 @@ class Model(NamedTuple):
     frequent_counts: np.ndarray  # tokens, tables, parent tables
 
 
+@lru_cache(2)
 def _partition_weights(discount: float) -> np.ndarray:
     """Log number of ways, weighted by the discount, to seat n customers at t tables."""
-    log_s = np.full((MOST_SAMPLED + 1, MOST_SAMPLED + 1), -np.inf)
+    log_s = np.full((TABULATED + 1, TABULATED + 1), -np.inf)
     log_s[1, 1] = 0.0
-    for n in range(1, MOST_SAMPLED):
+    for n in range(1, TABULATED):
         t = np.arange(1, n + 2)
         log_s[n + 1, t] = np.logaddexp(log_s[n, t - 1], np.log(np.maximum(n - discount * t, 1e-300)) + log_s[n, t])
     return log_s
 
 
-def seat(customers: np.ndarray, opening: np.ndarray, parent_p: np.ndarray, discount: float, log_s: np.ndarray,
-         chance: np.random.Generator) -> np.ndarray:
+def partition_weight(n: int, t: np.ndarray, discount: float) -> np.ndarray:
+    """The same for one large n, without the rows before it.
+
+    Table sizes follow Sibuya's distribution, so the number of ways is a coefficient of a power of its generating
+    function. It is integrated along a parabola through the saddle point.
+    """
+    t = t.astype(np.float64)[:, None]
+    low, high = np.full_like(t, -60.0), np.full_like(t, 5.0)
+    for _ in range(30):
+        middle = (low + high) / 2
+        s = np.exp(middle)
+        q = -np.expm1(-s)
+        below = n < t * discount * q**(discount - 1) * np.exp(-s) / (1 - q**discount)
+        low, high = np.where(below, middle, low), np.where(below, high, middle)
+    saddle = np.maximum(np.exp(high), 3 / n)
+    step = np.minimum(1.0, 1.7 / np.sqrt(n * saddle)) * 5 / 48
+    x = (np.arange(48) + 0.5) * step
+    s = saddle * (1 + 1j * x)**2
+    height = n * s + t * np.log(1 - (-np.expm1(-s))**discount)
+    top = height.real.max(axis=1, keepdims=True)
+    area = (np.exp(height - top) * 2 * saddle * (1 + 1j * x)).real.sum(axis=1) * step[:, 0] / np.pi
+    return np.log(np.maximum(area, 1e-300)) + top[:, 0] + lgamma(n + 1) - _log_gamma(t[:, 0] + 1) - t[:, 0] * np.log(discount)
+
+
+_log_gamma = np.vectorize(lgamma, otypes=[float])
+
+
+def _draw_large(n: int, opening: float, parent_p: float, discount: float, u: float) -> int:
+    """Draw the tables of one dish of many customers around the most likely number."""
+    def weight(t: np.ndarray) -> np.ndarray:
+        return (partition_weight(n, t, discount) + t * np.log(discount * parent_p) + _log_gamma(opening / discount + t))
+
+    low, high = 1, n
+    while low < high:  # the weights have a single peak
+        middle = (low + high) // 2
+        here, after = weight(np.array([middle, middle + 1]))
+        low, high = (middle + 1, high) if after > here else (low, middle)
+    reach, peak = int(10 * np.sqrt(low)) + 20, weight(np.array([low]))[0]
+    while True:
+        first, last = max(1, low - reach), min(n, low + reach)
+        ends = weight(np.array([first, last]))
+        if (first == 1 or ends[0] < peak - 25) and (last == n or ends[1] < peak - 25):
+            break
+        reach *= 2
+    step = -(-(last - first + 1) // 256)
+    t = np.arange(first, last + 1, step)
+    w = weight(t)
+    share = np.cumsum(np.exp(w - w.max()))
+    at = int(np.searchsorted(share, u * share[-1], side="right"))
+    before = share[at - 1] if at else 0.0
+    return min(n, int(t[at]) + int(step * (u * share[-1] - before) / (share[at] - before)))
+
+
+def seat(customers: np.ndarray, opening: np.ndarray, parent_p: np.ndarray, discount: float, chance: np.ndarray) -> np.ndarray:
     """Draw the number of tables that serve each dish, given all other tables.
 
-    ``opening`` is the restaurant's weight of a new table. A dish of more than ``MOST_SAMPLED`` customers gets the
-    expected number, from which a draw would hardly differ.
+    ``opening`` is the restaurant's weight of a new table, ``chance`` a random number from 0 to 1 for each dish.
     """
     tables = np.ones(len(customers))
-    many = customers > MOST_SAMPLED
-    rate = opening[many] * parent_p[many]
-    n = customers[many].astype(np.float64)
-    tables[many] = np.clip(1 + rate * np.log((n + rate) / (1 + rate)) + discount * parent_p[many] * n**discount, 1, n)
-    for n in np.unique(customers[(customers > 1) & ~many]):
-        who = np.flatnonzero(customers == n)
-        t = np.arange(n)
-        steps = np.log((opening[who, None] + discount * t) * parent_p[who, None])
-        weight = log_s[n, 1:n + 1] + np.cumsum(steps, axis=1)
-        share = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
-        tables[who] = 1 + (share < chance.random(len(who))[:, None] * share[:, -1:]).sum(axis=1)
+    log_s = _partition_weights(discount)
+    order = np.argsort(customers, kind="stable")
+    values, starts = np.unique(customers[order], return_index=True)
+    for n, start, end in zip(values.tolist(), starts, np.append(starts[1:], len(order))):
+        if n < 2:
+            continue
+        if n > TABULATED:
+            for i in order[start:end]:
+                tables[i] = _draw_large(n, opening[i], parent_p[i], discount, chance[i])
+            continue
+        t, most = np.arange(n), max(1, 1_000_000 // n)
+        for at in range(start, end, most):
+            who = order[at:min(end, at + most)]
+            weight = log_s[n, 1:n + 1] + np.cumsum(np.log((opening[who, None] + discount * t) * parent_p[who, None]), axis=1)
+            share = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
+            tables[who] = 1 + (share < chance[who, None] * share[:, -1:]).sum(axis=1)
     return tables
 
 
@@ -189,7 +248,7 @@ def learn(docs: DataFrame, buckets: int, sweeps: int, seed: int) -> Model:
         chance = np.random.default_rng([seed, int(rows["bucket"].iloc[0])])
         types = len(seats.types) * buckets  # a bucket is a random part of the vocabulary and stands for all of it
         discount = discount_of((seats.customers == 1).sum(), (seats.customers == 2).sum())
-        log_s, tables = _partition_weights(discount), seats.tables
+        tables = seats.tables
         parent_tables = np.ones(len(seats.types))
         for _ in range(sweeps):
             customers = seats.per_word(tables)
@@ -198,10 +257,10 @@ def learn(docs: DataFrame, buckets: int, sweeps: int, seed: int) -> Model:
             total = STRENGTH + customers.sum() * buckets
             p = (customers - parent_discount * parent_tables + opening / (types + 1)) / total
             of_context = np.bincount(seats.contexts, tables, CONTEXTS) * buckets
-            tables = seat(seats.customers, STRENGTH + discount * of_context[seats.contexts], p[seats.word], discount, log_s, chance)
+            tables = seat(seats.customers, STRENGTH + discount * of_context[seats.contexts], p[seats.word], discount, chance.random(len(tables)))
             customers = seats.per_word(tables)
             parent_tables = seat(customers.astype(np.int64), np.full(len(customers), opening), np.full(len(customers), 1 / (types + 1)),
-                                 parent_discount, _partition_weights(parent_discount), chance)
+                                 parent_discount, chance.random(len(customers)))
         customers, tokens = seats.per_word(tables), seats.per_word(seats.customers)
         of_context = np.bincount(seats.contexts, seats.customers, CONTEXTS), np.bincount(seats.contexts, tables, CONTEXTS)
         at = np.flatnonzero(of_context[0])
@@ -260,7 +319,6 @@ def _scorer(model: Model, burn_in: int, samples: int, seed: int) -> Callable[[pd
 
         uniform, total = 1 / (model.types + 1), STRENGTH + model.tables.sum()
         opening = STRENGTH + model.parent_discount * model.parent_tables
-        log_s, parent_log_s = _partition_weights(model.discount), _partition_weights(model.parent_discount)
         weight = STRENGTH + model.discount * model.tables
         fixed, fixed_at = find(model.frequent, seats.types)
         parent_tables, tables, average = np.ones(len(seats.types)), seats.tables, np.zeros(len(first))
@@ -268,11 +326,11 @@ def _scorer(model: Model, burn_in: int, samples: int, seed: int) -> Callable[[pd
             customers = seats.per_word(tables)
             if len(customers):
                 parent_tables = seat(customers.astype(np.int64), np.full(len(customers), opening), np.full(len(customers), uniform),
-                                     model.parent_discount, parent_log_s, chance)
+                                     model.parent_discount, chance.random(len(customers)))
                 customers[fixed_at], parent_tables[fixed_at] = model.frequent_counts[fixed[fixed_at], 1], model.frequent_counts[fixed[fixed_at], 2]
             p = (customers - model.parent_discount * parent_tables + opening * uniform) / total
             if len(tables):
-                tables = seat(seats.customers, weight[seats.contexts], p[seats.word], model.discount, log_s, chance)
+                tables = seat(seats.customers, weight[seats.contexts], p[seats.word], model.discount, chance.random(len(tables)))
             if sweep >= burn_in:
                 parent = np.full(len(first), opening * uniform / total)
                 parent[has_word] = p[word[has_word]]

@@ -184,3 +184,20 @@ def test_text_scores_beat_single_words(spark):
     by_id = {r["id"]: r for r in found}
     assert (by_id[200]["n_tokens"], by_id[200]["n_known"], by_id[201]["n_known"]) == (1, 1, 1)
     assert all(r["score"] < 0 and r["train_tokens"] == 100 * 81 for r in found)
+
+
+def test_tables_of_large_dishes_follow_their_distribution():
+    discount, ways = 0.8, np.array([-np.inf, 0.0])
+    for n in range(1, 2500):
+        t = np.arange(1, n + 2)
+        stay = np.append(ways[1:], -np.inf) + np.log(np.maximum(n - discount * t, 1e-300))
+        ways = np.append(-np.inf, np.logaddexp(ways, stay))
+        if n + 1 not in (60, 1000, 2500):
+            continue
+        for opening, parent_p in ((100.0, 0.01), (1000.0, 0.01), (3000.0, 0.2)):
+            weight = ways[1:] + np.cumsum(np.log((opening + discount * (t - 1)) * parent_p))
+            share = np.exp(weight - weight.max())
+            mean = (t * share).sum() / share.sum()
+            chance = (np.arange(200) + 0.5) / 200
+            drawn = restaurants.seat(np.full(200, n + 1), np.full(200, opening), np.full(200, parent_p), discount, chance)
+            assert abs(drawn.mean() - mean) < 0.02 * mean
