@@ -1,21 +1,20 @@
 """Text scores of a hierarchical Pitman-Yor language model.
 
-Every preceding word has a restaurant (rare words share one by their hash), whose
-customers are the words that follow it; the tables of all restaurants send their
-customers to one parent restaurant, whose own parent is uniform over all words. How many
-tables serve a word is sampled by Gibbs sweeps, and a word's probability is the average
-over the last sweeps.
-
-Spark deals all tokens out by word, packed in arrays, so a bucket holds all that a word's
-probability needs but for a few numbers per restaurant. A first pass over the training
-texts learns those numbers. A second one seats the customers again, scores every token
-where it lies, and adds the scores up for each text. Words with more tokens than fit a
-bucket are dealt out by their restaurant too.
+Every preceding word has a restaurant, whose customers are the words that follow it; the
+tables of all restaurants send their customers to one parent restaurant, whose own parent
+is uniform over all words. How many tables serve a word is sampled by Gibbs sweeps, and a
+word's probability is the average over the last sweeps.
+
+Spark counts each pair of a restaurant and a word. Before every sweep the tables are summed
+up per restaurant and per word over the whole corpus, and joined to the pairs. A pair of one
+customer always has one table, so only the others are drawn again. At the end each pair's
+probability goes to the tokens, packed in arrays, and is added up for each text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import uuid
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import lgamma
 from typing import NamedTuple
@@ -24,9 +23,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderstar.llm.words import in_parts, mix, word_hashes
+from orderstar.session import ensure_checkpoint_dir
 
 U64 = np.uint64
 CONTEXTS = 1 << 14
@@ -36,26 +37,12 @@ TABULATED = 2000
 STRENGTH = 1.0
 
 
-class Model(NamedTuple):
-    """What all buckets share: customers and tables of each restaurant, totals, discounts, and frequent words."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    tokens: int
-    types: int
-    parent_tables: float
-    discount: float
-    parent_discount: float
-    frequent: np.ndarray
-    frequent_counts: np.ndarray  # tokens, tables, parent tables
-
-
-@lru_cache(2)
-def _partition_weights(discount: float) -> np.ndarray:
-    """Log number of ways, weighted by the discount, to seat n customers at t tables."""
-    log_s = np.full((TABULATED + 1, TABULATED + 1), -np.inf)
+@lru_cache(4)
+def _partition_weights(discount: float, most: int) -> np.ndarray:
+    """Log number of ways, weighted by the discount, to seat n customers at t tables, for n up to ``most``."""
+    log_s = np.full((most + 1, most + 1), -np.inf)
     log_s[1, 1] = 0.0
-    for n in range(1, TABULATED):
+    for n in range(1, most):
         t = np.arange(1, n + 2)
         log_s[n + 1, t] = np.logaddexp(log_s[n, t - 1], np.log(np.maximum(n - discount * t, 1e-300)) + log_s[n, t])
     return log_s
@@ -119,8 +106,9 @@ def seat(customers: np.ndarray, opening: np.ndarray, parent_p: np.ndarray, disco
 
     ``opening`` is the restaurant's weight of a new table, ``chance`` a random number from 0 to 1 for each dish.
     """
-    tables = np.ones(len(customers))
-    log_s = _partition_weights(discount)
+    tables = np.minimum(customers, 1).astype(np.float64)
+    small = customers[customers <= TABULATED]
+    log_s = _partition_weights(discount, min(TABULATED, 1 << max(5, int(small.max(initial=1)).bit_length())))
     order = np.argsort(customers, kind="stable")
     values, starts = np.unique(customers[order], return_index=True)
     for n, start, end in zip(values.tolist(), starts, np.append(starts[1:], len(order))):
@@ -168,7 +156,7 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Part]:
         before[1:] = words[:-1]  # after an end, a text begins
         before[:1] = END
         owners = np.repeat(np.arange(len(ids), len(ids) + len(batch)), counts + 1)
-        held.append((words, (mix(before + U64(1)) & U64(CONTEXTS - 1)).astype("<u2"), owners,
+        held.append((words, mix(before + U64(1)) & U64(CONTEXTS - 1), owners,
                      batch.column(2).to_numpy(zero_copy_only=False).astype(bool), counts + 1))
         ids += batch.column(0).to_pylist()
         tokens += len(words)
@@ -188,177 +176,120 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(change)
 
 
-def _packed(bucket: np.ndarray, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, owners: np.ndarray | None,
-            ) -> Iterator[tuple[int, list[bytes]]]:
-    """Cut entries, sorted by word, into buckets; each word is written once with the number of its entries."""
-    order = np.argsort(bucket, kind="stable")
-    bucket, words, contexts, counts = bucket[order], words[order], contexts[order], counts[order]
-    owners = owners[order] if owners is not None else None
-    cuts = np.append(_runs(bucket), len(bucket))
-    for start, end in zip(cuts[:-1], cuts[1:]):
-        own = slice(start, end)
-        first = _runs(words[own])
-        yield int(bucket[start]), [words[own][first].tobytes(), np.diff(np.append(first, end - start)).astype("<u4").tobytes(),
-                                   contexts[own].tobytes(), counts[own].astype("<u4").tobytes(),
-                                   b"" if owners is None else owners[own].astype("<u2").tobytes()]
-
+def _sent(columns: list[list], kinds: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
-ENTRIES = "words binary, repeats binary, contexts binary, counts binary, owners binary"
 
-
-def _entries(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    read = lambda name, kind: np.frombuffer(b"".join(rows[name]), dtype=kind)
-    return np.repeat(read("words", "<u8"), read("repeats", "<u4")), read("contexts", "<u2"), read("counts", "<u4").astype(np.int64)
+def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """Order that sorts keys by bucket and then by their old order, and the slice of each bucket."""
+    bucket = (keys % U64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.append(_runs(bucket[order]), len(order))
+    return order, [(int(bucket[order[start]]), slice(start, end)) for start, end in zip(cuts[:-1], cuts[1:])]
 
 
-class Seating:
-    """All training customers of one bucket's words."""
+def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
+    """One row ``word, context, customers`` for each pair in ``docs`` (``id, text, train``); others than training texts add no customers."""
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            low = U64((1 << 24) - 1)
+            order = np.argsort((part.words & ~low) | (part.contexts & low))
+            words, contexts = part.words[order], part.contexts[order]
+            first = _runs(words, contexts)
+            counts = np.add.reduceat(part.train[part.owners][order].astype("<u4"), first).astype("<u4")
+            words, contexts = words[first], contexts[first]
+            order, slices = _dealt(mix(words + contexts), buckets)
+            rows = [(b, *(x[order[own]].tobytes() for x in (words, contexts, counts))) for b, own in slices]
+            yield _sent(list(zip(*rows)), [pa.int32(), *[pa.binary()] * 3], ["bucket", "words", "contexts", "counts"])
 
-    def __init__(self, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray):
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        words, contexts, counts = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("words", "<u8"), ("contexts", "<u8"), ("counts", "<u4")))
         order = np.lexsort((contexts, words))
         words, contexts = words[order], contexts[order]
         first = _runs(words, contexts)
-        self.words, self.contexts = words[first], contexts[first].astype(np.int64)
-        self.customers = np.add.reduceat(counts[order], first) if len(first) else np.empty(0, dtype=np.int64)
-        self.starts = _runs(self.words)
-        self.types = self.words[self.starts]
-        self.word = np.repeat(np.arange(len(self.starts)), np.diff(np.append(self.starts, len(self.words))))
-        self.tables = np.ones(len(self.words))
+        return pd.DataFrame({"word": words[first].view(np.int64), "context": contexts[first].view(np.int64),
+                             "customers": np.add.reduceat(counts[order].astype(np.int64), first)})
 
-    def per_word(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.starts) if len(self.starts) else np.empty(0)
+    return (docs.mapInArrow(send, "bucket int, words binary, contexts binary, counts binary")
+            .groupBy("bucket").applyInPandas(count, "word long, context long, customers long"))
 
 
-def learn(docs: DataFrame, buckets: int, sweeps: int, seed: int) -> Model:
-    """Count the training texts and seat their words; ``docs`` hold ``id, text, train``."""
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            words, contexts = part.words, part.contexts
-            order = np.argsort((words & ~U64(CONTEXTS - 1)) | contexts)
-            words, contexts = words[order], contexts[order]
-            first = _runs(words, contexts)
-            counts = np.diff(np.append(first, len(words)))
-            words, contexts = words[first], contexts[first]
-            rows = [(b, *packed) for b, packed in _packed((mix(words) % U64(buckets)).astype(np.int64), words, contexts, counts, None)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 5])],
-                                             names=["bucket", "words", "repeats", "contexts", "counts", "owners"])
+def _seated(rows: DataFrame, name: str, customers: str, opening: Column, parent_p: Column, discount: float, key: Column) -> DataFrame:
+    """Set the column ``name`` to a drawn number of tables; the draw depends on ``key`` alone, not on the row's place."""
+    kept = [c for c in rows.columns if c != name]
+    ready = rows.select(*kept, F.col(customers).alias("n_"), opening.cast("double").alias("opening_"), parent_p.cast("double").alias("p_"), key.alias("key_"))
 
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        seats = Seating(*_entries(rows))
-        chance = np.random.default_rng([seed, int(rows["bucket"].iloc[0])])
-        types = len(seats.types) * buckets  # a bucket is a random part of the vocabulary and stands for all of it
-        discount = discount_of((seats.customers == 1).sum(), (seats.customers == 2).sum())
-        tables = seats.tables
-        parent_tables = np.ones(len(seats.types))
-        for _ in range(sweeps):
-            customers = seats.per_word(tables)
-            parent_discount = discount_of((customers == 1).sum(), (customers == 2).sum())
-            opening = STRENGTH + parent_discount * parent_tables.sum() * buckets
-            total = STRENGTH + customers.sum() * buckets
-            p = (customers - parent_discount * parent_tables + opening / (types + 1)) / total
-            of_context = np.bincount(seats.contexts, tables, CONTEXTS) * buckets
-            tables = seat(seats.customers, STRENGTH + discount * of_context[seats.contexts], p[seats.word], discount, chance.random(len(tables)))
-            customers = seats.per_word(tables)
-            parent_tables = seat(customers.astype(np.int64), np.full(len(customers), opening), np.full(len(customers), 1 / (types + 1)),
-                                 parent_discount, chance.random(len(customers)))
-        customers, tokens = seats.per_word(tables), seats.per_word(seats.customers)
-        of_context = np.bincount(seats.contexts, seats.customers, CONTEXTS), np.bincount(seats.contexts, tables, CONTEXTS)
-        at = np.flatnonzero(of_context[0])
-        frequent = np.flatnonzero(tokens > PART_TOKENS // 4)
-        whole = [(0, 0, tokens.sum(), len(tokens), parent_tables.sum()), (1, 0, (seats.customers == 1).sum(), (seats.customers == 2).sum(), 0),
-                 (2, 0, (customers == 1).sum(), (customers == 2).sum(), 0)]
-        return pd.concat([pd.DataFrame(whole, columns=list("kxabc")),
-                          pd.DataFrame({"k": 3, "x": at, "a": of_context[0][at], "b": of_context[1][at], "c": 0}),
-                          pd.DataFrame({"k": 4, "x": seats.types[frequent].view(np.int64), "a": tokens[frequent], "b": customers[frequent],
-                                        "c": parent_tables[frequent]})])
-
-    sent = docs.where("train").mapInArrow(send, f"bucket int, {ENTRIES}")
-    found = (sent.groupBy("bucket").applyInPandas(count, "k int, x long, a double, b double, c double")
-             .groupBy("k", "x").agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum("c").alias("c")).toPandas())
-    table = lambda k: found[found["k"] == k].sort_values("x")
-    one = lambda k: tuple(table(k)[["a", "b", "c"]].iloc[0]) if len(table(k)) else (0.0, 0.0, 0.0)
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    customers[table(3)["x"]], tables[table(3)["x"]] = table(3)["a"], table(3)["b"]
-    frequent = table(4)
-    keys = frequent["x"].to_numpy(np.int64).view(U64)
-    order = np.argsort(keys)
-    tokens, types, parent_tables = one(0)
-    return Model(customers, tables, int(tokens), int(types), parent_tables, discount_of(*one(1)[:2]), discount_of(*one(2)[:2]),
-                 keys[order], frequent[["a", "b", "c"]].to_numpy(np.float64)[order])
-
-
-def _scorer(model: Model, burn_in: int, samples: int, seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Function that scores all tokens of one bucket and sums them for each part's texts."""
-    def find(keys: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(keys, sought), max(0, len(keys) - 1))
-        return at, (keys[at] == sought) if len(keys) else np.zeros(len(sought), dtype=bool)
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, weight, p, keys = (c.to_numpy(zero_copy_only=False) for c in batch.columns[len(kept):])
+            tables = seat(n, weight, p, discount, (keys.view(U64) >> U64(11)) * 2.0**-53)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(tables.astype(np.int64))], names=[*kept, name])
 
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        out = ["chunk", "owners", "scores", "bases", "known", "about"]
-        tables_of_texts = rows[rows["about"].notna()].assign(owners=None, scores=None, bases=None, known=None)[out]
-        rows = rows[rows["about"].isna()]
-        if not len(rows):
-            return tables_of_texts
-        words, contexts, counts = _entries(rows)
-        owners = np.frombuffer(b"".join(rows["owners"]), "<u2")
-        train = (owners & 1).astype(bool)
-        seats = Seating(words[train], contexts[train], counts[train])
-        chance = np.random.default_rng([seed, int(rows["bucket"].iloc[0])])
-
-        # Every word and restaurant met here, seated or not.
-        contexts = contexts.astype(np.int64)
-        order = np.lexsort((contexts, words))
-        first = _runs(words[order], contexts[order])
-        pair = np.empty(len(words), dtype=np.int64)
-        pair[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(words))))
-        pair_word, pair_context = words[order][first], contexts[order][first]
-        seated = np.zeros(len(first), dtype=bool)
-        seated[np.unique(pair[train])] = True  # in the order of seats.words
-        word, has_word = find(seats.types, pair_word)
-        hot, is_hot = find(model.frequent, pair_word)
-
-        uniform, total = 1 / (model.types + 1), STRENGTH + model.tables.sum()
-        opening = STRENGTH + model.parent_discount * model.parent_tables
-        weight = STRENGTH + model.discount * model.tables
-        fixed, fixed_at = find(model.frequent, seats.types)
-        parent_tables, tables, average = np.ones(len(seats.types)), seats.tables, np.zeros(len(first))
-        for sweep in range(burn_in + samples):
-            customers = seats.per_word(tables)
-            if len(customers):
-                parent_tables = seat(customers.astype(np.int64), np.full(len(customers), opening), np.full(len(customers), uniform),
-                                     model.parent_discount, chance.random(len(customers)))
-                customers[fixed_at], parent_tables[fixed_at] = model.frequent_counts[fixed[fixed_at], 1], model.frequent_counts[fixed[fixed_at], 2]
-            p = (customers - model.parent_discount * parent_tables + opening * uniform) / total
-            if len(tables):
-                tables = seat(seats.customers, weight[seats.contexts], p[seats.word], model.discount, chance.random(len(tables)))
-            if sweep >= burn_in:
-                parent = np.full(len(first), opening * uniform / total)
-                parent[has_word] = p[word[has_word]]
-                if len(model.frequent):
-                    of = model.frequent_counts[hot[is_hot]]
-                    parent[is_hot] = (of[:, 1] - model.parent_discount * of[:, 2] + opening * uniform) / total
-                own = weight[pair_context] * parent
-                own[seated] += seats.customers - model.discount * tables
-                average += own / (STRENGTH + model.customers[pair_context])
-        log_p = np.log10(average / samples)
-
-        tokens = np.zeros(len(first))
-        tokens[has_word] = seats.per_word(seats.customers)[word[has_word]]
-        if len(model.frequent):
-            tokens[is_hot] = model.frequent_counts[hot[is_hot], 0]
-        base = np.log10((tokens + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
-        found, end = [], 0
-        for chunk, n in zip(rows["chunk"], rows["owners"].str.len() // 2):
-            own, end = slice(end, end + n), end + n
-            text, times, which = owners[own] >> 1, counts[own], pair[own]
-            there = np.flatnonzero(np.bincount(text))
-            add = lambda v: np.bincount(text, v * times)[there]
-            found.append((chunk, there.astype("<u2").tobytes(), add(log_p[which]).tobytes(), add(base[which]).tobytes(),
-                          add(tokens[which] > 0).astype("<u4").tobytes(), None))
-        found = pd.DataFrame(found, columns=out)
-        return pd.concat([found, tables_of_texts]) if len(tables_of_texts) else found
+    return ready.mapInArrow(draw, StructType([*(ready.schema[c] for c in kept), StructField(name, LongType())]))
+
+
+class Shelf:
+    """Tables written to a folder of their own; a new version of a table replaces the last one."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder, self.last = spark, f"{ensure_checkpoint_dir(spark)}/text-scores-{uuid.uuid4().hex}", {}
+
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        old, self.last[name] = self.last.get(name), path
+        if old:
+            jvm = self.spark.sparkContext._jvm
+            place = jvm.org.apache.hadoop.fs.Path(old)
+            place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+            jvm.System.gc()  # lets Spark drop the shuffle files of the last version
+        return self.spark.read.schema(rows.schema).parquet(path)
 
-    return score
+
+def pair_scores(pairs: DataFrame, shelf: Shelf, sweeps: int, samples: int, seed: int) -> tuple[DataFrame, int, int]:
+    """Log10 probability of every pair, ``word, context, tokens, score``, with the numbers of training tokens and words.
+
+    ``tokens`` is how often the word occurs in training. The probability is the average over the last ``samples`` sweeps.
+    """
+    ones = F.count_if(F.col("customers") == 1).alias("ones")
+    words = shelf.keep(pairs.groupBy("word").agg(F.sum("customers").alias("tokens"), ones), "words")
+    contexts = shelf.keep(pairs.groupBy("context").agg(F.sum("customers").alias("seated"), ones), "contexts")
+    discount = discount_of(*pairs.agg(ones, F.count_if(F.col("customers") == 2)).first())
+    tokens, types = words.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.count_if(F.col("tokens") > 0)).first()
+    seats = pairs.where("customers > 1").withColumn("tables", F.lit(1).cast("long"))
+    uniform, parent_tables = 1 / (types + 1), types
+    for sweep in range(sweeps + 1):
+        sample = sweep - (sweeps + 1 - samples)
+        extra = lambda key: seats.groupBy(key).agg(F.sum("tables").alias("more"))
+        guests = (F.col("ones") + F.coalesce("more", F.lit(0))).alias("guests")
+        sums = words.join(extra("word"), "word", "left").select(*[c for c in words.columns if c not in ("guests", "parents")], guests)
+        total, once, twice = sums.agg(F.coalesce(F.sum("guests"), F.lit(0)), F.count_if(F.col("guests") == 1), F.count_if(F.col("guests") == 2)).first()
+        parent_discount = discount_of(once, twice)
+        opening = STRENGTH + parent_discount * parent_tables
+        words = shelf.keep(_seated(sums, "parents", "guests", F.lit(opening), F.lit(uniform), parent_discount,
+                                   F.xxhash64("word", F.lit(seed), F.lit(sweep))), "words")
+        parent_tables = words.agg(F.coalesce(F.sum("parents"), F.lit(0))).first()[0]
+        opening = STRENGTH + parent_discount * parent_tables
+        p = (F.col("guests") - parent_discount * F.col("parents") + opening * uniform) / (STRENGTH + total)
+        contexts = contexts.drop("all_tables")
+        of_context = contexts.join(extra("context"), "context", "left").withColumn("all_tables", F.col("ones") + F.coalesce("more", F.lit(0))).drop("more")
+        if sample >= 0:
+            words = words.withColumn(f"p{sample}", p)
+            contexts = of_context = shelf.keep(of_context.withColumn(f"weight{sample}", STRENGTH + discount * F.col("all_tables")), "contexts")
+            seats = seats.withColumn(f"tables{sample}", F.col("tables"))
+        if sweep < sweeps:
+            ready = (seats.join(words.select("word", p.alias("p")), "word")
+                     .join(of_context.select("context", "all_tables"), "context"))
+            drawn = _seated(ready, "drawn", "customers", STRENGTH + discount * (F.col("all_tables") - F.col("tables")), F.col("p"), discount,
+                            F.xxhash64("word", "context", F.lit(seed), F.lit(sweep)))
+            seats = shelf.keep(drawn.drop("tables", "p", "all_tables").withColumnRenamed("drawn", "tables"), "seats")
+
+    drawn = [f"tables{i}" for i in range(samples)]
+    few = pairs.where("customers < 2").select("word", "context", "customers", *[F.col("customers").alias(c) for c in drawn])
+    every = (few.union(seats.select(few.columns)).join(words.select("word", "tokens", *[f"p{i}" for i in range(samples)]), "word")
+             .join(contexts.drop("ones", "all_tables"), "context"))
+    summed = sum((F.col("customers") - discount * F.col(f"tables{i}") + F.col(f"weight{i}") * F.col(f"p{i}") for i in range(samples)), F.lit(0.0))
+    return every.select("word", "context", "tokens", F.log10(summed / samples / (STRENGTH + F.col("seated"))).alias("score")), tokens, types
 
 
 def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: str = "text", *, sweeps: int = 4, burn_in: int = 2,
@@ -369,34 +300,72 @@ def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: s
     false. Tokens are lower-cased (A-Z) words and one end per text; a null text counts as empty and has the end
     alone. ``score`` is the model's log10 probability of the text, ``base_score`` that of single words with half a
     count added, ``n_known`` the tokens that occur in training. Every row comes back, repeated rows too. With
-    nothing to learn from, all words are equally likely. Equal input gives equal scores.
+    nothing to learn from, all words are equally likely. Equal input gives equal scores. The first ``sweeps`` and
+    ``burn_in`` sweeps only settle the tables; the next ``samples`` ones are averaged.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(F.expr(train), F.lit(False)).alias("train"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
-    model = learn(rows, buckets, sweeps, seed)
+    shelf = Shelf(docs.sparkSession)
+    scores, tokens, types = pair_scores(shelf.keep(count_pairs(rows, buckets), "pairs"), shelf, sweeps + burn_in + samples, samples, seed)
+    names = ["bucket", "chunk", "keys", "owners", "counts", "scores", "tokens", "about"]
+    kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 6]
+    schema = "bucket int, chunk long, keys binary, owners binary, counts binary, scores binary, tokens binary, about binary"
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for number, part in enumerate(_parts(batches)):
-            owners = part.owners * 2 + part.train[part.owners]
-            order = np.lexsort((owners, part.contexts, part.words))
-            words, contexts, owners = part.words[order], part.contexts[order], owners[order]
-            first = _runs(words, contexts, owners)
-            counts = np.diff(np.append(first, len(words)))
-            words, contexts, owners = words[first], contexts[first], owners[first]
-            dealt = mix(words)
-            if len(model.frequent):
-                split = np.isin(words, model.frequent)
-                dealt[split] = mix(words[split] + contexts[split])
+            keys = mix(part.words + part.contexts)
+            order = np.argsort(keys, kind="stable")  # owners ascend already
+            keys, owners = keys[order], part.owners[order]
+            first = _runs(keys, owners)
+            counts = np.diff(np.append(first, len(keys))).astype("<u4")
+            keys, owners = keys[first], owners[first].astype("<u2")
+            order, slices = _dealt(keys, buckets)
             chunk = (task << 32) + number
             ids = pa.array(part.ids, pa.int64())
             about = (ids.is_valid().to_numpy(zero_copy_only=False).tobytes() + part.sizes.astype("<i8").tobytes()
                      + ids.fill_null(0).to_numpy().astype("<i8").tobytes())
-            sent = [(b, chunk, *packed, None) for b, packed in _packed((dealt % U64(buckets)).astype(np.int64), words, contexts, counts, owners)]
+            sent = [(b, chunk, *(x[order[own]].tobytes() for x in (keys, owners, counts)), None, None, None) for b, own in slices]
             sent.append((chunk % buckets, chunk, *[None] * 5, about))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*sent), [pa.int32(), pa.int64(), *[pa.binary()] * 6])],
-                                             names=["bucket", "chunk", "words", "repeats", "contexts", "counts", "owners", "about"])
+            yield _sent(list(zip(*sent)), kinds, names)
+
+    def send_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            words, contexts, times, values = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(4))
+            keys = mix(words.view(U64) + contexts.view(U64))
+            order, slices = _dealt(keys, buckets)
+            sent = [(b, None, keys[order[own]].tobytes(), None, None, values[order[own]].tobytes(), times[order[own]].tobytes(), None) for b, own in slices]
+            return _sent(list(zip(*sent)), kinds, names)
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if len(batch):
+                held.append(batch)
+            if sum(map(len, held)) >= PART_TOKENS:
+                yield flush()
+                held = []
+        if held:
+            yield flush()
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        """Add up the scores of one bucket's tokens for each part's texts."""
+        out = ["chunk", "owners", "scores", "bases", "known", "about"]
+        tables_of_texts = rows[rows["about"].notna()].assign(bases=None, known=None)[out]
+        given = rows[rows["scores"].notna()]
+        keys, values, times = (np.frombuffer(b"".join(given[c]), t) for c, t in (("keys", "<u8"), ("scores", "<f8"), ("tokens", "<i8")))
+        order = np.argsort(keys)
+        keys, values, times = keys[order], values[order], times[order]
+        bases = np.log10((times + 0.5) / (tokens + 0.5 * (types + 1)))
+        found = []
+        for chunk, sought, owners, counts in rows.loc[rows["owners"].notna(), ["chunk", "keys", "owners", "counts"]].itertuples(index=False, name=None):
+            at = np.searchsorted(keys, np.frombuffer(sought, "<u8"))
+            text, counts = np.frombuffer(owners, "<u2"), np.frombuffer(counts, "<u4")
+            there = np.flatnonzero(np.bincount(text))
+            add = lambda v: np.bincount(text, v[at] * counts)[there]
+            found.append((int(chunk), there.astype("<u2").tobytes(), add(values).tobytes(), add(bases).tobytes(), add(times > 0).astype("<u4").tobytes(), None))
+        found = pd.DataFrame(found, columns=out)
+        return pd.concat([x for x in (found, tables_of_texts) if len(x)]) if len(found) or len(tables_of_texts) else found
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         about = rows.loc[rows["about"].notna(), "about"].iloc[0]
@@ -410,8 +379,8 @@ def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: s
             base[at] += np.frombuffer(b)
             known[at] += np.frombuffer(k, "<u4")
         return pd.DataFrame({"id": ids.where(known_id), "n_tokens": np.frombuffer(about, "<i8", n, n), "n_known": known,
-                             "train_tokens": model.tokens, "base_score": base, "score": score})
+                             "train_tokens": tokens, "base_score": base, "score": score})
 
-    scored = (rows.mapInArrow(send, f"bucket int, chunk long, {ENTRIES}, about binary").groupBy("bucket")
-              .applyInPandas(_scorer(model, burn_in, samples, seed), "chunk long, owners binary, scores binary, bases binary, known binary, about binary"))
+    scored = (rows.mapInArrow(send, schema).union(scores.select("word", "context", "tokens", "score").mapInArrow(send_scores, schema))
+              .groupBy("bucket").applyInPandas(score, "chunk long, owners binary, scores binary, bases binary, known binary, about binary"))
     return scored.groupBy("chunk").applyInPandas(gather, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -201,3 +201,11 @@ def test_tables_of_large_dishes_follow_their_distribution():
             chance = (np.arange(200) + 0.5) / 200
             drawn = restaurants.seat(np.full(200, n + 1), np.full(200, opening), np.full(200, parent_p), discount, chance)
             assert abs(drawn.mean() - mean) < 0.02 * mean
+
+
+def test_text_scores_do_not_depend_on_buckets(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(sentences(8, 150))], DOCS)
+    whole = {r["id"]: r for r in restaurants.score_texts(docs, "doc_id < 120").collect()}
+    monkeypatch.setattr(restaurants, "BUCKET_BYTES", 6000)
+    for r in restaurants.score_texts(docs, "doc_id < 120").collect():
+        assert r["score"] == pytest.approx(whole[r["id"]]["score"]) and r["base_score"] == pytest.approx(whole[r["id"]]["base_score"])
