@@ -30,7 +30,6 @@ from orderstar.llm.words import in_parts, mix, word_hashes
 from orderstar.session import ensure_checkpoint_dir
 
 U64 = np.uint64
-CONTEXTS = 1 << 14
 END = U64(0x9E3779B97F4A7C15)
 PART_TOKENS, BUCKET_BYTES = 1_000_000, 9_000_000
 TABULATED = 2000
@@ -156,7 +155,7 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Part]:
         before[1:] = words[:-1]  # after an end, a text begins
         before[:1] = END
         owners = np.repeat(np.arange(len(ids), len(ids) + len(batch)), counts + 1)
-        held.append((words, mix(before + U64(1)) & U64(CONTEXTS - 1), owners,
+        held.append((words, mix(before + U64(1)), owners,
                      batch.column(2).to_numpy(zero_copy_only=False).astype(bool), counts + 1))
         ids += batch.column(0).to_pylist()
         tokens += len(words)

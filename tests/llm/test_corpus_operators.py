@@ -209,3 +209,9 @@ def test_text_scores_do_not_depend_on_buckets(spark, monkeypatch):
     monkeypatch.setattr(restaurants, "BUCKET_BYTES", 6000)
     for r in restaurants.score_texts(docs, "doc_id < 120").collect():
         assert r["score"] == pytest.approx(whole[r["id"]]["score"]) and r["base_score"] == pytest.approx(whole[r["id"]]["base_score"])
+
+
+def test_every_preceding_word_has_its_own_restaurant(spark):
+    text = " ".join(f"w{i}" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text, True)], "id long, text string, train boolean")
+    assert restaurants.count_pairs(docs, 3).select("context").distinct().count() == 20_001
