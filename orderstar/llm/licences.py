@@ -40,8 +40,28 @@ SENTENCES = {
     " disclaimer": "BsdSource",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following"
     " disclaimer in the documentation and/or other materials provided with the distribution": "BsdBinary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
-    " products derived from this software without specific prior written permission": "BsdEndorse",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without"
+    " specific prior written permission": "BsdEndorse",
+    "permission to use copy modify and/or distribute this software for any purpose with or without fee is hereby granted"
+    " provided that the above copyright notice and this permission notice appear in all copies": "IscGrant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"
+    " provided that the above copyright notice and this permission notice appear in all copies": "IscGrant",
+    "this source code form is subject to the terms of the mozilla public license v": "Mpl2Ref",
+    "this source code form is subject to the terms of the mozilla public license v 2.0": "Mpl2Ref",
+    "this source code form is subject to the terms of the mozilla public license version 2.0": "Mpl2Ref",
+    "this library is free software": "FreeSoftware",
+    "you can redistribute it and/or modify it under the terms of the gnu lesser general public license as published by"
+    " the free software foundation": "LgplTerms",
+    "you can redistribute it and/or modify it under the terms of the gnu affero general public license as published by"
+    " the free software foundation": "AgplTerms",
+    "either version 2.1 of the license or at your option any later version": "Version21Later",
+    "you can redistribute it and/or modify it under the terms of the gnu general public license version 2 as published"
+    " by the free software foundation": "Gpl2OnlyTerms",
+    "you can redistribute it and/or modify it under the terms of the gnu general public license as published by the"
+    " free software foundation version 2": "Gpl2OnlyTerms",
+    "version 2 of the license": "Version2Only",
+    "version 2.1 of the license": "Version21Only",
+    "version 3 of the license": "Version3Only",
 }
 
 #: Licence of each run of identifiers; earlier rules go first.
@@ -51,6 +71,17 @@ RULES = (
     ("BSD-2-Clause", ("BsdGrant", "BsdSource", "BsdBinary")),
     ("GPL-3.0-or-later", ("FreeSoftware", "GplTerms", "Version3Later")),
     ("GPL-2.0-or-later", ("FreeSoftware", "GplTerms", "Version2Later")),
+    ("GPL-2.0-only", ("FreeSoftware", "GplTerms", "Version2Only")),
+    ("GPL-2.0-only", ("FreeSoftware", "Gpl2OnlyTerms")),
+    ("GPL-3.0-only", ("FreeSoftware", "GplTerms", "Version3Only")),
+    ("LGPL-2.1-only", ("FreeSoftware", "LgplTerms", "Version21Only")),
+    ("LGPL-3.0-only", ("FreeSoftware", "LgplTerms", "Version3Only")),
+    ("AGPL-3.0-only", ("FreeSoftware", "AgplTerms", "Version3Only")),
+    ("LGPL-3.0-or-later", ("FreeSoftware", "LgplTerms", "Version3Later")),
+    ("LGPL-2.1-or-later", ("FreeSoftware", "LgplTerms", "Version21Later")),
+    ("AGPL-3.0-or-later", ("FreeSoftware", "AgplTerms", "Version3Later")),
+    ("ISC", ("IscGrant",)),
+    ("MPL-2.0", ("Mpl2Ref",)),
     ("Apache-2.0", ("Apache2Ref", "Apache2Comply")),
     ("Apache-2.0", ("Apache2Ref",)),
     ("MIT", ("MitRef",)),

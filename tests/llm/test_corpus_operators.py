@@ -215,3 +215,27 @@ def test_every_preceding_word_has_its_own_restaurant(spark):
     text = " ".join(f"w{i}" for i in range(20_000))
     docs = spark.createDataFrame([(1, text, True)], "id long, text string, train boolean")
     assert restaurants.count_pairs(docs, 3).select("context").distinct().count() == 20_001
+
+
+def test_licences_with_named_holders_and_of_more_families(spark):
+    known = {i: s for s, i in licences.SENTENCES.items()}
+    bsd = ". ".join([known["BsdGrant"], known["BsdSource"], known["BsdBinary"]])
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License"
+           " as published by the Free Software Foundation; {} of the License{}.")
+    later = ", or (at your option) any later version"
+    texts = {
+        f"{bsd}. * Neither the name of Google Inc. nor the names of its\n * contributors may be used to endorse or promote products derived from"
+        " this software without specific prior written permission.": ["BSD-3-Clause"],
+        f"{bsd}. Neither the name of Example University nor the names of its contributors may be used to endorse or promote products derived"
+        " from this software without specific prior written permission.": ["BSD-3-Clause"],
+        bsd + ".": ["BSD-2-Clause"],
+        gnu.format("Lesser", "either version 2.1", later): ["LGPL-2.1-or-later"],
+        gnu.format("Affero", "either version 3", later): ["AGPL-3.0-or-later"],
+        gnu.format("", "version 2", ""): ["GPL-2.0-only"],
+        gnu.format("", "either version 2", later): ["GPL-2.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\n License, v. 2.0. If a copy": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that"
+        " the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+    }
+    found = licences.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r["text"]: r["licences"] for r in found} == texts
