@@ -29,13 +29,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies (five-word shingles, similarity 0.8).
 
-    Documents without a copy stay. Exact repeats of a row stay once; different texts under one id stay together.
+    Documents without a copy stay. Exact repeats of a row stay once. Rows without an id are documents of their own and
+    give way to those with one.
     """
-    number = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
-    found = shingle_join.link_near_copies(docs, words=5, percent=80)
-    first = found.where(F.col("id").eqNullSafe(F.col("component_id"))).select(F.coalesce("id", F.lit(-(2**63))).alias("number")).distinct()
-    kept = docs.withColumn("number", number).join(first, "number", "left_semi")
-    return (kept.withColumn("nth", F.expr("row_number() over (partition by number, xxhash64(text) order by n_chars)"))
+    numbered = docs.withColumn("number", F.xxhash64("doc_id", "text"))
+    found = shingle_join.link_near_copies(numbered, id_col="number", words=5, percent=80).select(F.col("id").alias("number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
+    first = (numbered.select("number", "doc_id").distinct().join(found.distinct(), "number")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.number"))
+    kept = numbered.join(first, "number", "left_semi")
+    return (kept.withColumn("nth", F.expr("row_number() over (partition by number, doc_id, hash(text) order by n_chars)"))
             .where("nth = 1").select(docs.columns))
 
 

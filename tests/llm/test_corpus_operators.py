@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderstar.llm import (block_search, curve_search, languages, licences, mixing, pieces, restaurants, shingle_join,
                            token_files, url_rules)
 
@@ -239,3 +240,12 @@ def test_licences_with_named_holders_and_of_more_families(spark):
     }
     found = licences.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert {r["text"]: r["licences"] for r in found} == texts
+
+
+def test_near_copies_without_ids_stay_once(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    other = " ".join(f"v{i}" for i in range(100))
+    rows = [(None, text), (None, text + " more"), (None, other), (None, other), (7, other + " more"), (5, other + " again"), (8, "alone"), (None, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()]
+    assert len(kept) == 4 and {(5, other + " again"), (8, "alone"), (None, None)} < set(kept)
