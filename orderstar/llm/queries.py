@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderstar.llm import block_search, curve_search, languages, licences, mixing, pieces, restaurants, shingle_join, token_files, url_rules
+from orderstar.llm import block_search, curve_search, languages, licences, minhash, mixing, phrases, pieces, restaurants, shingle_join, token_files, url_rules
 from orderstar.session import ensure_checkpoint_dir
 
 #: Sites that are taken or left as a whole.
@@ -103,3 +103,13 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _fold(5) == 1)
     scored = restaurants.score_texts(docs, "not held_out").withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def signature_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose two-word shingles agree to four fifths, and the one that stays of each."""
+    return minhash.remove_near_copies(_table(spark, folder, "documents"), words=2, percent=80)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand phrases of each language whose words bind most."""
+    return phrases.mine_phrases(_table(spark, folder, "documents").select("text", "lang"))
