@@ -120,21 +120,26 @@ def prove_rows(rows: DataFrame, id_col: str = "doc_id", group_col: str = "lang")
                      .select(F.col("of").alias("tree"), "block", name.alias("node"), "parent", "before", "after"))
     nodes = _union(parts).checkpoint() if parts else spark.createDataFrame([], "tree long, block long, node string, parent string, before string, after string")
 
-    others = lambda before: f"concat_ws('', slice(leaves.leaf, {'1, i' if before else f'i + 2, {FAN}'}))"
+    # The climb carries digests as bytes, half the size of their text.
+    digest = lambda parts: f"unhex(sha2(lower(hex({parts})), 256))"
+    others = "array_join(slice(leaves.leaf, 1, i), '') || {} || array_join(slice(leaves.leaf, i + 2, %d), '')" % FAN
     start = runs.selectExpr(
-        "tree", f"place div {RUNS_A_BLOCK} as block", "concat_ws('.', tree, least(height, 1), place) as node", "'' as above",
-        f"""transform(leaves, (x, i) -> struct(x.id, x.leaf, {others(True)} || {others(False)} as beside,
-                if(height = 0, x.found, sha2({others(True)} || x.found || {others(False)}, 256)) as folded)) as leaves""")
-    climbed = spark.sql("""
+        "tree", f"place div {RUNS_A_BLOCK} as block", "concat_ws('.', tree, least(height, 1), place) as node", "X'' as above",
+        f"""transform(leaves, (x, i) -> struct(x.id, unhex(x.leaf) as leaf,
+                unhex(if(height = 0, x.found, sha2({others.format("x.found")}, 256))) as folded)) as leaves""")
+    climbed = spark.sql(f"""
         WITH RECURSIVE climb(tree, block, node, above, leaves) AS (
-            SELECT tree, block, node, above, leaves FROM {start}
+            SELECT tree, block, node, above, leaves FROM {{start}}
             UNION ALL
             SELECT c.tree, c.block, n.parent, c.above || n.before || n.after,
-                   transform(c.leaves, x -> struct(x.id, x.leaf, x.beside, sha2(n.before || x.folded || n.after, 256) AS folded))
-            FROM climb c JOIN {nodes} n ON c.node = n.node AND c.tree = n.tree AND c.block = n.block)
-        SELECT * FROM climb LIMIT ALL""", start=start, nodes=nodes)
+                   transform(c.leaves, x -> struct(x.id, x.leaf, {digest("n.before || x.folded || n.after")} AS folded))
+            FROM climb c JOIN {{nodes}} n ON c.node = n.node AND c.tree = n.tree AND c.block = n.block)
+        SELECT * FROM climb LIMIT ALL""", start=start, nodes=nodes.withColumns({"before": F.unhex("before"), "after": F.unhex("after")}))
     top_name = f"-1.{_levels(n_groups)}.0" if n_groups > 1 else f"0.{top or 0}.0"
-    proofs = climbed.where(F.col("node") == top_name).join(subroots.select("tree", "subroot"), "tree").select("subroot", "above", F.inline("leaves"))
+    proofs = (climbed.where(F.col("node") == top_name).join(subroots.select("tree", "subroot"), "tree")
+              .withColumn("leaves", F.expr("transform(leaves, x -> struct(x.id, lower(hex(x.leaf)) as leaf, lower(hex(x.folded)) as folded))"))
+              .select("subroot", F.lower(F.hex("above")).alias("above"), "leaves", F.posexplode("leaves").alias("i", "row")))
     return proofs.select(
-        F.col("id").alias(id_col), "leaf", "subroot", F.lit(root).alias("root"), F.sha2(F.concat("beside", "above"), 256).alias("proof_sha256"),
-        F.col("folded").alias("folded_root"), (F.col("folded") == F.lit(root)).alias("verified"))
+        F.col("row.id").alias(id_col), "row.leaf", "subroot", F.lit(root).alias("root"),
+        F.sha2(F.concat(F.expr(others.format("''")), "above"), 256).alias("proof_sha256"),
+        F.col("row.folded").alias("folded_root"), (F.col("row.folded") == F.lit(root)).alias("verified"))
