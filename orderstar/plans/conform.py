@@ -115,14 +115,14 @@ def conform_customers(erp_customers: DataFrame | None, acc_customers: DataFrame
         parts.append(erp_customers.select(
             F.lit("sql").alias("source"), F.col("customer_id").cast("string").alias("customerid"),
             F.col("company_name").alias("companyname"),
-            *[_opt(erp_customers, c, None).alias(c) for c in ("country", "city", "region")],
+            *[_opt(erp_customers, c).alias(c) for c in ("country", "city", "region")],
             normalize_text("company_name").alias("company_norm")))
     if acc_customers is not None:
         parts.append(acc_customers.select(
             F.lit("access").alias("source"), clean_id("id").alias("customerid"),
-            F.col("company").alias("companyname"), _opt(acc_customers, "country_region", None).alias("country"),
-            _opt(acc_customers, "city", None).alias("city"),
-            _opt(acc_customers, "state_province", None).alias("region"),
+            F.col("company").alias("companyname"), _opt(acc_customers, "country_region").alias("country"),
+            _opt(acc_customers, "city").alias("city"),
+            _opt(acc_customers, "state_province").alias("region"),
             normalize_text("company").alias("company_norm")))
     return _union(parts)
 
@@ -134,14 +134,14 @@ def conform_employees(erp_employees: DataFrame | None, acc_employees: DataFrame
         name = full_name("first_name", "last_name")
         parts.append(erp_employees.select(
             F.lit("sql").alias("source"), id_text("employee_id").alias("employeeid"),
-            name.alias("name"), *[_opt(erp_employees, c, None).alias(c) for c in ("title", "country")],
+            name.alias("name"), *[_opt(erp_employees, c).alias(c) for c in ("title", "country")],
             normalize_text(name).alias("emp_norm")))
     if acc_employees is not None:
         name = full_name("first_name", "last_name")
         parts.append(acc_employees.select(
             F.lit("access").alias("source"), clean_id("id").alias("employeeid"),
-            name.alias("name"), _opt(acc_employees, "job_title", None).alias("title"),
-            _opt(acc_employees, "country_region", None).alias("country"),
+            name.alias("name"), _opt(acc_employees, "job_title").alias("title"),
+            _opt(acc_employees, "country_region").alias("country"),
             normalize_text(name).alias("emp_norm")))
     return _union(parts)
 

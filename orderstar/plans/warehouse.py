@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.ids import id_order
 from orderstar.functions.numbers import TOTAL, line_revenue
-from orderstar.operators.dedup import keep_first, source_rank
+from orderstar.operators.dedup import SOURCE_PRIORITY, keep_first, source_rank
 from orderstar.operators.keys import assign_dense_keys
 from orderstar.plans.conform import (
     conform_customers, conform_employees, conform_lines, conform_orders,
@@ -44,14 +45,15 @@ def order_revenue(lines: DataFrame) -> DataFrame:
         F.sum(line_revenue("price", "quantity")).cast(TOTAL).alias("revenue"))
 
 
-def merge_members(conformed: DataFrame, norm: str, id_col: str, key: str, columns: list[str]) -> DataFrame:
+def merge_members(conformed: DataFrame, norm: str, id_col: str, key: str, columns: list[str],
+                  priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
     """One member per match key, whole survivor row, dense keys in match-key order.
 
-    Survivor: ``sql`` before ``access``, then the smallest id in binary order;
+    Survivor: the first source by ``priority``, then the smallest id in binary order;
     the remaining columns only break ties between otherwise equal rows.
     """
     rest = [c for c in conformed.columns if c not in (norm, id_col, "source")]
-    order = [source_rank("source"), F.col(id_col).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
+    order = [source_rank("source", priority), F.col(id_col).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
     survivors = keep_first(conformed, [norm], order)
     keyed = assign_dense_keys(survivors, [F.col(norm).asc()], key)
     return keyed.select(*columns)
@@ -68,9 +70,9 @@ def crosswalk(conformed: DataFrame, dim: DataFrame, id_col: str, norm: str, key:
         F.max_by(norm, key).alias(norm), F.max(key).alias(key))
 
 
-def fact_order() -> list:
-    """Fact key order: ``sql`` first, then the order id as a number, then as text."""
-    return [source_rank("source"), *id_order("orderid")]
+def fact_order(priority: Sequence[str] = SOURCE_PRIORITY) -> list:
+    """Fact key order: sources by ``priority``, then the order id as a number, then as text."""
+    return [source_rank("source", priority), *id_order("orderid")]
 
 
 _OPEN: dict[tuple, "Warehouse"] = {}
@@ -79,6 +81,9 @@ _OPEN: dict[tuple, "Warehouse"] = {}
 class Warehouse:
     """Star schema of one input, built on demand from its raw tables."""
 
+    #: Sources in the order in which their rows survive a merge.
+    priority: Sequence[str] = SOURCE_PRIORITY
+
     def __init__(self, tables: SourceTables):
         self.tables = tables
         self.spark = tables.spark
@@ -133,11 +138,11 @@ class Warehouse:
     # dimensions
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return merge_members(self.customers, "company_norm", "customerid", "customer_key", DIM_CUSTOMER_COLUMNS)
+        return merge_members(self.customers, "company_norm", "customerid", "customer_key", DIM_CUSTOMER_COLUMNS, self.priority)
 
     @cached_property
     def dim_employees(self) -> DataFrame:
-        return merge_members(self.employees, "emp_norm", "employeeid", "employee_key", DIM_EMPLOYEE_COLUMNS)
+        return merge_members(self.employees, "emp_norm", "employeeid", "employee_key", DIM_EMPLOYEE_COLUMNS, self.priority)
 
     @cached_property
     def customer_crosswalk(self) -> DataFrame:
@@ -182,7 +187,7 @@ class Warehouse:
         if mode not in cache:
             kept = self.resolved_orders(mode).where(
                 F.col("customer_key").isNotNull() & F.col("employee_key").isNotNull())
-            keyed = assign_dense_keys(kept.select(*FACT_COLUMNS[1:]), fact_order(), "fact_key")
+            keyed = assign_dense_keys(kept.select(*FACT_COLUMNS[1:]), fact_order(self.priority), "fact_key")
             cache[mode] = keyed.select(*FACT_COLUMNS)
         return cache[mode]
 
