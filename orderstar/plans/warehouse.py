@@ -185,12 +185,16 @@ class Warehouse:
         """Order fact: resolved orders only, fact keys 1..N in fact order."""
         cache = self.__dict__.setdefault("_facts", {})
         if mode not in cache:
-            kept = self.resolved_orders(mode).where(
-                F.col("customer_key").isNotNull() & F.col("employee_key").isNotNull())
-            keyed = assign_dense_keys(kept.select(*FACT_COLUMNS[1:]), fact_order(self.priority), "fact_key")
+            keyed = assign_dense_keys(self.keyed_orders(mode), fact_order(self.priority), "fact_key")
             cache[mode] = keyed.select(*FACT_COLUMNS)
         return cache[mode]
 
+    def keyed_orders(self, mode: str = "crosswalk") -> DataFrame:
+        """The order fact with its member keys, without sorting it for fact keys; a fact numbered before is reused."""
+        if mode in self.__dict__.get("_facts", {}):
+            return self.fact(mode)
+        return self.resolved_orders(mode).where(F.col("customer_key").isNotNull() & F.col("employee_key").isNotNull()).select(*FACT_COLUMNS[1:])
+
     @property
     def kept_orders(self) -> DataFrame:
         """The order fact as reports need it, without sorting it for fact keys.
@@ -211,7 +215,7 @@ class Warehouse:
 
     def star(self, mode: str = "crosswalk") -> DataFrame:
         """Fact rows with their customer and employee members' attributes."""
-        return star_join(self.fact(mode), self.dim_customers, self.dim_employees)
+        return star_join(self.keyed_orders(mode), self.dim_customers, self.dim_employees)
 
     @cached_property
     def dim_date(self) -> DataFrame:
