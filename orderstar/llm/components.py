@@ -34,3 +34,18 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
     return stars.union(stars.select("root", "root").distinct())
+
+
+def with_components(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``component_id``, the smallest id of the component of each row's set; null where ``sets`` doesn't have it.
+
+    ``rows`` has ``set_id``; ``sets`` has ``set_id``, its smallest id ``least`` and its number of rows ``copies``; ``links``
+    ``a, b`` join sets. At most a thousand sets can have over a thousandth of all rows; those are looked up where the rows
+    are, so that no task gets all copies of a text.
+    """
+    named = (sets.select("set_id", "least", "copies").join(connected(links), F.col("set_id") == F.col("node"), "left")
+             .select("set_id", "least", "copies", F.coalesce("root", "set_id").alias("root")))
+    named = named.join(named.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("set_id", "copies", "component_id").checkpoint()
+    often = F.col("copies") * 1000 > (named.agg(F.sum("copies")).first()[0] or 0)
+    common, others = F.broadcast(named.where(often).drop("copies")), named.where(~often).drop("copies")
+    return rows.join(common, "set_id").unionByName(rows.join(common, "set_id", "left_anti").join(others, "set_id", "left"))

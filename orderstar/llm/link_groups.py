@@ -20,19 +20,18 @@ Similar = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def joining_links(rows: pd.DataFrame, prepare: Callable[[pd.DataFrame], Similar], percent: int) -> pd.DataFrame:
-    """Links between rows of equal ``grp`` that join what isn't joined yet: ``a, b``.
+    """Links ``a, b`` that join the roots of similar rows of equal ``grp``, each to the least of its component.
 
     ``n`` holds set sizes; sets whose sizes differ by more than ``percent`` allows are never similar. ``root`` names what
     is joined already. Rows are compared with the next one of their group, the one after and so on, ordered by size.
     """
     rows = rows.sort_values(["grp", "n"], kind="stable", ignore_index=True)
     similar = prepare(rows)
-    group, n, node = (rows[c].to_numpy() for c in ("grp", "n", "node"))
-    _, own = np.unique(rows["root"].to_numpy(), return_inverse=True)
+    group, n = rows["grp"].to_numpy(), rows["n"].to_numpy()
+    roots, own = np.unique(rows["root"].to_numpy(), return_inverse=True)
     up = np.arange(own.max() + 1) if len(own) else own
     heads = np.flatnonzero(np.append(True, np.diff(group) != 0))
     which = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(group))))
-    found: list[tuple[int, int]] = []
 
     def top(x: int) -> int:
         while up[x] != x:
@@ -52,12 +51,11 @@ def joining_links(rows: pd.DataFrame, prepare: Callable[[pd.DataFrame], Similar]
         if len(apart):
             for i in apart[similar(apart, apart + step)].tolist():
                 a, b = top(own[i]), top(own[i + step])
-                if a != b:
-                    up[max(a, b)] = min(a, b)
-                    found.append((node[i], node[i + step]))
+                up[max(a, b)] = min(a, b)
             while (up != up[up]).any():
                 up = up[up]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    moved = np.flatnonzero(up != np.arange(len(up)))
+    return pd.DataFrame({"a": roots[up[moved]], "b": roots[moved]})
 
 
 def link_groups(members: DataFrame, prepare: Callable[[pd.DataFrame], Similar], percent: int, most: int, cells: int) -> DataFrame:

@@ -9,8 +9,9 @@ fragment on its own and summed.
   the buckets of their hashes, and gets back only those that occur in several texts. An
   n-gram of a single text can't overlap, so it is only counted.
 * Texts with equal n-gram sets are one set from then on.
-* In a large group of near copies, pairs with one pivot per n-gram are tested first. Sets
-  that are then in one component need no further test; all other pairs are tested.
+* Sets that share a key are first told apart by profiles, small counts of their n-grams. What
+  remains together is compared by its n-grams, fragment by fragment. Sets that are in one
+  component already need no further test; all other pairs are tested.
 """
 
 from __future__ import annotations
@@ -23,12 +24,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from orderstar.llm.components import connected
+from orderstar.llm.components import connected, with_components
+from orderstar.llm.link_groups import link_groups
 from orderstar.llm.words import in_parts, mix, word_hashes
 from orderstar.session import ensure_checkpoint_dir
 
 U64 = np.uint64
 PART_GRAMS = 2_000_000
+#: Slices of the hashes by which a profile counts n-grams.
+SLICES = 32
 
 
 def gram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -61,11 +65,11 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def shared_grams(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """One row ``id, n, set_id, keys, fragments`` per document.
+    """One row ``id, row, n, set_id, keys, fragments, profile`` per document; ``row`` is a number of its own.
 
     ``n`` is the number of distinct n-grams, ``set_id`` names the set. ``fragments`` hold the n-grams that other
     documents have too, ``keys`` those among the first of the document's order that a partner must share; both are
-    empty if it can't have a partner. ``profile`` counts the shared n-grams by 64 slices of their hashes.
+    empty if it can't have a partner. ``profile`` counts the shared n-grams by ``SLICES`` slices of their hashes.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -153,95 +157,90 @@ def shared_grams(docs: DataFrame, id_col: str, text_col: str, words: int, percen
         owners, places = owners[order], places[order]
         cuts = np.searchsorted(owners, np.arange(len(ids) + 1))
         out = []
+        task, part = divmod(int(table["chunk"]), 1 << 32)
+        first_row = (task << 37) + (part << 17)  # a part holds fewer than 2**17 texts
         for i, (n, start, end) in enumerate(zip(sizes.tolist(), cuts[:-1].tolist(), cuts[1:].tolist())):
             first = n - -(-n * percent // 100) + 1 - (n - (end - start))
             keys, fragments, profile = [], [], None
             if first > 0 and end > start:
                 own = places[start:end].view(np.int64)
-                keys, fragment = own[:first], own >> 55
-                profile = np.bincount(own & 63, minlength=64).astype("<u4").tobytes()
+                keys, fragment = own[:first], own >> 57
+                profile = np.bincount(own & (SLICES - 1), minlength=SLICES).astype("<u4").tobytes()
                 at = np.flatnonzero(np.diff(fragment)) + 1
-                fragments = [(int(part[0] >> 55), part) for part in np.split(own, at)]
-            out.append((ids[i] if known[i] else None, n, set_ids[i], keys, fragments, profile))
-        frame = pd.DataFrame(out, columns=["id", "n", "set_id", "keys", "fragments", "profile"])
+                fragments = [(int(part[0] >> 57), part) for part in np.split(own, at)]
+            out.append((ids[i] if known[i] else None, first_row + i, n, set_ids[i], keys, fragments, profile))
+        frame = pd.DataFrame(out, columns=["id", "row", "n", "set_id", "keys", "fragments", "profile"])
         return frame.astype({"id": "Int64"})
 
     sent = rows.mapInArrow(send, f"bucket int, chunk long, grams binary, owners binary, {about}")
     counted = sent.groupBy("bucket").applyInPandas(count, f"chunk long, owners binary, places binary, {about}")
     return counted.groupBy("chunk").applyInPandas(
-        gather, "id long, n long, set_id long, keys array<long>, fragments array<struct<fragment: int, grams: array<long>>>, profile binary")
+        gather, "id long, row long, n long, set_id long, keys array<long>, fragments array<struct<fragment: int, grams: array<long>>>, profile binary")
 
 
-def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` whose overlaps, counted fragment by fragment, sum up to enough."""
-    left = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("grams").alias("left"))
-    right = fragments.select(F.col("set_id").alias("b"), "fragment", F.col("grams").alias("right"))
-    overlap = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("left", "right"))).alias("both")))
-    return overlap.where(f"100 * both >= {percent} * (n_a + n_b - both)").select("a", "b")
+def _by_profile(percent: int):
+    """Pairs whose profiles allow enough overlap."""
+    def prepare(rows: pd.DataFrame):
+        profiles = np.frombuffer(b"".join(rows["profile"]), "<u4").reshape(len(rows), -1)
+        n = rows["n"].to_numpy()
 
+        def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            most = np.minimum(profiles[a], profiles[b]).sum(axis=1, dtype=np.int64)
+            return 100 * most >= percent * (n[a] + n[b] - most)
 
-def _likely_pairs(held: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different roots in large groups of one key whose profiles allow enough overlap.
+        return similar
 
-    Groups are compared in a grid of blocks, and only what passes leaves a block.
-    """
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = (held.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")).withColumn("other", other)
-             .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")}))
+    return prepare
+
+
+def _by_fragments(percent: int):
+    """Pairs whose overlaps, counted fragment by fragment, sum up to enough. Counting stops once the rest can't suffice."""
+    def prepare(rows: pd.DataFrame):
+        parts = [{f["fragment"]: f["grams"] for f in fragments} for fragments in rows["fragments"]]
+        n, shared = rows["n"].tolist(), [sum(map(len, p.values())) for p in parts]
+
+        def similar_pair(a: int, b: int) -> bool:
+            wanted = -(-percent * (n[a] + n[b]) // (100 + percent))
+            both, left_a, left_b = 0, shared[a], shared[b]
+            for fragment in sorted(parts[a].keys() | parts[b].keys()):
+                if both + min(left_a, left_b) < wanted:
+                    return False
+                one, other = parts[a].get(fragment, ()), parts[b].get(fragment, ())
+                if len(one) and len(other):
+                    both += len(np.intersect1d(one, other, assume_unique=True))
+                left_a, left_b = left_a - len(one), left_b - len(other)
+            return both >= wanted
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = rows[rows["block"] == rows["row"]], rows[rows["block"] == rows["column"]]
-        profiles = np.stack([np.frombuffer(p, "<u4") for p in right["profile"]]).astype(np.int32) if len(right) else np.empty((0, 64), np.int32)
-        ids, sizes, roots = (right[c].to_numpy() for c in ("set_id", "n", "root"))
-        found = []
-        for set_id, n, root, profile in left[["set_id", "n", "root", "profile"]].itertuples(index=False, name=None):
-            most = np.minimum(profiles, np.frombuffer(profile, "<u4").astype(np.int32)).sum(axis=1)
-            at = np.flatnonzero((100 * most >= percent * (n + sizes - most)) & (roots != root) & ((ids > set_id) | (rows["row"].iloc[0] != rows["column"].iloc[0])))
-            found += [(set_id, ids[i], n, sizes[i]) if set_id < ids[i] else (ids[i], set_id, sizes[i], n) for i in at]
-        return pd.DataFrame(found, columns=["a", "b", "n_a", "n_b"])
+        return lambda a, b: np.array([similar_pair(i, j) for i, j in zip(a.tolist(), b.tolist())], dtype=bool)
 
-    return cells.groupBy("key", "row", "column").applyInPandas(compare, "a long, b long, n_a long, n_b long")
+    return prepare
 
 
-def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80, block: int = 4096) -> DataFrame:
+def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
+                     postings: int = 50_000, grams_a_cell: int = 1_000_000) -> DataFrame:
     """One row ``id, n_shingles, component_id`` per document.
 
     Texts link when their sets of ``words``-word shingles have a Jaccard similarity of ``percent`` hundredths or
     more; ``component_id`` is the smallest id reachable over links. Words are lower-cased (A-Z) runs between blanks
     and line breaks. A text with fewer words is one shingle; one without words, or a null text, has none and links
-    with nothing. Repeated rows each come back. After the pivots, every pair that is still open is tested, so no link
-    is lost; ``block`` bounds how many sets of one key a task compares with as many others.
+    with nothing. Repeated rows each come back. Every pair that shares a key and isn't joined yet is tested, so no
+    component is split; ``postings`` and ``grams_a_cell`` bound what a task compares at a time.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     grams = shared_grams(docs, id_col, text_col, words, percent).checkpoint()
-    sets = grams.where("size(keys) > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("profile").alias("profile"))
-    keys = sets.select(F.explode("keys").alias("key"), "set_id", "n")
-    keys = keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key").checkpoint()
-    # Only sets that share a key with another set need their n-grams; texts with mere exact copies don't.
-    fragments = (grams.select("set_id", "fragments").join(keys.select("set_id").distinct(), "set_id", "left_semi")
-                 .groupBy("set_id").agg(F.first("fragments").alias("fragments")).checkpoint().select("set_id", F.inline("fragments")))
-
-    near = f"least(n_a, n_b) * 100 >= {percent} * greatest(n_a, n_b)"
-    pivots = keys.groupBy("key").agg(F.min(F.struct("set_id", "n")).alias("pivot"))
-    tried = (keys.join(pivots, "key").where("set_id != pivot.set_id")
-             .select(F.col("pivot.set_id").alias("a"), F.col("set_id").alias("b"), F.col("pivot.n").alias("n_a"), F.col("n").alias("n_b")))
-    links = _similar(tried.where(near).distinct(), fragments, percent).checkpoint()
-    roots = connected(links)
-
-    held = keys.join(roots, keys.set_id == roots.node, "left").select("key", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
-    open_keys = held.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    held = held.join(open_keys.select("key", "size"), "key").checkpoint()
-    one = held.where("size <= 16").select("key", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    other = held.where("size <= 16").select("key", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    few = one.join(other, "key").where("a < b and root_a != root_b").select("a", "b", "n_a", "n_b")
-    large = (held.where("size > 16").join(sets.select("set_id", "profile"), "set_id")
-             .withColumn("blocks", F.ceil(F.col("size") / block).cast("int")))
-    pairs = few.union(_likely_pairs(large, percent)).where(near).distinct()
-    roots = connected(links.union(_similar(pairs, fragments, percent)))
-
-    least = grams.where("n > 0").groupBy("set_id").agg(F.min("id").alias("least"))
-    named = least.join(roots, least.set_id == roots.node, "left").select("set_id", "least", F.coalesce("root", "set_id").alias("root"))
-    least = named.join(named.groupBy("root").agg(F.min("least").alias("of_root")), "root").select("set_id", F.col("of_root").alias("least"))
-    own = grams.select("id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("set_id")).alias("set_id"))
-    return own.join(least, "set_id", "left").select("id", "n_shingles", F.coalesce("least", "id").alias("component_id"))
+    sets = grams.where("n > 0").groupBy("set_id").agg(F.min("id").alias("least"), F.count("*").alias("copies"), F.min(F.struct("id", "row")).alias("one")).checkpoint()
+    # One row of each set carries its n-grams from here on; exact copies stay behind.
+    single = grams.where("size(keys) > 0").join(sets.select("one.row"), "row", "left_semi")
+    keys = single.select(F.explode("keys").alias("grp"), F.col("set_id").alias("node"), "n", "profile")
+    times = keys.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1")
+    held = keys.join(times, "grp").checkpoint()
+    likely = connected(link_groups(held, _by_profile(percent), percent, postings, held.count() // postings + 1))
+
+    members = single.select(F.col("set_id").alias("node"), "n", "fragments", F.expr("aggregate(fragments, 0L, (s, f) -> s + size(f.grams))").alias("shared"))
+    members = members.join(likely.withColumnRenamed("root", "grp"), "node").checkpoint()
+    sizes = members.groupBy("grp").agg(F.sum("shared").alias("size"))
+    total = members.agg(F.sum("shared")).first()[0] or 0
+    links = link_groups(members.drop("shared").join(sizes, "grp"), _by_fragments(percent), percent, grams_a_cell, total // grams_a_cell + 1)
+
+    own = grams.select("id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("set_id")).otherwise(F.col("row")).alias("set_id"))
+    return with_components(own, sets, links).select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))

@@ -144,8 +144,8 @@ def test_near_copies_against_all_pairs(spark):
                 if a and b and 100 * len(a & b) >= 80 * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
     docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(rows)], DOCS)
-    for block in (4096, 5):
-        found = shingle_join.link_near_copies(docs, words=3, percent=80, block=block).orderBy("id").collect()
+    for limits in ({}, {"postings": 8, "grams_a_cell": 300}):
+        found = shingle_join.link_near_copies(docs, words=3, percent=80, **limits).orderBy("id").collect()
         assert [tuple(r) for r in found] == [(i, len(s), r) for i, (s, r) in enumerate(zip(sets, root))]
     assert not shingle_join.link_near_copies(docs.where("false")).collect()
 
