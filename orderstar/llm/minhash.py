@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orderstar.llm.components import connected
+from orderstar.llm.components import connected, with_components
 from orderstar.llm.link_groups import link_groups
 from orderstar.llm.shingle_join import gram_sets
 from orderstar.llm.words import in_parts, mix
@@ -149,14 +149,7 @@ def remove_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = signed.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.first("marks").alias("marks"), F.min("row").alias("row"),
                                                        F.min("id").alias("least"), F.count("*").alias("copies")).checkpoint()
     links = confirmed_links(rows, sets, likely_links(sets, percent), words, percent)
-    named = (sets.select("set_id", "least", "copies").join(connected(links), F.col("set_id") == F.col("node"), "left")
-             .select("set_id", "least", "copies", F.coalesce("root", "set_id").alias("root")))
-    named = named.join(named.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("set_id", "copies", "component_id").checkpoint()
-
-    # At most a thousand sets have over a thousandth of all rows; those are looked up where the rows are.
-    often = F.col("copies") > signed.count() // 1000
     own = signed.select("id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("set_id")).otherwise(F.col("row")).alias("set_id"))
-    common = F.broadcast(named.where(often).drop("copies"))
-    found = own.join(common, "set_id").unionByName(own.join(common, "set_id", "left_anti").join(named.where(~often).drop("copies"), "set_id", "left"))
+    found = with_components(own, sets, links)
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
     return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
