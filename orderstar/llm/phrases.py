@@ -18,15 +18,17 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orderstar.llm.words import BYTE_VALUE, IS_WORD, in_parts, mix, text_bytes
+from orderstar.llm.words import BYTE_VALUE, IS_WORD, mix, text_batches, text_bytes
 from orderstar.session import ensure_checkpoint_dir
 
 LONGEST = 4
 U64 = np.uint64
 FILTER_BITS = 1 << 26
 PART_WORDS = 1_000_000
+#: Bytes of text that are looked at together.
+PART_BYTES = 1_500_000
 #: A prefix sends the words that follow it to this many places, so that a very common one is merged by several tasks.
-SLICES = 16
+SLICES = 4
 OTHER = U64(0)
 
 _BREAKS = [*b".,;:!?", *range(0x0A, 0x0E)]
@@ -81,19 +83,30 @@ def _extend(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for batch in in_parts(batches, 0):
-        yield batch, Words(batch.column(0), batch.column(1).to_numpy().view(U64))
+    for whole in batches:
+        for batch in text_batches(whole, 0, PART_BYTES):
+            yield batch, Words(batch.column(0), batch.column(1).to_numpy().view(U64))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``lang, text, id, a``: how often each word occurs in each language."""
+    """``lang, seed, text, a``: how often each word occurs in each language."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in _words(batches):
-            ids, at, times = np.unique(words.ids, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([batch.column(2).take(pa.array(words.text[at])), words.spelled(at), pa.array(ids.view("<i8")), pa.array(times)],
-                                             names=["lang", "text", "id", "a"])
+            _, at, times = np.unique(words.ids, return_index=True, return_counts=True)
+            of = pa.array(words.text[at])
+            yield pa.RecordBatch.from_arrays([batch.column(2).take(of), batch.column(1).take(of), words.spelled(at), pa.array(times)],
+                                             names=["lang", "seed", "text", "a"])
 
-    return docs.mapInArrow(count, "lang string, text string, id long, a long").groupBy("lang", "text", "id").agg(F.sum("a").alias("a"))
+    return docs.mapInArrow(count, "lang string, seed long, text string, a long").groupBy("lang", "seed", "text").agg(F.sum("a").alias("a"))
+
+
+def with_ids(words: DataFrame) -> DataFrame:
+    """Add the hash ``id`` that stands for each word in phrases."""
+    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in _words(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.ids.view("<i8"))], names=[*batch.schema.names, "id"])
+
+    return words.select("text", "seed", "lang", "a").mapInArrow(name, "text string, seed long, lang string, a long, id long")
 
 
 def bit_map(ids: DataFrame) -> np.ndarray:
@@ -131,9 +144,12 @@ def stripes(docs: DataFrame, likely: np.ndarray, known: int, longest: int, least
             rows = []
             for a, b in zip(start.tolist(), [*start[1:].tolist(), len(prefix)]):
                 head = np.flatnonzero(np.append(True, np.diff(prefix[a:b]) != 0))
-                rows.append((prefix[a:b][head].tobytes(), np.diff(np.append(head, b - a)).astype("<u4").tobytes(), word[a:b].tobytes(), times[a:b].tobytes()))
+                table, which = np.unique(word[a:b], return_inverse=True)
+                which = which.astype("<u2" if len(table) <= 1 << 16 else "<u4")
+                rows.append((prefix[a:b][head].tobytes(), np.diff(np.append(head, b - a)).astype("<u4").tobytes(),
+                             table.tobytes(), which.tobytes(), times[a:b].tobytes()))
             return pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), *(pa.array(c, pa.binary()) for c in zip(*rows))],
-                                              names=["bucket", "prefixes", "sizes", "words", "times"])
+                                              names=["bucket", "prefixes", "sizes", "table", "words", "times"])
 
         for _, words in _words(batches):
             ids, left = words.ids, words.left
@@ -166,7 +182,8 @@ def stripes(docs: DataFrame, likely: np.ndarray, known: int, longest: int, least
     def total(rows: pd.DataFrame) -> pd.DataFrame:
         sizes = [np.frombuffer(s, "<u4") for s in rows["sizes"]]
         prefix = np.concatenate([np.repeat(np.frombuffer(p, "<u8"), s) for p, s in zip(rows["prefixes"], sizes)])
-        word, times = np.frombuffer(b"".join(rows["words"]), "<u8"), np.frombuffer(b"".join(rows["times"]), "<u4").astype(np.int64)
+        times = np.frombuffer(b"".join(rows["times"]), "<u4").astype(np.int64)
+        word = np.concatenate([np.frombuffer(t, "<u8")[np.frombuffer(w, "<u2" if len(t) <= 8 << 16 else "<u4")] for t, w in zip(rows["table"], rows["words"])])
         prefix, word, times = merge(prefix, word, times)
         head = np.flatnonzero(np.append(True, np.diff(prefix) != 0))
         sums = np.add.reduceat(times, head)
@@ -176,7 +193,7 @@ def stripes(docs: DataFrame, likely: np.ndarray, known: int, longest: int, least
         parts = [np.split(c[keep], cuts) for c in (word.view("<i8"), _extend(prefix, word).view("<i8"), times)]
         return pd.DataFrame({"id": prefix[head].view("<i8"), "total": sums, "words": parts[0], "ids": parts[1], "times": parts[2]})
 
-    merged = docs.mapInArrow(count, "bucket long, prefixes binary, sizes binary, words binary, times binary").groupBy("bucket").applyInPandas(
+    merged = docs.mapInArrow(count, "bucket long, prefixes binary, sizes binary, table binary, words binary, times binary").groupBy("bucket").applyInPandas(
         total, "id long, total long, words array<long>, ids array<long>, times array<long>")
     return (merged.groupBy("id").agg(F.sum("total").alias("total"), *(F.flatten(F.collect_list(F.when(F.size("words") > 0, F.col(c)))).alias(c) for c in ("words", "ids", "times")))
             .where(F.col("total") >= least).select("id", "total", F.arrays_zip(F.col("words").alias("word"), F.col("ids").alias("id"), F.col("times").alias("a")).alias("next")))
@@ -210,7 +227,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 4_000_000 + 1
     counted = count_words(docs).checkpoint()
     none = F.array().cast("array<long>")
-    words = counted.where(F.col("a") >= least).select("lang", "id", "text", "a", none.alias("lefts"), none.alias("rights")).checkpoint()
+    words = with_ids(counted.where(F.col("a") >= least)).select("lang", "id", "text", "a", none.alias("lefts"), none.alias("rights")).checkpoint()
     after_word = stripes(docs, bit_map(words), 1, 1, least, buckets)
     pairs = _grow(after_word, words, words).checkpoint()
     after_more = stripes(docs, bit_map(pairs), 2, LONGEST - 1, least, buckets).checkpoint()
