@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orderstar.llm.words import mix
+from orderstar.llm.words import in_parts, mix
 
 WORD = r"[^\x20\x09-\x0D]+"
 U64 = np.uint64
@@ -206,21 +206,20 @@ def mixed_documents(mixed: Mix, text_col: str = "text", source_col: str = "sourc
     word = re.compile(WORD)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                row, texts, shard, place = [], [], [], []
-                for i, (text, taken) in enumerate(zip(part.column(at).to_pylist(), part.column(last).to_pylist())):
-                    spans = [m.span() for m in word.finditer(text)]
-                    for p in sorted(taken, key=lambda p: (p["shard"], p["place"])):
-                        row.append(i)
-                        texts.append(text[spans[p["first"]][0]:spans[p["first"] + p["words"] - 1][1]])
-                        shard.append(p["shard"])
-                        place.append(p["place"])
-                columns = part.take(pa.array(row, pa.int64())).columns[:last]
-                columns[at] = pa.array(texts, pa.string())
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(shard, pa.int64()), pa.array(place, pa.int32())],
-                                                 names=[*part.schema.names[:last], "shard", "place"])
+        for part in in_parts(batches, at):
+            row, texts, shard, place = [], [], [], []
+            for i, (text, taken) in enumerate(zip(part.column(at), part.column(last))):
+                text = text.as_py()
+                spans = np.fromiter((end for m in word.finditer(text) for end in m.span()), np.int64)
+                for p in sorted(taken.as_py(), key=lambda p: (p["shard"], p["place"])):
+                    row.append(i)
+                    texts.append(text[spans[2 * p["first"]]:spans[2 * (p["first"] + p["words"]) - 1]])
+                    shard.append(p["shard"])
+                    place.append(p["place"])
+            of = pa.array(row, pa.int64())
+            columns = [pa.array(texts, pa.string()) if i == at else part.column(i).take(of) for i in range(last)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(shard, pa.int64()), pa.array(place, pa.int32())],
+                                             names=[*part.schema.names[:last], "shard", "place"])
 
     schema = rows.drop("parts").select("*", F.lit(0).cast("long").alias("shard"), F.lit(0).alias("place")).schema
     return rows.mapInArrow(cut, schema)

@@ -34,7 +34,7 @@ BPE = 2
 class PieceModel:
     """Vocabulary and search of one SentencePiece model with identity normalisation."""
 
-    def __init__(self, model: bytes, remembered: int = 400_000):
+    def __init__(self, model: bytes, remembered: int = 250_000):
         proto = model_pb2.ModelProto.FromString(model)
         spec = proto.normalizer_spec
         if spec.precompiled_charsmap or spec.remove_extra_whitespaces or not spec.escape_whitespaces:
