@@ -65,10 +65,13 @@ def _score_group(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[
     for start in range(0, len(queries), 512):
         part = queries.iloc[start:start + 512]
         own = part["id"].to_numpy()
-        scores = matrix(part["vector"]) @ table.T
+        asked = matrix(part["vector"])
+        scores = asked @ table.T
         scores[own[:, None] == ids[None, :]] = -np.inf
         order, best = best_of_each_row(scores, ids, k)
-        for query, at, score in zip(own, order, best):
+        # Products of matrices round by their shape; summed up one by one, a pair has the same score in every window.
+        exact = np.where(best > -np.inf, (table[order] * asked[:, None, :]).sum(axis=2), -np.inf)
+        for query, at, score in zip(own, order, exact):
             yield query, [(float(s), int(v)) for s, v in zip(score, ids[at]) if s > -np.inf]
 
 

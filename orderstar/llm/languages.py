@@ -33,7 +33,7 @@ class LanguageModel(NamedTuple):
 def letter_cells(text: str) -> np.ndarray:
     """Hashed sequences of one to three signs, with a blank on both sides of each word."""
     letters = NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # signs such as ½ and Ⅷ are numbers
         return np.empty(0, dtype=np.uint16)
     signs = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
     pairs = (signs[:-1] << np.uint64(21)) | signs[1:]
