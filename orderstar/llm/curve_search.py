@@ -59,7 +59,19 @@ def curve_keys(vectors: np.ndarray, extra: np.ndarray, longest: float, curve: in
     return hilbert_keys(cells, bits)
 
 
+def _by_length(rows: pd.DataFrame) -> dict[int, pd.DataFrame]:
+    return dict(list(rows.groupby(rows["vector"].map(len))))
+
+
 def _score_group(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[tuple[int, list]]:
+    """Best ``k`` rows for each query among those of its length."""
+    there = _by_length(rows)
+    for length, asking in _by_length(queries).items():
+        if length in there:
+            yield from _score_equal(asking, there[length], k)
+
+
+def _score_equal(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[tuple[int, list]]:
     rows = rows.sort_values("id")
     ids, table = rows["id"].to_numpy(), matrix(rows["vector"])
     for start in range(0, len(queries), 512):
@@ -77,29 +89,28 @@ def _score_group(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[
 
 def nearest_neighbours(df: DataFrame, id_col: str, vector_col: str, query_filter: str, k: int = 20, *, curves: int = 4,
                        dims: int = 8, bits: int = 5, window: int = 2048, recall: float = 0.95,
-                       sample: int = 128) -> DataFrame:
+                       sample: int = 128, queries_at_once: int = 8192) -> DataFrame:
     """The ``k`` nearest vectors found for each query, by largest inner product.
 
     ``query_filter`` is an SQL condition on the column ``id`` that picks the queries; every
     other vector is a candidate, never the query's own id. Returns ``query_id, rank, vec_id,
     score``, nearest first, ties to the smaller id; scores are exact. ``window`` is the
     target number of vectors in a window. ``sample`` bounds the queries whose true
-    neighbours set the reach so that a share of ``recall`` of them is within it.
+    neighbours set the reach so that a share of ``recall`` of them is within it. A task gets
+    about ``queries_at_once`` queries; more are dealt over tasks that search the same window.
 
-    Null, zero and non-finite vectors take no part, nor do vectors of another length than
-    the most common one. Of many equal vectors only the ``k + 1`` smallest ids can be among
+    Null, zero and non-finite vectors take no part. Candidates have the query's length; each
+    length lies on a stretch of its own along the curves. Of many equal vectors only the ``k + 1`` smallest ids can be among
     anyone's nearest, so only those are filed as candidates. An empty table gives no rows.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     rows = usable_vectors(df, id_col, vector_col, allow_zero=False).checkpoint()
-    lengths = rows.groupBy(F.size("vector").alias("width")).agg(
-        F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("square"))
-    common = lengths.orderBy(F.desc("n"), "width").first()
-    if common is None:
+    size = rows.agg(F.count("*").alias("n"), F.count(F.expr(f"case when {query_filter} then 1 end")).alias("asked"),
+                    F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("square")).first()
+    if not size["asked"]:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width, count, longest = common["width"], common["n"], float(np.sqrt(common["square"])) or 1.0
-    rows = rows.where(F.size("vector") == width)
+    count, longest = size["n"], float(np.sqrt(size["square"])) or 1.0
 
     # First within salted parts, then over the parts: no task sorts all copies of a frequent vector.
     same = "row_number() over (partition by vector{} order by id)"
@@ -108,26 +119,24 @@ def nearest_neighbours(df: DataFrame, id_col: str, vector_col: str, query_filter
     queries = rows.where(query_filter)
 
     def add_keys(parts: Iterator[pd.DataFrame], is_query: bool) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            if len(part):
+        for batch in parts:
+            for length, part in _by_length(batch).items():
                 table = matrix(part["vector"])
                 norm = np.linalg.norm(table, axis=1)
                 place = table / norm[:, None] * longest if is_query else table
                 extra = np.zeros(len(part)) if is_query else np.sqrt(np.maximum(longest**2 - norm**2, 0))
                 for curve in range(curves):
-                    yield part.assign(is_query=is_query, curve=curve,
+                    yield part.assign(is_query=is_query, length=length, curve=curve,
                                       key=curve_keys(place, extra, longest, curve, dims, bits))
 
-    schema = "id long, vector array<double>, is_query boolean, curve int, key long"
+    schema = "id long, vector array<double>, is_query boolean, length int, curve int, key long"
     keyed = (candidates.mapInPandas(lambda parts: add_keys(parts, False), schema)
              .union(queries.mapInPandas(lambda parts: add_keys(parts, True), schema)))
     windows = max(1, round(count * curves / window))
-    filed = (keyed.repartitionByRange(windows, "curve", "key", F.xxhash64("id"))
+    filed = (keyed.repartitionByRange(windows, "length", "curve", "key", F.xxhash64("id"))
              .withColumn("window", F.spark_partition_id()).checkpoint())
 
     asked = queries.orderBy(F.xxhash64("id")).limit(sample).collect()
-    if not asked:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     tried = pd.DataFrame({"id": [r["id"] for r in asked], "vector": [np.array(r["vector"]) for r in asked]})
 
     def true_best(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,12 +152,15 @@ def nearest_neighbours(df: DataFrame, id_col: str, vector_col: str, query_filter
     reach = apart.agg(F.percentile("apart", F.lit(recall))).first()[0]
     reach = int(np.ceil(reach or 0))
 
-    spread = filed.where("is_query").withColumn("window", F.explode(F.sequence(F.col("window") - reach, F.col("window") + reach)))
+    parts = -(-size["asked"] * curves * min(2 * reach + 1, windows) // (windows * queries_at_once))
+    spread = (filed.where("is_query").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+              .withColumn("window", F.explode(F.sequence(F.col("window") - reach, F.col("window") + reach))))
+    searched = filed.where("not is_query").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def search(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         found = _score_group(asking, there, k) if len(asking) and len(there) else []
         return pd.DataFrame(found, columns=["query_id", "found"])
 
-    partial = (spread.groupBy("curve", "window").cogroup(filed.where("not is_query").groupBy("curve", "window"))
+    partial = (spread.groupBy("curve", "window", "part").cogroup(searched.groupBy("curve", "window", "part"))
                .applyInPandas(search, FOUND))
     return merge_best(partial, k)
