@@ -102,6 +102,24 @@ def plan_slots(size: int, target: int, block: int, seed: int, number: int) -> tu
     return turns * blocks + slots, rest - before
 
 
+def _draw(chance: np.random.Generator, here: np.ndarray, take: int) -> np.ndarray:
+    """Draw ``take`` of the slots in ``here`` without replacement; how many of each source.
+
+    One source after the other is drawn from what the rest leaves. NumPy draws from fewer than a billion slots;
+    with more, the same distribution is a normal one to within a slot, and is drawn as such.
+    """
+    out, rest = np.zeros_like(here), int(here.sum())
+    for i, own in enumerate(map(int, here)):
+        others = rest - own
+        if rest < 1_000_000_000:
+            out[i] = chance.hypergeometric(own, others, take)
+        else:
+            spread = (take / rest * (own / rest) * others * ((rest - take) / (rest - 1))) ** 0.5
+            out[i] = min(max(round(take / rest * own + spread * chance.standard_normal()), take - others, 0), own, take)
+        rest, take = others, take - int(out[i])
+    return out
+
+
 def draw_shard(quotas: np.ndarray, shards: int, per_shard: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Slots of each source in a shard, and in all shards before it.
 
@@ -111,14 +129,8 @@ def draw_shard(quotas: np.ndarray, shards: int, per_shard: int, shard: int, seed
     low, high, here, before = 0, shards, quotas.astype(np.int64), np.zeros(len(quotas), dtype=np.int64)
     while high - low > 1:
         middle = (low + high) // 2
-        take, total = (middle - low) * per_shard, int(here.sum())
-        if total < 1_000_000_000:
-            left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(here, take)
-        else:  # so many that chance would not show
-            left = here * (take / total)
-            left = np.floor(left).astype(np.int64)
-            room = np.cumsum(here - left)
-            left += np.diff(np.minimum(room, take - int(left.sum())), prepend=0)
+        take = (middle - low) * per_shard
+        left = _draw(np.random.default_rng([seed, low, high]), here, take)
         if shard < middle:
             here, high = left, middle
         else:
