@@ -1,8 +1,8 @@
 """Licence scan: known sentences become identifiers, and rules match their order.
 
 A text is cut into sentences after its case, line breaks and comment signs are
-evened out. Sentences that end in a known licence sentence become its identifier,
-and ordered rules turn runs of identifiers into licence names; an earlier rule
+evened out; a blank line ends a sentence too. Known licence sentences become their
+identifiers, alone or after an opening such as "This software is", and ordered rules turn runs of identifiers into licence names; an earlier rule
 takes its identifiers before a later one sees them.
 """
 
@@ -95,16 +95,24 @@ RULES = (
 MARKERS = "(?i)licen|permission|free software|redistribut"
 
 
+#: What may stand before a known sentence: nothing, who or what is licensed, a copyright line, or the holder that a BSD notice names.
+OPENING = r"^(?:(?:(?!(?:not|never|no|if|whether|unless) )\S+ ){1,6}(?:is|are) |copyright .*|neither .*)?$"
+
+
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.;:!?/-]+|(?<!\S)[/-]+(?!\S)", " ")
+    paragraphs = F.regexp_replace(F.lower(text), r"\n[^\p{L}\p{N}\n]*\n", " . ")
+    plain = F.regexp_replace(paragraphs, r"[^\p{L}\p{N}.;:!?/-]+|(?<!\S)[/-]+(?!\S)", " ")
     plain = F.regexp_replace(plain, r"\s+", " ")
-    sentences = F.split(plain, r"\s?[.;:!?]+(?:\s|$)")
+    sentences = F.transform(F.split(plain, r"\s?[.;:!?]+(?:\s|$)"), lambda s: F.trim(s))
+
+    def says(sentence: Column, known: str) -> Column:
+        return sentence.endswith(known) & F.substring(sentence, F.lit(1), F.length(sentence) - len(known)).rlike(OPENING)
 
     def identify(sentence: Column) -> Column:
         known = sorted(SENTENCES, key=len, reverse=True)
-        cases = F.when(sentence.endswith(known[0]), F.lit(SENTENCES[known[0]]))
-        return reduce(lambda c, s: c.when(sentence.endswith(s), F.lit(SENTENCES[s])), known[1:], cases)
+        cases = F.when(says(sentence, known[0]), F.lit(SENTENCES[known[0]]))
+        return reduce(lambda c, s: c.when(says(sentence, s), F.lit(SENTENCES[s])), known[1:], cases)
 
     likely = F.filter(sentences, lambda s: s.rlike(MARKERS) | s.endswith("any later version"))
     return F.filter(F.transform(likely, identify), lambda x: x.isNotNull())
