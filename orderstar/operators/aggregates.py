@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.numbers import TOTAL
@@ -31,14 +31,24 @@ def present(col: str) -> Column:
     return F.col(col).isNotNull() & (F.col(col) != "")
 
 
-def load_summary(df: DataFrame, date_col: str | None = None) -> DataFrame:
+def load_figures(date_col: str | None = None) -> list[Column]:
     """Row count and first and last calendar year of a load (years null without dates)."""
-    if date_col is None:
-        return df.agg(F.count(F.lit(1)).alias("rows"), F.lit(None).cast("int").alias("first_year"),
-                      F.lit(None).cast("int").alias("last_year"))
-    year = F.year(date_col)
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.min(year).cast("int").alias("first_year"),
-                  F.max(year).cast("int").alias("last_year"))
+    year = F.year(date_col) if date_col else F.lit(None).cast("int")
+    return [F.count(F.lit(1)).alias("rows"), F.min(year).alias("first_year"), F.max(year).alias("last_year")]
+
+
+def load_summary(df: DataFrame, date_col: str | None = None) -> DataFrame:
+    """The figures of a load as a row."""
+    return df.agg(*load_figures(date_col))
+
+
+def watch_load(df: DataFrame, date_col: str | None = None) -> tuple[DataFrame, Observation]:
+    """The same rows, and the figures of their load, which the job that writes them gathers on its way.
+
+    Write the returned frame once, then read ``.get``; the written table isn't read again.
+    """
+    seen = Observation()
+    return df.observe(seen, *load_figures(date_col)), seen
 
 
 def group_mode(col: str, default: str = "mixed") -> Column:

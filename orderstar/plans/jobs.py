@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.functions.numbers import TOTAL
-from orderstar.operators.aggregates import load_summary
+from orderstar.operators.aggregates import watch_load
 from orderstar.plans import conform
 from orderstar.plans.kpis import country_kpis, employee_kpis, global_kpis, month_kpis
 from orderstar.plans.warehouse import (
-    ACC, ERP, REQUIRED_TABLES, Warehouse, read_star, star_join, warehouse_path, write_table,
+    ACC, ERP, REQUIRED_TABLES, Warehouse, calendar, read_star, star_join, warehouse_path, write_table,
 )
 from orderstar.session import layer_path
 from orderstar.sources.csv import sink_csv
-from orderstar.sources.tables import SourceTables, path_exists
+from orderstar.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
 
@@ -94,22 +94,18 @@ def write_warehouse(wh: Warehouse, root: str) -> DataFrame:
     """Write the four star tables under ``root`` and report rows and year span."""
     spark = wh.spark
     wh.tables.require(REQUIRED_TABLES)
-    written = {}
-    for name, df in (("dim_customers", wh.dim_customers), ("dim_employees", wh.dim_employees),
-                     ("fact_orders", wh.fact_orders)):
-        written[name] = write_table(df, f"{root}/{name}")
-    from orderstar.plans.warehouse import calendar
-
-    written["dim_temps"] = write_table(calendar(written["fact_orders"]), f"{root}/dim_temps")
-    parts = []
-    for name, df in written.items():
-        dated = "date" if name in ("fact_orders", "dim_temps") else None
-        parts.append(load_summary(df, dated).select(F.lit(name).alias("table_name"), "rows", "first_year",
-                                                     "last_year"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return spark.createDataFrame(out.collect(), out.schema)
+    report = []
+
+    def load(name: str, df: DataFrame, dated: str | None = None) -> DataFrame:
+        watched, seen = watch_load(df, dated)
+        written = write_table(watched, f"{root}/{name}")
+        report.append((name, *(seen.get[figure] for figure in ("rows", "first_year", "last_year"))))
+        return written
+
+    load("dim_customers", wh.dim_customers)
+    load("dim_employees", wh.dim_employees)
+    load("dim_temps", calendar(load("fact_orders", wh.fact_orders, "date")), "date")
+    return spark.createDataFrame(report, "table_name string, rows bigint, first_year int, last_year int")
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,10 +146,6 @@ def build_and_report_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpi_report(spark, source_dir)
 
 
-def star_written(spark: SparkSession, source_dir: str) -> bool:
-    return path_exists(spark, warehouse_path(spark, source_dir, "fact_orders") + "/_SUCCESS")
-
-
 # --- reconciliation -------------------------------------------------------------
 
 def reconcile_load(wh: Warehouse, fact: DataFrame) -> DataFrame:

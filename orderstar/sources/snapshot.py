@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.operators.aggregates import watch_load
 from orderstar.session import layer_path
 from orderstar.sources.tables import SourceTables
 
@@ -26,31 +29,34 @@ def as_text(df: DataFrame) -> DataFrame:
 
 def snapshot_tables(spark: SparkSession, tables: Sequence[str], read: Callable[[str], DataFrame],
                     out_root: str, text: bool = False,
-                    skip_prefixes: Sequence[str] = ()) -> DataFrame:
-    """Copy each table whole to ``out_root/<clean name>``, overwriting.
+                    skip_prefixes: Sequence[str] = (), at_once: int = 4) -> DataFrame:
+    """Copy each table whole to ``out_root/<clean name>``, overwriting, ``at_once`` tables at a time.
+
+    Each copy is a Spark job of its own in a scheduler pool of its own, so a slow table doesn't hold up the others;
+    with ``spark.scheduler.mode`` set to FAIR, small tables also get cores while a large one is copied.
 
     Returns one row per copied table: its cleaned name, the rows written, and
     the failure message (rows 0) when that table failed; a failure does not
     stop the others. Tables whose cleaned names are equal or empty have no
     folder of their own, so they are reported as failed and not copied.
     """
-    report = []
     wanted = [n for n in tables if not any(n.startswith(p) for p in skip_prefixes)]
     uses = Counter(clean_table_name(n).lower() for n in wanted)
-    for name in wanted:
+
+    def copy(name: str) -> tuple[str, int, str | None]:
         cleaned = clean_table_name(name)
         if not cleaned or uses[cleaned.lower()] > 1:
-            report.append((cleaned, 0, f"table {name!r} has no folder name of its own"))
-            continue
+            return cleaned, 0, f"table {name!r} has no folder name of its own"
         try:
-            df = read(name)
-            if text:
-                df = as_text(df)
-            path = f"{out_root}/{cleaned}"
-            df.write.mode("overwrite").parquet(path)
-            report.append((cleaned, spark.read.parquet(path).count(), None))
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"snapshot of {cleaned}")
+            df, seen = watch_load(as_text(read(name)) if text else read(name))
+            df.write.mode("overwrite").parquet(f"{out_root}/{cleaned}")
+            return cleaned, seen.get["rows"], None
         except Exception as exc:
-            report.append((cleaned, 0, f"{type(exc).__name__}: {exc}"))
+            return cleaned, 0, f"{type(exc).__name__}: {exc}"
+
+    with ThreadPoolExecutor(at_once) as pool:
+        report = list(pool.map(inheritable_thread_target(copy), wanted))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
