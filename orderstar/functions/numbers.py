@@ -25,6 +25,12 @@ def money_text(col: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(MONEY))
 
 
+def fraction_or_zero(col: Column | str) -> Column:
+    """Parse discount or tax text to a double; unusable text and null read as 0."""
+    t = trim_ws(F.col(col) if isinstance(col, str) else col)
+    return F.coalesce(F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")), F.lit(0.0))
+
+
 def number_or_zero(col: Column | str) -> Column:
     """Parse money or quantity text; unusable text and null read as 0."""
     return F.coalesce(money_text(col), F.lit(0).cast(MONEY))

@@ -16,7 +16,7 @@ from orderstar.functions import (
     clean_id, decimal_or_zero, delivered_flag, full_name, id_text, money_text, normalize_text,
     number_or_zero, parse_date_lenient, trim_ws,
 )
-from orderstar.functions.numbers import MONEY
+from orderstar.functions.numbers import MONEY, fraction_or_zero
 from orderstar.operators.dedup import keep_first, latest_version
 
 CUSTOMER_COLUMNS = ["source", "customerid", "companyname", "country", "city", "region", "company_norm"]
@@ -217,13 +217,13 @@ def conform_lines(erp_lines: DataFrame | None, acc_lines: DataFrame | None) -> D
         price = resolve_column(acc_lines, "price", "unitprice")
         qty = resolve_column(acc_lines, "quantity", "quantity")
         product = clean_id("product_id")
-        discount = money_text("discount") if "discount" in acc_lines.columns else F.lit(None)
+        discount = fraction_or_zero("discount") if "discount" in acc_lines.columns else F.lit(0.0)
         parts.append(acc_lines.select(
             F.lit("access").alias("source"), clean_id(oid).alias("orderid"),
             product.alias("productid"),
             F.when(product.rlike(r"^-?[0-9]+$"), product.try_cast("bigint")).alias("product_id"),
             number_or_zero(price).alias("price"), number_or_zero(qty).alias("quantity"),
-            F.coalesce(discount.cast("double"), F.lit(0.0)).alias("discount"),
+            discount.alias("discount"),
             money_text(price).alias("raw_price"), money_text(qty).alias("raw_quantity")))
     return _union(parts)
 
