@@ -7,7 +7,7 @@ empty field is null. ``multiLine`` is opt-in because it stops file splitting.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # On read, a null marker that never occurs: an unquoted empty field is then
 # null and a quoted empty field ("") is empty text, as written.
@@ -33,6 +33,21 @@ def scan_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
+def scan_csv_marked(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """Read every column as text, with the header's names, and mark malformed rows.
+
+    Returns the rows and the name of an added column: null for a sound row, the row's original text where the
+    number of fields differs from the header's.
+    """
+    reader = spark.read.options(**_READ).option("multiLine", True)
+    names = reader.csv(path).columns
+    mark = "malformed_row"
+    while mark in map(str.lower, names):
+        mark += "_"
+    schema = StructType([StructField(name, StringType()) for name in [*names, mark]])
+    return reader.option("columnNameOfCorruptRecord", mark).schema(schema).csv(path), mark
+
+
 def sink_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Overwrite a UTF-8 CSV folder with a header.
 
