@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import uuid
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -42,7 +43,12 @@ def order_features(wh: Warehouse) -> DataFrame:
 
 
 def risk_scores(features: DataFrame, split: str = "2026-01-01", until: str = "2027-01-01") -> DataFrame:
-    """Train a logistic model on orders before ``split``; score orders in [split, until)."""
+    """Train a logistic model on orders before ``split``; score orders in [split, until).
+
+    The trained model is stored in the checkpoint folder and read back without its training summary: that one refers to
+    the session, which tasks cannot take along.
+    """
+    folder = ensure_checkpoint_dir(features.sparkSession)
     train = features.where(F.col("date") < F.lit(split).cast("timestamp_ntz"))
     score = features.where((F.col("date") >= F.lit(split).cast("timestamp_ntz"))
                            & (F.col("date") < F.lit(until).cast("timestamp_ntz")))
@@ -54,8 +60,9 @@ def risk_scores(features: DataFrame, split: str = "2026-01-01", until: str = "20
                                          "line_count", "month", "weekday"], outputCol="raw_features"),
               StandardScaler(inputCol="raw_features", outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(score)
+    stored = f"{folder}/delivery-risk-{uuid.uuid4().hex}"
+    Pipeline(stages=stages).fit(train).save(stored)
+    scored = PipelineModel.load(stored).transform(score)
     return scored.select("source", "orderid", vector_to_array("probability")[1].cast("double").alias("p_not_delivered"))
 
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderstar.plans import kpis, models
@@ -49,3 +50,21 @@ def test_segments_follow_nearest_centroid(spark, sf01):
         dist = {s: sum((row[c] - cent[s][i]) ** 2 for i, c in enumerate(cols)) for s in cent}
         best = min(dist.values())
         assert dist[row.segment] <= best + 1e-9
+
+
+def _feature_rows(spark):
+    """Features of 80 orders made up for the tests; half of the year to score."""
+    return spark.range(80).selectExpr(
+        "if(id % 2 = 0, 'sql', 'access') AS source", "cast(id AS string) AS orderid",
+        "cast(if(id < 40, '2025-03-01', '2026-03-01') AS timestamp_ntz) AS date", "cast(id % 3 = 0 AS double) AS label",
+        "if(id % 3 = 0, 'France', 'Norway') AS country", "'Spain' AS ship_country", "cast(id % 7 AS double) AS log_revenue",
+        "cast(id % 5 AS double) AS log_freight", "1D AS line_count", "3D AS month", "cast(id % 6 AS double) AS weekday")
+
+
+def test_risk_scores_in_a_session_that_observed_a_write(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    assert seen.get["rows"] == 3
+    scores = models.risk_scores(_feature_rows(spark)).collect()
+    assert sorted(int(r.orderid) for r in scores) == list(range(40, 80))
+    assert all(0 <= r.p_not_delivered <= 1 for r in scores)
