@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.functions.numbers import TOTAL, line_revenue
 from orderstar.plans.customers import order_summary, rfm_scores
 from orderstar.plans.kpis import month_kpis
 from orderstar.plans.warehouse import Warehouse
@@ -28,11 +29,19 @@ def _label(col: str) -> F.Column:
 
 
 def order_features(wh: Warehouse) -> DataFrame:
-    """Features known when an order is placed; nothing about shipping or export time."""
-    lines = wh.lines.groupBy("source", "orderid").agg(F.count(F.lit(1)).alias("line_count"))
-    orders = wh.orders.select("source", "orderid", "freight", "ship_country")
-    star = wh.star().where(F.col("date").isNotNull())
-    rows = star.join(orders, ["source", "orderid"], "left").join(lines, ["source", "orderid"], "left")
+    """Features known when an order is placed; nothing about shipping or export time.
+
+    One pass over the lines gives revenue and line count, and references lead straight to the members' countries.
+    """
+    lines = wh.lines.groupBy("source", "orderid").agg(
+        F.sum(line_revenue("price", "quantity")).cast(TOTAL).alias("revenue"), F.count(F.lit(1)).alias("line_count"))
+    countries = wh.customer_crosswalk.join(wh.dim_customers.select("customer_key", "country"), "customer_key").select(
+        "source", F.col("customerid").alias("c_ref"), "country")
+    employees = wh.employees.select("source", F.col("employeeid").alias("e_ref"))
+    orders = wh.orders.where(F.col("date").isNotNull()).select(
+        "source", "orderid", "date", "delivered", "freight", "ship_country", "c_ref", "e_ref")
+    rows = (orders.join(countries, ["source", "c_ref"]).join(employees, ["source", "e_ref"], "left_semi")
+            .join(lines, ["source", "orderid"], "left"))
     return rows.select(
         "source", "orderid", "date", (1 - F.col("delivered")).cast("double").alias("label"),
         _label("country").alias("country"), _label("ship_country").alias("ship_country"),
@@ -45,10 +54,12 @@ def order_features(wh: Warehouse) -> DataFrame:
 def risk_scores(features: DataFrame, split: str = "2026-01-01", until: str = "2027-01-01") -> DataFrame:
     """Train a logistic model on orders before ``split``; score orders in [split, until).
 
-    The trained model is stored in the checkpoint folder and read back without its training summary: that one refers to
-    the session, which tasks cannot take along.
+    The features are written once to the checkpoint folder, as every stage of the model reads them again. The trained
+    model is stored there too and read back without its training summary: that one refers to the session, which tasks
+    cannot take along.
     """
     folder = ensure_checkpoint_dir(features.sparkSession)
+    features = features.checkpoint()
     train = features.where(F.col("date") < F.lit(split).cast("timestamp_ntz"))
     score = features.where((F.col("date") >= F.lit(split).cast("timestamp_ntz"))
                            & (F.col("date") < F.lit(until).cast("timestamp_ntz")))

@@ -68,3 +68,16 @@ def test_risk_scores_in_a_session_that_observed_a_write(spark):
     scores = models.risk_scores(_feature_rows(spark)).collect()
     assert sorted(int(r.orderid) for r in scores) == list(range(40, 80))
     assert all(0 <= r.p_not_delivered <= 1 for r in scores)
+
+
+def test_risk_model_derives_its_features_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            rows.add(len(part))
+            yield part
+
+    features = _feature_rows(spark)
+    models.risk_scores(features.mapInPandas(counted, features.schema)).collect()
+    assert rows.value == 80
