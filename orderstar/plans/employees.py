@@ -53,7 +53,7 @@ def revenue_rollup_by_manager(spark: SparkSession, source_dir: str) -> DataFrame
     """Each ERP employee's own revenue and that of everyone reporting to them."""
     wh = Warehouse.open(spark, source_dir)
     emps = wh.tables.table(ERP["employees"])
-    return manager_rollup(emps, hierarchy(emps), wh.fact_orders)
+    return manager_rollup(emps, hierarchy(emps), wh.kept_orders)
 
 
 def yearly_employee_rank(star: DataFrame) -> DataFrame:
