@@ -180,5 +180,5 @@ def customer_segments(rfm: DataFrame, k: int = 5) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five customer segments by standardized recency, frequency and monetary value."""
-    rfm = rfm_scores(order_summary(Warehouse.open(spark, source_dir).fact_orders))
+    rfm = rfm_scores(order_summary(Warehouse.open(spark, source_dir).keyed_orders()))
     return customer_segments(rfm)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderstar.plans import kpis, models
 from orderstar.plans.warehouse import Warehouse
+from tests.small_warehouse import small_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +82,11 @@ def test_risk_model_derives_its_features_once(spark):
     features = _feature_rows(spark)
     models.risk_scores(features.mapInPandas(counted, features.schema)).collect()
     assert rows.value == 80
+
+
+def test_segments_need_no_fact_keys(spark, monkeypatch):
+    wh = small_warehouse(spark)
+    monkeypatch.setattr(Warehouse, "open", lambda *_: wh)
+    found = models.customer_segments_kmeans(spark, "").collect()
+    assert len(found) == 3 and len({r.segment for r in found}) == 3
+    assert "_facts" not in wh.__dict__
