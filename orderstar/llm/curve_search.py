@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, functions as F
 from orderstar.llm.vectors import best_of_each_row, matrix, merge_best, usable_vectors
 from orderstar.session import ensure_checkpoint_dir
 
+#: Windows of one curve at most. They grow with the table, so that a query is sent to, and merges, a bounded number of them.
+CURVE_WINDOWS = 32
+
 FOUND = "query_id long, found array<struct<score: double, vec_id: long>>"
 
 
@@ -74,8 +77,9 @@ def _score_group(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[
 def _score_equal(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[tuple[int, list]]:
     rows = rows.sort_values("id")
     ids, table = rows["id"].to_numpy(), matrix(rows["vector"])
-    for start in range(0, len(queries), 512):
-        part = queries.iloc[start:start + 512]
+    step = max(1, min(512, 4_000_000 // len(rows)))
+    for start in range(0, len(queries), step):
+        part = queries.iloc[start:start + step]
         own = part["id"].to_numpy()
         asked = matrix(part["vector"])
         scores = asked @ table.T
@@ -95,7 +99,7 @@ def nearest_neighbours(df: DataFrame, id_col: str, vector_col: str, query_filter
     ``query_filter`` is an SQL condition on the column ``id`` that picks the queries; every
     other vector is a candidate, never the query's own id. Returns ``query_id, rank, vec_id,
     score``, nearest first, ties to the smaller id; scores are exact. ``window`` is the
-    target number of vectors in a window. ``sample`` bounds the queries whose true
+    target number of vectors in a window, more in tables of over ``CURVE_WINDOWS`` windows. ``sample`` bounds the queries whose true
     neighbours set the reach so that a share of ``recall`` of them is within it. A task gets
     about ``queries_at_once`` queries; more are dealt over tasks that search the same window.
 
@@ -132,7 +136,7 @@ def nearest_neighbours(df: DataFrame, id_col: str, vector_col: str, query_filter
     schema = "id long, vector array<double>, is_query boolean, length int, curve int, key long"
     keyed = (candidates.mapInPandas(lambda parts: add_keys(parts, False), schema)
              .union(queries.mapInPandas(lambda parts: add_keys(parts, True), schema)))
-    windows = max(1, round(count * curves / window))
+    windows = max(1, round(min(count / window, CURVE_WINDOWS) * curves))
     filed = (keyed.repartitionByRange(windows, "length", "curve", "key", F.xxhash64("id"))
              .withColumn("window", F.spark_partition_id()).checkpoint())
 
@@ -163,4 +167,4 @@ def nearest_neighbours(df: DataFrame, id_col: str, vector_col: str, query_filter
 
     partial = (spread.groupBy("curve", "window", "part").cogroup(searched.groupBy("curve", "window", "part"))
                .applyInPandas(search, FOUND))
-    return merge_best(partial, k)
+    return merge_best(partial, k, curves)

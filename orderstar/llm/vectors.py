@@ -46,14 +46,14 @@ def best_of_each_row(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.nd
     return order, np.take_along_axis(scores, order, axis=1)
 
 
-def merge_best(partial: DataFrame, k: int) -> DataFrame:
+def merge_best(partial: DataFrame, k: int, copies: int = 1) -> DataFrame:
     """Rank the best ``k`` of each query from rows ``(query_id, found array<struct<score, vec_id>>)``.
 
-    Each row holds one search step's best ``k`` at most, so a query gathers a few short arrays.
+    Each row holds one search step's best ``k`` at most, so a query gathers a few short arrays. The same hit may come
+    from up to ``copies`` steps; copies lie side by side once sorted, so only the first ones are searched for them.
     """
-    order = ("(a, b) -> case when a.score > b.score then -1 when a.score < b.score then 1 "
-             "when a.vec_id < b.vec_id then -1 when a.vec_id > b.vec_id then 1 else 0 end")
-    best = F.expr(f"slice(array_sort(array_distinct(flatten(collect_list(found))), {order}), 1, {int(k)})")
+    hits = F.transform(F.flatten(F.collect_list("found")), lambda hit: F.struct(hit["score"], F.bitwise_not(hit["vec_id"]).alias("after")))
+    best = F.slice(F.array_distinct(F.slice(F.sort_array(hits, asc=False), 1, int(k * copies))), 1, int(k))
     return (partial.groupBy("query_id").agg(best.alias("best"))
             .select("query_id", F.posexplode("best").alias("at", "hit"))
-            .select("query_id", (F.col("at") + 1).cast("int").alias("rank"), "hit.vec_id", "hit.score"))
+            .select("query_id", (F.col("at") + 1).cast("int").alias("rank"), F.bitwise_not("hit.after").alias("vec_id"), "hit.score"))
