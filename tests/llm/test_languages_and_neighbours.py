@@ -1,6 +1,7 @@
 """Texts without letters, and vectors that several windows find. All rows are made up for the tests."""
 
 import os
+from collections import Counter
 
 import numpy as np
 
@@ -25,5 +26,5 @@ def test_a_query_merges_a_bounded_number_of_lists(spark, monkeypatch):
     monkeypatch.setattr(curve_search, "merge_best", lambda partial, *rest: merged.append(partial) or merge(partial, *rest))
     found = curve_search.nearest_neighbours(rows, "vec_id", "v", "id % 20 = 0", 5, curves=2, window=2)
     assert found.count() == 100 and found.select("query_id", "vec_id").distinct().count() == 100
-    lists = [r["count"] for r in merged[-1].groupBy("query_id").count().collect()]
-    assert len(lists) == 20 and max(lists) <= 2 * 34
+    lists = Counter(r["query_id"] for r in merged[-1].collect())
+    assert len(lists) == 20 and max(lists.values()) <= 2 * 34
