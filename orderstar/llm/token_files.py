@@ -14,6 +14,7 @@ left is never read.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 from collections.abc import Iterable, Iterator
@@ -37,7 +38,21 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 
 #: Byte-level pre-tokenizers always cut here: before the last white space in front of other text, and after
 #: it unless it is a blank, and between a letter and a sign. So each piece has its own ids wherever it stands.
-PIECES = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-/:-@\[-`{{-~])| ?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}]+")
+PIECES = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[{SPACE}!-/:-@\[-`{{-~]|\Z)| ?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}]+")
+
+
+#: Letters of every Unicode version. A byte-level pre-tokenizer keeps a run of them, with a blank before, in one part.
+WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώЀ-ҁ]+")
+
+
+def _byte_signs() -> dict[int, str]:
+    """The sign by which byte-level vocabularies write each byte: itself if it is visible, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(256 + place) for place, byte in enumerate(hidden)}
+
+
+BYTE_SIGNS = _byte_signs()
 
 
 class PieceEncoder:
@@ -46,24 +61,28 @@ class PieceEncoder:
     def __init__(self, tokenizer_json: str, remembered: int = 400_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        ids = range(max(self.tokenizer.get_vocab().values(), default=0) + 1)
+        self.dtype = np.dtype("<u2" if len(ids) <= 1 << 16 else "<u4")
+        self.codes = [number.to_bytes(self.dtype.itemsize, "little") for number in ids]
         self.known = Recent(self._one, remembered)
+        self.model = self.tokenizer.model
+        spec = json.loads(tokenizer_json)
+        cut = spec["pre_tokenizer"] or {}
+        #: Whether nothing but the pre-tokenizer's cuts stands between a text and the model.
+        self.direct = (spec["normalizer"] is None and cut.get("type") == "ByteLevel" and not cut["add_prefix_space"]
+                       and all(token["special"] for token in spec["added_tokens"]))
 
     def _one(self, piece: str) -> bytes:
-        return self._codes([piece])[0]
-
-    def _codes(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(code.ids, dtype=self.dtype).tobytes() for code in found]
+        if self.direct and WORD.fullmatch(piece):  # one part: the model alone gives the same ids at a fifth of the time
+            signs = piece.replace(" ", BYTE_SIGNS[32]) if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+            ids = [token.id for token in self.model.tokenize(signs)]
+        else:
+            ids = self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+        return b"".join([self.codes[number] for number in ids])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [PIECES.findall(text) for text in texts]
         self.known.clear_unused()
-        new = [piece for piece in set().union(*pieces) if piece not in self.known and piece not in self.known.older]
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            self.known.update(zip(part, self._codes(part)))
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        return [b"".join(map(self.known.__getitem__, PIECES.findall(text))) for text in texts]
 
 
 @lru_cache(maxsize=1)

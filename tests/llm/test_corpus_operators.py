@@ -60,6 +60,18 @@ def test_damaged_frame_is_noticed(spark, vocabulary, tmp_path):
         token_files.read_token_files(spark, str(folder)).collect()
 
 
+def test_words_need_the_model_alone(vocabulary):
+    json = Path(vocabulary, "byte_bpe_50k.json").read_text(encoding="utf-8")
+    encoder, library = token_files.PieceEncoder(json), Tokenizer.from_str(json)
+    rng = random.Random(5)
+    # Random signs, made up for the test.
+    texts = ["".join(rng.choices("abzZ éÀſΩώЯ'stre\n\t.,!019½中文\u0301\xa0\u2009ʼ҂ǅ", k=rng.randint(0, 30))) for _ in range(5000)]
+    for text, codes in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(codes, encoder.dtype).tolist() == library.encode(text, add_special_tokens=False).ids
+    encoder.tokenizer = None  # whoever needs more than the model fails now
+    assert encoder.encode(["unheard wördlings"])[0] == np.array(library.encode("unheard wördlings").ids, encoder.dtype).tobytes()
+
+
 def test_pieces_equal_the_library(spark, vocabulary):
     model = (vocabulary / "piece_bpe_32k.model").read_bytes()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
