@@ -21,6 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
@@ -48,6 +49,8 @@ class PieceModel:
                       for b in range(256)]
         self.plain = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(BLANK, " ").encode()
                       if p.type in (NORMAL, USER_DEFINED) else b"" for p in proto.pieces]
+        self.codes = [number.to_bytes(4, "little") for number in range(len(self.names))]
+        self.plain_bytes = pa.array(self.plain, pa.large_binary())
         self.longest = max(map(len, self.ids), default=1)
         # Numbers from ``self.outside`` on stand for what has no id: any sign outside the vocabulary, the start of
         # a text, and signs that pieces hold without being pieces themselves.
@@ -55,13 +58,14 @@ class PieceModel:
         signs = sorted({sign for piece in self.ids for sign in piece} - self.ids.keys())
         self.parts = [*self.names, "\0", "", *signs]
         self.sizes = list(map(len, self.parts))
-        #: Signs lead from node to node; the number of the piece that ends at a node is under "".
+        #: A sign leads to the number of the piece that ends there, if any, and to the signs that go on.
         self.tree: dict = {}
         for piece, number in [*self.ids.items(), *((sign, self.start + 1 + i) for i, sign in enumerate(signs))]:
             node = self.tree
             for sign in piece:
-                node = node.setdefault(sign, {})
-            node[""] = number
+                step = node.setdefault(sign, [None, {}])
+                node = step[1]
+            step[0] = number
         self.worst = min(self.scores, default=0.0) - 10.0
         # No piece goes on past a word into a blank or holds these signs, so texts can be cut there.
         alone = "".join(c for c in "\n\t\r" if not any(c in piece for piece in self.ids))
@@ -71,7 +75,7 @@ class PieceModel:
         signs = set(string.punctuation).difference(*(joined.findall(piece) for piece in self.ids))
         words = rf"{BLANK}*[^{BLANK}{re.escape(alone)}]+|{BLANK}+" + (f"|[{re.escape(alone)}]" if alone else "")
         if signs:  # nor does any piece go on from a letter to these
-            words = rf"{BLANK}*+[{letters}]++(?=[{re.escape(''.join(sorted(signs)))}])|" + words
+            words = rf"{BLANK}*+[{letters}]++(?=[{BLANK}{re.escape(alone + ''.join(sorted(signs)))}]|\Z)|" + words
         self.cut = re.compile(r"(?s).+" if whole else words)
         self.known = Recent(self.encode_part, remembered, longest=64)
         self.pairs = Recent(self.withstands, 2 * remembered)
@@ -103,11 +107,10 @@ class PieceModel:
         for at in range(size):
             node, end, row = tree, at, best[at] * count
             for sign in text[at:at + longest]:
-                node = node.get(sign)
-                if node is None:
+                if sign not in node:
                     break
+                number, node = node[sign]
                 end += 1
-                number = node.get("")
                 if number is None:
                     continue
                 if bpe:  # only one way to each boundary withstands merging
@@ -148,13 +151,13 @@ class PieceModel:
         return pieces[::-1]
 
     def encode_part(self, part: str) -> bytes:
-        ids: list[int] = []
+        codes: list[bytes] = []
         for start, number in self.search(part):
             if number < self.outside:
-                ids.append(number)
+                codes.append(self.codes[number])
             else:
-                ids.extend(self.bytes[b] for b in part[start].encode("utf-8", "surrogatepass"))
-        return np.array(ids, dtype="<i4").tobytes()
+                codes.extend(self.codes[self.bytes[b]] for b in part[start].encode("utf-8", "surrogatepass"))
+        return b"".join(codes)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers."""
@@ -169,6 +172,24 @@ class PieceModel:
         text = b"".join(map(self.plain.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if self.prefix and text[:1] == " " else text
 
+    def decode_rows(self, rows: pa.ListArray) -> pa.Array:
+        """Texts of many rows of ids at once; null or no ids give an empty text."""
+        ids = rows.flatten()
+        if not len(ids):
+            return pa.array([""] * len(rows), pa.string())
+        plain = self.plain_bytes.take(ids)
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])
+        # The bytes of all pieces follow each other, so a row's text lies between those of its first and last piece.
+        cuts = np.frombuffer(plain.buffers()[1], dtype=np.int64)[ends]
+        joined = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(cuts), plain.buffers()[2]])
+        try:
+            texts = joined.cast(pa.large_string())
+        except pa.ArrowInvalid:  # some ids don't form whole signs
+            return pa.array([self.decode(row or ()) for row in rows.to_pylist()], pa.string())
+        if self.prefix:
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+        return texts.cast(pa.string())
+
 
 @lru_cache(maxsize=1)
 def _model(model: bytes) -> PieceModel:
@@ -207,7 +228,7 @@ def decode_pieces(rows: DataFrame, model: bytes, ids_col: str = "ids", text_col:
         for batch in batches:
             for start in range(0, len(batch), 512):
                 part = batch.slice(start, 512)
-                texts = [_model(model).decode(ids or ()) for ids in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, text_col])
+                texts = _model(model).decode_rows(part.column(at))
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, text_col])
 
     return rows.mapInArrow(decode, rows.select("*", F.lit("").alias(text_col)).schema)

@@ -7,6 +7,7 @@ import uuid
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -81,6 +82,17 @@ def test_pieces_equal_the_library(spark, vocabulary):
         assert row["decoded"] == (row["text"] or "")
 
 
+def test_rows_of_ids_are_decoded_together(vocabulary):
+    model = pieces.PieceModel((vocabulary / "piece_bpe_32k.model").read_bytes())
+    texts = [text or "" for text in ODD_TEXTS + sentences(2, 5)]
+    rows = pa.array([np.frombuffer(model.encode(text), "<i4") for text in texts] + [None], pa.list_(pa.int32()))
+    half = pa.array([np.frombuffer(model.encode("デ"), "<i4")[:-1], [], None], pa.list_(pa.int32()))
+    assert model.decode_rows(half).to_pylist() == [model.decode(row or ()) for row in half.to_pylist()]
+    model.decode = None  # ids of whole signs need no work row by row
+    assert model.decode_rows(rows).to_pylist() == [*texts, ""]
+    assert model.decode_rows(rows[3:6]).to_pylist() == texts[3:6]
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     one, other = ("the", "thing", "weather", "with"), ("große", "über", "nicht", "schön")  # stand-ins for two languages
     make = lambda words, seed: " ".join(random.Random(seed).choices(words, k=60))
