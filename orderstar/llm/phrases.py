@@ -1,12 +1,12 @@
 """Phrases of two to four words that occur together more often than apart, mined per language.
 
-Counts are kept as stripes: each prefix of one to three words has one row, a counter of the words that follow it. Each
-part of the corpus counts its own stripes, and stripes of one prefix are merged word by word. A merged stripe gives the
-counts of all extensions, the total of its prefix, and so the longest phrase that makes a shorter one superfluous.
+Counts are kept as stripes: each prefix of one to three words has a counter of the words that follow it. Each part of the
+corpus counts its own stripes, and stripes of one prefix are merged word by word.
 
-A phrase can't occur more often than the phrases inside it. So longer ones are only counted where the shorter ones inside
-may be frequent, told by a bit map of fixed size. A wrong bit costs work, never a count; whatever else follows a prefix is
-one entry of its stripe, which keeps the total whole. Words are told apart by 64-bit hashes, one set for each language.
+A phrase can't occur more often than the phrases inside it. So phrases are only counted where all pairs of words inside may
+be frequent. That is found beforehand from short checksums of the pairs, which take a fraction of the space of the pairs
+themselves, and told by a bit map of fixed size. A wrong bit costs work, never a count. Words are told apart by 64-bit
+hashes, one set for each language.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ PART_WORDS = 1_000_000
 PART_BYTES = 1_500_000
 #: A prefix sends the words that follow it to this many places, so that a very common one is merged by several tasks.
 SLICES = 4
-OTHER = U64(0)
+#: Bytes of text whose phrases are merged together.
+BUCKET_BYTES = 16_000_000
 
 _BREAKS = [*b".,;:!?", *range(0x0A, 0x0E)]
 IS_BREAK = np.zeros(256, dtype=bool)
@@ -119,24 +120,75 @@ def bit_map(ids: DataFrame) -> np.ndarray:
     return found
 
 
-def stripes(docs: DataFrame, likely: np.ndarray, known: int, longest: int, least: int, buckets: int) -> DataFrame:
-    """One row ``id, total, next`` per prefix of ``known`` to ``longest`` words that occurs ``least`` times or more.
+def _marked(likely: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which ids the bit map holds."""
+    place = ids % U64(FILTER_BITS)
+    return ((likely[place >> U64(3)] >> (place & U64(7)).astype(np.uint8)) & 1).astype(bool)
 
-    ``likely`` is the bit map of frequent phrases of ``known`` words. ``next`` lists the words that follow at least
-    ``least`` times, as ``word``, the extended phrase's ``id`` and its count ``a``.
+
+def _checksum(pairs: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each pair of words and 24 bits more."""
+    return (pairs % U64(buckets) << U64(24)) | (pairs >> U64(40))
+
+
+def _merge(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sort by all columns but the last, which is added up for equal rows."""
+    *keys, times = columns
+    if not len(times):
+        return columns
+    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
+    keys = [k[order] for k in keys]
+    first = np.flatnonzero(np.append(True, np.any([np.diff(k) != 0 for k in keys], axis=0)))
+    return *(k[first] for k in keys), np.add.reduceat(times[order], first)
+
+
+def likely_pairs(docs: DataFrame, likely: np.ndarray, least: int, buckets: int) -> DataFrame:
+    """Checksums ``id`` of all pairs of words that occur ``least`` times or more, and of few others.
+
+    ``likely`` is the bit map of frequent words.
     """
-    def merge(prefix: np.ndarray, word: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
-        order = np.lexsort((word, prefix))
-        prefix, word, times = prefix[order], word[order], times[order]
-        first = np.flatnonzero(np.append(True, (np.diff(prefix) != 0) | (np.diff(word) != 0))) if len(prefix) else order
-        return prefix[first], word[first], np.add.reduceat(times, first) if len(first) else times
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        n = 0
+
+        def flush() -> pa.RecordBatch:
+            sums, times = _merge(*map(np.concatenate, zip(*held)))
+            some, start = np.unique(sums >> U64(24), return_index=True)
+            columns = (sums.astype("<u2"), (sums >> U64(16)).astype("u1"), times.astype("<u4"))
+            rows = [[c[a:b].tobytes() for a, b in zip(start, [*start[1:], len(sums)])] for c in columns]
+            return pa.RecordBatch.from_arrays([pa.array(some.astype(np.int64)), *(pa.array(r, pa.binary()) for r in rows)], names=["bucket", "low", "high", "times"])
 
+        for _, words in _words(batches):
+            good = _marked(likely, words.ids)
+            at = np.flatnonzero(good[:-1] & good[1:] & (words.left[:-1] > 1))
+            if len(at):
+                held.append(_merge(_checksum(_extend(words.ids[at], words.ids[at + 1]), buckets), np.ones(len(at), np.int64)))
+            n += len(good)
+            if n >= PART_WORDS and held:
+                yield flush()
+                held, n = [], 0
+        if held:
+            yield flush()
+
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        low, high, times = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("low", "<u2"), ("high", "u1"), ("times", "<u4")))
+        sums, times = _merge(low | high.astype("<u4") << 16, times.astype(np.int64))
+        return pd.DataFrame({"id": sums[times >= least].astype(np.int64) | int(rows["bucket"].iloc[0]) << 24})
+
+    return docs.mapInArrow(count, "bucket long, low binary, high binary, times binary").groupBy("bucket").applyInPandas(total, "id long")
+
+
+def stripes(docs: DataFrame, likely: np.ndarray, least: int, buckets: int) -> DataFrame:
+    """Phrases of two to ``LONGEST`` words that occur ``least`` times or more: ``prefix, word, id, a``.
+
+    ``likely`` is the bit map of the checksums of frequent pairs. ``prefix`` stands for all words but the last.
+    """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         n = 0
 
         def flush() -> pa.RecordBatch:
-            prefix, word, times = merge(*map(np.concatenate, zip(*held)))
+            prefix, word, times = _merge(*map(np.concatenate, zip(*held)))
             bucket = (mix(prefix + word % U64(SLICES)) % U64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             prefix, word, times = prefix[order], word[order], times[order].astype("<u4")
@@ -152,31 +204,21 @@ def stripes(docs: DataFrame, likely: np.ndarray, known: int, longest: int, least
                                               names=["bucket", "prefixes", "sizes", "table", "words", "times"])
 
         for _, words in _words(batches):
-            ids, left = words.ids, words.left
-            phrase = ids
-            for i in range(1, known):
-                phrase = _extend(phrase[:-1], ids[i:])
-            place = phrase % U64(FILTER_BITS)
-            good = ((likely[place >> U64(3)] >> (place & U64(7)).astype(np.uint8)) & 1).astype(bool) & (left[:len(phrase)] >= known)
+            ids = words.ids
+            good = _marked(likely, _checksum(_extend(ids[:-1], ids[1:]), buckets)) & (words.left[:-1] > 1)
             at = np.flatnonzero(good)
-            for length in range(known, longest + 1):
-                if length > known:  # the prefix grows by one word
-                    at = at[(left[at] >= length)]
-                    at = at[good[at + length - known]]
-                prefix = ids[at]
-                for i in range(1, length):
-                    prefix = _extend(prefix, ids[at + i])
-                follows = left[at] > length
-                follows[follows] = good[at[follows] + length - known + 1]
-                word = np.full(len(at), OTHER)
-                word[follows] = ids[at[follows] + length]
-                held.append(merge(prefix, word, np.ones(len(at), np.int64)))
+            prefix = ids[at]
+            for length in range(1, LONGEST):
+                if len(at):
+                    held.append(_merge(prefix, ids[at + length], np.ones(len(at), np.int64)))
+                longer = at + length < len(good)
+                longer[longer] = good[at[longer] + length]
+                at, prefix = at[longer], _extend(prefix[longer], ids[at[longer] + length])
             n += len(ids)
-            if n >= PART_WORDS:
-                if any(len(h[0]) for h in held):
-                    yield flush()
+            if n >= PART_WORDS and held:
+                yield flush()
                 held, n = [], 0
-        if any(len(h[0]) for h in held):
+        if held:
             yield flush()
 
     def total(rows: pd.DataFrame) -> pd.DataFrame:
@@ -184,31 +226,24 @@ def stripes(docs: DataFrame, likely: np.ndarray, known: int, longest: int, least
         prefix = np.concatenate([np.repeat(np.frombuffer(p, "<u8"), s) for p, s in zip(rows["prefixes"], sizes)])
         times = np.frombuffer(b"".join(rows["times"]), "<u4").astype(np.int64)
         word = np.concatenate([np.frombuffer(t, "<u8")[np.frombuffer(w, "<u2" if len(t) <= 8 << 16 else "<u4")] for t, w in zip(rows["table"], rows["words"])])
-        prefix, word, times = merge(prefix, word, times)
-        head = np.flatnonzero(np.append(True, np.diff(prefix) != 0))
-        sums = np.add.reduceat(times, head)
-        keep = (times >= least) & (word != OTHER)
-        kept = np.add.reduceat(keep.astype(np.int64), head)
-        cuts = np.cumsum(kept)[:-1]
-        parts = [np.split(c[keep], cuts) for c in (word.view("<i8"), _extend(prefix, word).view("<i8"), times)]
-        return pd.DataFrame({"id": prefix[head].view("<i8"), "total": sums, "words": parts[0], "ids": parts[1], "times": parts[2]})
+        prefix, word, times = _merge(prefix, word, times)
+        keep = times >= least
+        prefix, word = prefix[keep], word[keep]
+        return pd.DataFrame({"prefix": prefix.view("<i8"), "word": word.view("<i8"), "id": _extend(prefix, word).view("<i8"), "a": times[keep]})
 
-    merged = docs.mapInArrow(count, "bucket long, prefixes binary, sizes binary, table binary, words binary, times binary").groupBy("bucket").applyInPandas(
-        total, "id long, total long, words array<long>, ids array<long>, times array<long>")
-    return (merged.groupBy("id").agg(F.sum("total").alias("total"), *(F.flatten(F.collect_list(F.when(F.size("words") > 0, F.col(c)))).alias(c) for c in ("words", "ids", "times")))
-            .where(F.col("total") >= least).select("id", "total", F.arrays_zip(F.col("words").alias("word"), F.col("ids").alias("id"), F.col("times").alias("a")).alias("next")))
+    return (docs.mapInArrow(count, "bucket long, prefixes binary, sizes binary, table binary, words binary, times binary")
+            .groupBy("bucket").applyInPandas(total, "prefix long, word long, id long, a long"))
 
 
 def _grow(found: DataFrame, shorter: DataFrame, words: DataFrame) -> DataFrame:
     """Phrases one word longer than ``shorter``, with the counts of all their beginnings and endings."""
-    longer = found.select(F.col("id").alias("prefix"), "total", F.inline("next").alias("word", "id", "a"))
-    start = shorter.select(F.col("id").alias("prefix"), "lang", F.col("text").alias("start"), "lefts")
+    start = shorter.select(F.col("id").alias("prefix"), "lang", F.col("text").alias("start"), F.concat("lefts", F.array("a")).alias("lefts"))
     last = words.select(F.col("id").alias("word"), F.col("text").alias("last"))
     tail = shorter.select("lang", F.col("text").alias("tail"), F.col("a").alias("of_tail"), "rights")
     text = F.concat_ws(" ", "start", "last")
-    return (longer.join(start, "prefix").join(last, "word").withColumn("text", text)
+    return (found.join(start, "prefix").join(last, "word").withColumn("text", text)
             .withColumn("tail", F.expr("substring(text, locate(' ', text) + 1)")).join(tail, ["lang", "tail"])
-            .select("lang", "id", "text", "a", F.concat("lefts", F.array("total")).alias("lefts"), F.concat(F.array("of_tail"), "rights").alias("rights"), "start", "tail"))
+            .select("lang", "id", "text", "a", "lefts", F.concat(F.array("of_tail"), "rights").alias("rights"), "start", "tail"))
 
 
 def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30, covered: int = 80, top: int = 2000) -> DataFrame:
@@ -224,16 +259,15 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     ensure_checkpoint_dir(docs.sparkSession)
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
     docs = docs.select(F.col(text_col).alias("text"), F.xxhash64(lang).alias("seed"), lang.alias("lang"))
-    buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 4_000_000 + 1
+    buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
     counted = count_words(docs).checkpoint()
     none = F.array().cast("array<long>")
     words = with_ids(counted.where(F.col("a") >= least)).select("lang", "id", "text", "a", none.alias("lefts"), none.alias("rights")).checkpoint()
-    after_word = stripes(docs, bit_map(words), 1, 1, least, buckets)
-    pairs = _grow(after_word, words, words).checkpoint()
-    after_more = stripes(docs, bit_map(pairs), 2, LONGEST - 1, least, buckets).checkpoint()
-    levels = [pairs]
+    pairs = bit_map(likely_pairs(docs, bit_map(words), least, buckets))
+    found = stripes(docs, pairs, least, buckets).checkpoint()
+    levels = [_grow(found, words, words).checkpoint()]
     while len(levels) < LONGEST - 1:
-        levels.append(_grow(after_more, levels[-1], words).checkpoint())
+        levels.append(_grow(found, levels[-1], words).checkpoint())
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.unionByName(level)

@@ -58,5 +58,15 @@ def test_common_words_are_merged_in_slices_and_parts(spark, monkeypatch):
     assert mined(spark, rows, least=10) == by_counting(rows, 10, 2000)
 
 
+def test_rare_pairs_are_left_out_before_phrases_are_counted(spark):
+    chance = random.Random(3)
+    rows = [(" ".join(["new york", *(f"w{chance.randrange(60)}" for _ in range(60))]), 1, "aa") for _ in range(100)]
+    docs = spark.createDataFrame(rows, "text string, seed long, lang string")
+    words = phrases.with_ids(phrases.count_words(docs))
+    assert words.where("a >= 30").count() == 62
+    likely = phrases.likely_pairs(docs, phrases.bit_map(words), 30, 3)
+    assert likely.count() == 1 and phrases.stripes(docs, phrases.bit_map(likely), 30, 3).count() == 1
+
+
 def test_empty_tables(spark):
     assert mined(spark, []) == [] and mined(spark, [("too rare", "aa", "", "")]) == []
