@@ -5,16 +5,19 @@ tables of all restaurants send their customers to one parent restaurant, whose o
 is uniform over all words. How many tables serve a word is sampled by Gibbs sweeps, and a
 word's probability is the average over the last sweeps.
 
-Spark counts each pair of a restaurant and a word. Before every sweep the tables are summed
-up per restaurant and per word over the whole corpus, and joined to the pairs. A pair of one
-customer always has one table, so only the others are drawn again. At the end each pair's
-probability goes to the tokens, packed in arrays, and is added up for each text.
+Spark deals the pairs of a restaurant and a word into buckets, by the word, and packs each
+bucket into one row of arrays. So a word's tables are summed up where its pairs are, and only
+the restaurants' totals move between sweeps. The few most frequent words are spread over all
+buckets instead, and their sums are passed along with those of the parent restaurant. A pair
+of one customer always has one table, so only the others are kept and drawn again. At the end
+the texts' tokens go to the buckets, and their scores are added up for each text.
 """
 
 from __future__ import annotations
 
+import pickle
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from math import lgamma
 from typing import NamedTuple
@@ -23,20 +26,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderstar.llm.words import in_parts, mix, word_hashes
 from orderstar.session import ensure_checkpoint_dir
 
 U64 = np.uint64
 END = U64(0x9E3779B97F4A7C15)
-PART_TOKENS, BUCKET_BYTES = 1_000_000, 9_000_000
+PART_TOKENS, BUCKET_BYTES = 2_000_000, 16_000_000
+#: Words with this share of a part's tokens may be spread over all buckets, and at most so many of them.
+FREQUENT_SHARE, MOST_FREQUENT = 1 / 2000, 1000
 TABULATED = 2000
 STRENGTH = 1.0
+#: Packed arrays on their way to a bucket or a group of restaurants; ``sums`` is for the parent restaurant.
+PACKED = "place int, kind string, sender long, data binary, sums array<double>"
 
 
-@lru_cache(4)
+@lru_cache(2)
 def _partition_weights(discount: float, most: int) -> np.ndarray:
     """Log number of ways, weighted by the discount, to seat n customers at t tables, for n up to ``most``."""
     log_s = np.full((most + 1, most + 1), -np.inf)
@@ -47,57 +53,69 @@ def _partition_weights(discount: float, most: int) -> np.ndarray:
     return log_s
 
 
-def partition_weight(n: int, t: np.ndarray, discount: float) -> np.ndarray:
-    """The same for one large n, without the rows before it.
+def partition_weight(n: np.ndarray | int, t: np.ndarray, discount: float) -> np.ndarray:
+    """The same for large n, without the rows before it.
 
     Table sizes follow Sibuya's distribution, so the number of ways is a coefficient of a power of its generating
     function. It is integrated along a parabola through the saddle point.
     """
-    t = t.astype(np.float64)[:, None]
+    t = t.astype(np.float64)
+    n = np.broadcast_to(np.asarray(n, dtype=np.float64), t.shape)
     low, high = np.full_like(t, -60.0), np.full_like(t, 5.0)
     for _ in range(30):
         middle = (low + high) / 2
         s = np.exp(middle)
         q = -np.expm1(-s)
-        below = n < t * discount * q**(discount - 1) * np.exp(-s) / (1 - q**discount)
+        power = q**discount
+        below = n < t * discount * power / q * np.exp(-s) / (1 - power)
         low, high = np.where(below, middle, low), np.where(below, high, middle)
-    saddle = np.maximum(np.exp(high), 3 / n)
-    step = np.minimum(1.0, 1.7 / np.sqrt(n * saddle)) * 5 / 48
+    saddle = np.maximum(np.exp(high), 3 / n)[..., None]
+    step = np.minimum(1.0, 1.7 / np.sqrt(n[..., None] * saddle)) * 5 / 48
     x = (np.arange(48) + 0.5) * step
     s = saddle * (1 + 1j * x)**2
-    height = n * s + t * np.log(1 - (-np.expm1(-s))**discount)
-    top = height.real.max(axis=1, keepdims=True)
-    area = (np.exp(height - top) * 2 * saddle * (1 + 1j * x)).real.sum(axis=1) * step[:, 0] / np.pi
-    return np.log(np.maximum(area, 1e-300)) + top[:, 0] + lgamma(n + 1) - _log_gamma(t[:, 0] + 1) - t[:, 0] * np.log(discount)
+    height = n[..., None] * s + t[..., None] * np.log(1 - (-np.expm1(-s))**discount)
+    top = height.real.max(axis=-1, keepdims=True)
+    area = (np.exp(height - top) * 2 * saddle * (1 + 1j * x)).real.sum(axis=-1) * step[..., 0] / np.pi
+    return np.log(np.maximum(area, 1e-300)) + top[..., 0] + _log_gamma(n + 1) - _log_gamma(t + 1) - t * np.log(discount)
 
 
 _log_gamma = np.vectorize(lgamma, otypes=[float])
+NODES = np.cos(np.pi * (np.arange(32) + 0.5) / 32)
+#: Turns values at the nodes into the coefficients of a Chebyshev series.
+TO_SERIES = np.cos(np.outer(np.arange(32), np.arccos(NODES))) * np.where(np.arange(32) > 0, 2, 1)[:, None] / 32
 
 
-def _draw_large(n: int, opening: float, parent_p: float, discount: float, u: float) -> int:
-    """Draw the tables of one dish of many customers around the most likely number."""
+def _draw_large(n: np.ndarray, opening: np.ndarray, parent_p: np.ndarray, discount: float, u: np.ndarray) -> np.ndarray:
+    """Draw the tables of dishes of many customers around the most likely numbers."""
     def weight(t: np.ndarray) -> np.ndarray:
-        return (partition_weight(n, t, discount) + t * np.log(discount * parent_p) + _log_gamma(opening / discount + t))
+        return partition_weight(n[:, None], t, discount) + t * np.log(discount * parent_p[:, None]) + _log_gamma(opening[:, None] / discount + t)
 
-    low, high = 1, n
-    while low < high:  # the weights have a single peak
+    low, high = np.ones_like(n), n.copy()
+    while (low < high).any():  # the weights have a single peak
         middle = (low + high) // 2
-        here, after = weight(np.array([middle, middle + 1]))
-        low, high = (middle + 1, high) if after > here else (low, middle)
-    reach, peak = int(10 * np.sqrt(low)) + 20, weight(np.array([low]))[0]
+        here, after = weight(np.stack([middle, np.minimum(middle + 1, n)], axis=1)).T
+        low, high = np.where((after > here) & (low < high), middle + 1, low), np.where(after > here, high, middle)
+    reach, peak = (10 * np.sqrt(low)).astype(np.int64) + 20, weight(low[:, None])[:, 0]
     while True:
-        first, last = max(1, low - reach), min(n, low + reach)
-        ends = weight(np.array([first, last]))
-        if (first == 1 or ends[0] < peak - 25) and (last == n or ends[1] < peak - 25):
+        first, last = np.maximum(1, low - reach), np.minimum(n, low + reach)
+        ends = weight(np.stack([first, last], axis=1)) < peak[:, None] - 25
+        short = ~((ends[:, 0] | (first == 1)) & (ends[:, 1] | (last == n)))
+        if not short.any():
             break
-        reach *= 2
-    step = -(-(last - first + 1) // 256)
-    t = np.arange(first, last + 1, step)
-    w = weight(t)
-    share = np.cumsum(np.exp(w - w.max()))
-    at = int(np.searchsorted(share, u * share[-1], side="right"))
-    before = share[at - 1] if at else 0.0
-    return min(n, int(t[at]) + int(step * (u * share[-1] - before) / (share[at] - before)))
+        reach = np.where(short, reach * 2, reach)
+    # The logarithm is smooth, so a series through a few values gives the others.
+    half = np.maximum(last - first, 1)[:, None] / 2
+    series = TO_SERIES @ weight(first[:, None] + half * (1 + NODES)).T
+    step = -(-(last - first + 1) // 256)[:, None]
+    t = first[:, None] + step * np.arange(256)
+    w = np.polynomial.chebyshev.chebval(np.minimum((t - first[:, None]) / half - 1, 1), series[:, :, None], tensor=False)
+    w = np.where(t <= last[:, None], w, -np.inf)
+    share = np.cumsum(np.exp(w - w.max(axis=1, keepdims=True)), axis=1)
+    sought = u * share[:, -1]
+    at, row = np.minimum((share <= sought[:, None]).sum(axis=1), 255), np.arange(len(n))
+    before = np.where(at > 0, share[row, at - 1], 0.0)
+    within = (sought - before) / np.maximum(share[row, at] - before, 1e-300)
+    return np.minimum(n, t[row, at] + (step[:, 0] * within).astype(np.int64))
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, parent_p: np.ndarray, discount: float, chance: np.ndarray) -> np.ndarray:
@@ -110,12 +128,11 @@ def seat(customers: np.ndarray, opening: np.ndarray, parent_p: np.ndarray, disco
     log_s = _partition_weights(discount, min(TABULATED, 1 << max(5, int(small.max(initial=1)).bit_length())))
     order = np.argsort(customers, kind="stable")
     values, starts = np.unique(customers[order], return_index=True)
+    large = order[np.searchsorted(customers[order], TABULATED, side="right"):]
+    for who in np.split(large, range(200, len(large), 200)) if len(large) else ():
+        tables[who] = _draw_large(customers[who].astype(np.int64), opening[who], parent_p[who], discount, chance[who])
     for n, start, end in zip(values.tolist(), starts, np.append(starts[1:], len(order))):
-        if n < 2:
-            continue
-        if n > TABULATED:
-            for i in order[start:end]:
-                tables[i] = _draw_large(n, opening[i], parent_p[i], discount, chance[i])
+        if n < 2 or n > TABULATED:
             continue
         t, most = np.arange(n), max(1, 1_000_000 // n)
         for at in range(start, end, most):
@@ -154,7 +171,7 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Part]:
         before = np.empty_like(words)
         before[1:] = words[:-1]  # after an end, a text begins
         before[:1] = END
-        owners = np.repeat(np.arange(len(ids), len(ids) + len(batch)), counts + 1)
+        owners = np.repeat(np.arange(len(ids), len(ids) + len(batch), dtype=np.uint32), counts + 1)
         held.append((words, mix(before + U64(1)), owners,
                      batch.column(2).to_numpy(zero_copy_only=False).astype(bool), counts + 1))
         ids += batch.column(0).to_pylist()
@@ -175,120 +192,280 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(change)
 
 
-def _sent(columns: list[list], kinds: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
+def _small(x: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in as few bytes as the largest needs."""
+    return x.astype(np.min_scalar_type(int(x.max(initial=0))))
 
 
-def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
-    """Order that sorts keys by bucket and then by their old order, and the slice of each bucket."""
-    bucket = (keys % U64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.append(_runs(bucket[order]), len(order))
-    return order, [(int(bucket[order[start]]), slice(start, end)) for start, end in zip(cuts[:-1], cuts[1:])]
+def _pack(**values: np.ndarray | list) -> bytes:
+    """Compressed arrays. The first bytes of all numbers stand together, then the second ones and so on, which takes less room."""
+    data = pickle.dumps({k: (v.dtype.str, np.ascontiguousarray(np.ascontiguousarray(v).view(np.uint8).reshape(len(v), v.itemsize).T))
+                         if isinstance(v, np.ndarray) else v for k, v in values.items()}, protocol=5)
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
-def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
-    """One row ``word, context, customers`` for each pair in ``docs`` (``id, text, train``); others than training texts add no customers."""
+def _unpack(data: bytes) -> dict:
+    values = pickle.loads(pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), codec="zstd"))
+    return {k: np.ascontiguousarray(v[1].T).view(v[0]).ravel() if isinstance(v, tuple) else v for k, v in values.items()}
+
+
+def _packed(rows: Iterable[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["place", "kind", "sender", "data", "sums"])
+
+
+def _chance(keys: np.ndarray, seed: int, sweep: int) -> np.ndarray:
+    """A random number from 0 to 1 for each key, which depends on nothing else but the seed and the sweep."""
+    return (mix(keys + mix(np.array([seed * 1_000_003 + sweep], dtype=U64))) >> U64(11)) * 2.0**-53
+
+
+def _dealt(part: Part, buckets: int, frequent: np.ndarray, owners: bool) -> Iterator[tuple[int, bytes]]:
+    """A part's pairs for each bucket, with their training customers and, if asked for, the text of each token."""
+    low = U64((1 << 24) - 1)
+    order = np.argsort((part.words & ~low) | (part.contexts & low))
+    words, contexts, texts = part.words[order], part.contexts[order], part.owners[order]
+    first = _runs(words, contexts)
+    customers = np.add.reduceat(part.train[texts].astype(np.uint32), first)
+    times = np.diff(np.append(first, len(words)))
+    words, contexts = words[first], contexts[first]
+    heads = _runs(words)
+    spread = np.repeat(np.isin(words[heads], frequent), np.diff(np.append(heads, len(words))))
+    bucket = _small(np.where(spread, mix(words + contexts), words) % U64(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bucket, words, contexts, customers, first, times = (x[order] for x in (bucket, words, contexts, customers, first, times))
+    cuts = _runs(bucket)
+    for start, end in zip(cuts, np.append(cuts[1:], len(bucket))):
+        own = slice(start, end)
+        heads = _runs(words[own])
+        known, c = np.unique(contexts[own], return_inverse=True)
+        sent = {"words": words[own][heads], "runs": _small(np.diff(np.append(heads, end - start))), "contexts": known, "c": _small(c), "customers": _small(customers[own])}
+        if owners:
+            n = times[own]
+            sent |= {"times": _small(n), "owners": texts[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())].astype(np.uint16)}
+        yield int(bucket[start]), _pack(**sent)
+
+
+def _deal_pairs(docs: DataFrame, buckets: int, frequent: np.ndarray) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
-            low = U64((1 << 24) - 1)
-            order = np.argsort((part.words & ~low) | (part.contexts & low))
-            words, contexts = part.words[order], part.contexts[order]
-            first = _runs(words, contexts)
-            counts = np.add.reduceat(part.train[part.owners][order].astype("<u4"), first).astype("<u4")
-            words, contexts = words[first], contexts[first]
-            order, slices = _dealt(mix(words + contexts), buckets)
-            rows = [(b, *(x[order[own]].tobytes() for x in (words, contexts, counts))) for b, own in slices]
-            yield _sent(list(zip(*rows)), [pa.int32(), *[pa.binary()] * 3], ["bucket", "words", "contexts", "counts"])
+            for bucket, data in _dealt(part, buckets, frequent, owners=False):
+                yield pa.RecordBatch.from_pydict({"place": pa.array([bucket], pa.int32()), "data": pa.array([data], pa.binary())})
 
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        words, contexts, counts = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("words", "<u8"), ("contexts", "<u8"), ("counts", "<u4")))
-        order = np.lexsort((contexts, words))
-        words, contexts = words[order], contexts[order]
-        first = _runs(words, contexts)
-        return pd.DataFrame({"word": words[first].view(np.int64), "context": contexts[first].view(np.int64),
-                             "customers": np.add.reduceat(counts[order].astype(np.int64), first)})
+    return docs.mapInArrow(send, "place int, data binary")
 
-    return (docs.mapInArrow(send, "bucket int, words binary, contexts binary, counts binary")
-            .groupBy("bucket").applyInPandas(count, "word long, context long, customers long"))
 
+def _counted(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word, restaurant and customers of all pairs of a bucket, by word."""
+    held = [_unpack(x) for x in rows["data"]]
+    words = np.concatenate([np.repeat(h["words"], h["runs"]) for h in held])
+    contexts = np.concatenate([h["contexts"][h["c"]] for h in held])
+    order = np.lexsort((contexts, words))
+    words, contexts = words[order], contexts[order]
+    first = _runs(words, contexts)
+    return words[first], contexts[first], np.add.reduceat(np.concatenate([h["customers"] for h in held])[order].astype(np.int64), first)
 
-def _seated(rows: DataFrame, name: str, customers: str, opening: Column, parent_p: Column, discount: float, key: Column) -> DataFrame:
-    """Set the column ``name`` to a drawn number of tables; the draw depends on ``key`` alone, not on the row's place."""
-    kept = [c for c in rows.columns if c != name]
-    ready = rows.select(*kept, F.col(customers).alias("n_"), opening.cast("double").alias("opening_"), parent_p.cast("double").alias("p_"), key.alias("key_"))
 
-    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, weight, p, keys = (c.to_numpy(zero_copy_only=False) for c in batch.columns[len(kept):])
-            tables = seat(n, weight, p, discount, (keys.view(U64) >> U64(11)) * 2.0**-53)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(tables.astype(np.int64))], names=[*kept, name])
+def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
+    """One row ``word, context, customers`` for each pair in ``docs`` (``id, text, train``); others than training texts add no customers."""
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        words, contexts, customers = _counted(rows)
+        return pd.DataFrame({"word": words.view(np.int64), "context": contexts.view(np.int64), "customers": customers})
+
+    return _deal_pairs(docs, buckets, np.empty(0, U64)).groupBy("place").applyInPandas(count, "word long, context long, customers long")
+
+
+def frequent_words(docs: DataFrame, size: int) -> np.ndarray:
+    """The most frequent words, from a sample of about 20 MB. They decide only where pairs are kept, not what comes out."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            words, n = np.unique(part.words, return_counts=True)
+            often = n >= FREQUENT_SHARE * len(part.words)
+            yield pa.RecordBatch.from_pydict({"word": words[often].view(np.int64), "n": n[often]})
 
-    return ready.mapInArrow(draw, StructType([*(ready.schema[c] for c in kept), StructField(name, LongType())]))
+    found = docs.sample(min(1.0, 20_000_000 / size), seed=1).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return np.sort(np.array([r["word"] for r in found.orderBy(F.desc("n"), "word").limit(MOST_FREQUENT).collect()], dtype=np.int64).view(U64))
 
 
 class Shelf:
     """Tables written to a folder of their own; a new version of a table replaces the last one."""
 
     def __init__(self, spark: SparkSession):
-        self.spark, self.folder, self.last = spark, f"{ensure_checkpoint_dir(spark)}/text-scores-{uuid.uuid4().hex}", {}
+        self.spark, self.folder, self.last = spark, f"{ensure_checkpoint_dir(spark)}/text-scores-{uuid.uuid4().hex}", None
 
-    def keep(self, rows: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        old, self.last[name] = self.last.get(name), path
+    def keep(self, rows: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        rows.write.option("compression", "none").parquet(path)
+        old, self.last = self.last, path
         if old:
-            jvm = self.spark.sparkContext._jvm
-            place = jvm.org.apache.hadoop.fs.Path(old)
+            place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
             place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
-            jvm.System.gc()  # lets Spark drop the shuffle files of the last version
         return self.spark.read.schema(rows.schema).parquet(path)
 
-
-def pair_scores(pairs: DataFrame, shelf: Shelf, sweeps: int, samples: int, seed: int) -> tuple[DataFrame, int, int]:
-    """Log10 probability of every pair, ``word, context, tokens, score``, with the numbers of training tokens and words.
-
-    ``tokens`` is how often the word occurs in training. The probability is the average over the last ``samples`` sweeps.
-    """
-    ones = F.count_if(F.col("customers") == 1).alias("ones")
-    words = shelf.keep(pairs.groupBy("word").agg(F.sum("customers").alias("tokens"), ones), "words")
-    contexts = shelf.keep(pairs.groupBy("context").agg(F.sum("customers").alias("seated"), ones), "contexts")
-    discount = discount_of(*pairs.agg(ones, F.count_if(F.col("customers") == 2)).first())
-    tokens, types = words.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.count_if(F.col("tokens") > 0)).first()
-    seats = pairs.where("customers > 1").withColumn("tables", F.lit(1).cast("long"))
-    uniform, parent_tables = 1 / (types + 1), types
-    for sweep in range(sweeps + 1):
-        sample = sweep - (sweeps + 1 - samples)
-        extra = lambda key: seats.groupBy(key).agg(F.sum("tables").alias("more"))
-        guests = (F.col("ones") + F.coalesce("more", F.lit(0))).alias("guests")
-        sums = words.join(extra("word"), "word", "left").select(*[c for c in words.columns if c not in ("guests", "parents")], guests)
-        total, once, twice = sums.agg(F.coalesce(F.sum("guests"), F.lit(0)), F.count_if(F.col("guests") == 1), F.count_if(F.col("guests") == 2)).first()
-        parent_discount = discount_of(once, twice)
-        opening = STRENGTH + parent_discount * parent_tables
-        words = shelf.keep(_seated(sums, "parents", "guests", F.lit(opening), F.lit(uniform), parent_discount,
-                                   F.xxhash64("word", F.lit(seed), F.lit(sweep))), "words")
-        parent_tables = words.agg(F.coalesce(F.sum("parents"), F.lit(0))).first()[0]
-        opening = STRENGTH + parent_discount * parent_tables
-        p = (F.col("guests") - parent_discount * F.col("parents") + opening * uniform) / (STRENGTH + total)
-        contexts = contexts.drop("all_tables")
-        of_context = contexts.join(extra("context"), "context", "left").withColumn("all_tables", F.col("ones") + F.coalesce("more", F.lit(0))).drop("more")
-        if sample >= 0:
-            words = words.withColumn(f"p{sample}", p)
-            contexts = of_context = shelf.keep(of_context.withColumn(f"weight{sample}", STRENGTH + discount * F.col("all_tables")), "contexts")
-            seats = seats.withColumn(f"tables{sample}", F.col("tables"))
-        if sweep < sweeps:
-            ready = (seats.join(words.select("word", p.alias("p")), "word")
-                     .join(of_context.select("context", "all_tables"), "context"))
-            drawn = _seated(ready, "drawn", "customers", STRENGTH + discount * (F.col("all_tables") - F.col("tables")), F.col("p"), discount,
-                            F.xxhash64("word", "context", F.lit(seed), F.lit(sweep)))
-            seats = shelf.keep(drawn.drop("tables", "p", "all_tables").withColumnRenamed("drawn", "tables"), "seats")
-
-    drawn = [f"tables{i}" for i in range(samples)]
-    few = pairs.where("customers < 2").select("word", "context", "customers", *[F.col("customers").alias(c) for c in drawn])
-    every = (few.union(seats.select(few.columns)).join(words.select("word", "tokens", *[f"p{i}" for i in range(samples)]), "word")
-             .join(contexts.drop("ones", "all_tables"), "context"))
-    summed = sum((F.col("customers") - discount * F.col(f"tables{i}") + F.col(f"weight{i}") * F.col(f"p{i}") for i in range(samples)), F.lit(0.0))
-    return every.select("word", "context", "tokens", F.log10(summed / samples / (STRENGTH + F.col("seated"))).alias("score")), tokens, types
+    def tidy(self) -> None:
+        """Let Spark drop the shuffle files of the last version; it still holds them right after writing, so run another job before."""
+        self.spark.sparkContext._jvm.System.gc()
+
+
+class Parent(NamedTuple):
+    """The parent restaurant after a sweep: its customers and tables in all, and those of the frequent words."""
+
+    discount: float
+    guests: float
+    tables: float
+    uniform: float
+    frequent_guests: np.ndarray
+    frequent_tables: np.ndarray
+
+    @property
+    def opening(self) -> float:
+        return STRENGTH + self.discount * self.tables
+
+    def chances(self, guests: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """Probability of words with so many customers and tables here."""
+        return (guests - self.discount * tables + self.opening * self.uniform) / (STRENGTH + self.guests)
+
+    def seat(self, guests: np.ndarray, words: np.ndarray, seed: int, sweep: int) -> np.ndarray:
+        """Draw new tables for words of so many customers."""
+        like = np.ones(len(words))
+        return seat(guests, self.opening * like, self.uniform * like, self.discount, _chance(words, seed, sweep))
+
+
+class Model(NamedTuple):
+    """What all buckets share: the frequent words and their training tokens, all tokens and words, and the restaurants' discount."""
+
+    frequent: np.ndarray
+    frequent_tokens: np.ndarray
+    tokens: int
+    types: int
+    discount: float
+
+
+def _reported(bucket: int, buckets: int, state: dict, frequent: np.ndarray, seated: np.ndarray | None = None, pairs: tuple = (0, 0)) -> Iterator[tuple]:
+    """Rows of a bucket after a sweep: itself, and the tables it adds to the restaurants, for each group of restaurants."""
+    own = np.isin(state["words"], frequent)
+    at = np.searchsorted(frequent, state["words"][own])
+    guests, tokens, tables = (state[k][~own].astype(np.int64) for k in ("guests", "tokens", "tables"))
+    sums = np.zeros(8 + 2 * len(frequent))
+    sums[:8] = *pairs, tokens.sum(), (tokens > 0).sum(), guests.sum(), (guests == 1).sum(), (guests == 2).sum(), tables.sum()
+    sums[8 + at], sums[8 + len(frequent) + at] = state["guests"][own], state["tokens"][own]
+    yield bucket, "bucket", bucket, _pack(**state), sums.tolist()
+    added = state["ones"] + np.bincount(state["c"], state["t"], len(state["contexts"])).astype(np.int64)
+    group = (state["contexts"] >> U64(32)) * U64(buckets) >> U64(32)  # ascends with the contexts
+    cuts = _runs(group)
+    for start, end in zip(cuts, np.append(cuts[1:], len(group))):
+        rest = {} if seated is None else {"seated": _small(seated[start:end])}
+        yield int(group[start]), "restaurants", bucket, _pack(contexts=state["contexts"][start:end], tables=_small(added[start:end]), **rest), None
+
+
+def _open(buckets: int, frequent: np.ndarray) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Make a bucket of its pairs, with one table for each pair and word."""
+    def start(rows: pd.DataFrame) -> pd.DataFrame:
+        words, contexts, customers = _counted(rows)
+        heads = _runs(words)
+        w = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(words))))
+        known, c = np.unique(contexts, return_inverse=True)
+        many, one = customers > 1, customers == 1
+        guests = np.add.reduceat((customers > 0).astype(np.int64), heads)
+        state = {"words": words[heads], "tokens": _small(np.add.reduceat(customers, heads)), "guests": _small(guests), "tables": np.minimum(guests, 1).astype(np.uint8),
+                 "single": _small(np.add.reduceat(one.astype(np.int64), heads)), "contexts": known, "ones": _small(np.bincount(c[one], minlength=len(known))),
+                 "w": _small(w[many]), "c": _small(c[many]), "n": _small(customers[many]), "t": np.ones(many.sum(), np.uint8), "kept": []}
+        seated = np.bincount(c, customers, len(known)).astype(np.int64)
+        return _packed(_reported(int(rows["place"].iloc[0]), buckets, state, frequent, seated, (one.sum(), (customers == 2).sum())))
+
+    return start
+
+
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sum up a group of restaurants over all buckets, and tell each bucket the sums of its own."""
+    group, held = int(rows["place"].iloc[0]), [_unpack(x) for x in rows["data"]]
+    known, at = np.unique(np.concatenate([h["contexts"] for h in held]), return_inverse=True)
+    sums = {k: np.bincount(at, np.concatenate([h[k] for h in held])).astype(np.int64)[at] for k in held[0] if k != "contexts"}
+    ends = np.cumsum([len(h["contexts"]) for h in held])
+    return _packed((bucket, "totals", group, _pack(**{k: _small(v[end - len(h["contexts"]):end]) for k, v in sums.items()}), None)
+                   for bucket, h, end in zip(rows["sender"], held, ends))
+
+
+def _with_totals(step: DataFrame) -> DataFrame:
+    return step.where("kind = 'bucket'").withColumn("sums", F.lit(None).cast("array<double>")).union(
+        step.where("kind = 'restaurants'").groupBy("place").applyInPandas(_add_up, PACKED))
+
+
+def _state(rows: pd.DataFrame, model: Model, parent: Parent) -> tuple[dict, np.ndarray]:
+    """A bucket with the sums of its frequent words, and the tables of its restaurants."""
+    state = _unpack(rows.loc[rows["kind"] == "bucket", "data"].iloc[0])
+    totals = [_unpack(x) for x in rows[rows["kind"] == "totals"].sort_values("sender")["data"]]
+    if "seated" in totals[0]:
+        state["seated"] = _small(np.concatenate([x["seated"] for x in totals]))
+    own = np.isin(state["words"], model.frequent)
+    at = np.searchsorted(model.frequent, state["words"][own])
+    state["guests"], state["tables"] = state["guests"].astype(np.int64), state["tables"].astype(np.int64)
+    state["guests"][own], state["tables"][own] = parent.frequent_guests[at], parent.frequent_tables[at]
+    return state, np.concatenate([x["tables"] for x in totals]).astype(np.int64)
+
+
+def _keep_sample(state: dict, all_tables: np.ndarray, parent: Parent) -> None:
+    state["kept"].append((state["t"], _small(state["guests"]), _small(state["tables"]), _small(all_tables), parent[:4]))
+
+
+def _sweep(buckets: int, model: Model, parent: Parent, seed: int, sweep: int, keep: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Draw the tables of a bucket's pairs again, and then those of its words in the parent restaurant."""
+    def draw(rows: pd.DataFrame) -> pd.DataFrame:
+        state, all_tables = _state(rows, model, parent)
+        if keep:
+            _keep_sample(state, all_tables, parent)
+        w, c, words = state["w"], state["c"], state["words"]
+        p = parent.chances(state["guests"], state["tables"])
+        tables = seat(state["n"], STRENGTH + model.discount * (all_tables[c] - state["t"]), p[w], model.discount, _chance(words[w] + state["contexts"][c], seed, sweep))
+        guests = state["single"] + np.bincount(w, tables, len(words)).astype(np.int64)
+        own = np.isin(words, model.frequent)
+        seats = np.zeros(len(words), np.int64)
+        seats[~own] = parent.seat(guests[~own], words[~own], seed, sweep)
+        state |= {"t": _small(tables), "guests": _small(guests), "tables": _small(seats)}
+        return _packed(_reported(int(rows["place"].iloc[0]), buckets, state, model.frequent))
+
+    return draw
+
+
+def _summed(step: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    rows = step.where("kind = 'bucket'").select("sums").rdd
+    return rows.map(lambda r: np.array(r["sums"])).treeAggregate(np.zeros(8 + 2 * len(frequent)), np.add, np.add)
+
+
+def _parent(sums: np.ndarray, model: Model, last: Parent | None, seed: int, sweep: int) -> Parent:
+    guests = sums[8:8 + len(model.frequent)].astype(np.int64)
+    tables = last.seat(guests, model.frequent, seed, sweep) if last else np.minimum(guests, 1)
+    return Parent(discount_of(sums[5] + (guests == 1).sum(), sums[6] + (guests == 2).sum()), float(sums[4] + guests.sum()),
+                  float(sums[7] + tables.sum()), 1 / (model.types + 1), guests, tables.astype(np.int64))
+
+
+def learn(docs: DataFrame, buckets: int, frequent: np.ndarray, sweeps: int, samples: int, seed: int) -> tuple[DataFrame, Model, Parent]:
+    """Seat the customers of all training texts in ``docs`` (``id, text, train``); the last ``samples`` sweeps are kept."""
+    shelf = Shelf(docs.sparkSession)
+    step = shelf.keep(_deal_pairs(docs, buckets, frequent).groupBy("place").applyInPandas(_open(buckets, frequent), PACKED))
+    sums = _summed(step, frequent)
+    tokens = sums[8 + len(frequent):].astype(np.int64)
+    model = Model(frequent, tokens, int(sums[2] + tokens.sum()), int(sums[3] + (tokens > 0).sum()), discount_of(sums[0], sums[1]))
+    parent = _parent(sums, model, None, seed, 0)
+    shelf.tidy()
+    for sweep in range(1, sweeps + 1):
+        draw = _sweep(buckets, model, parent, seed, sweep, sweep > sweeps + 1 - samples)
+        step = shelf.keep(_with_totals(step).groupBy("place").applyInPandas(draw, PACKED))
+        parent = _parent(_summed(step, frequent), model, parent, seed, sweep)
+        shelf.tidy()
+    return step, model, parent
+
+
+def _pair_scores(state: dict, model: Model, w: np.ndarray, c: np.ndarray, customers: np.ndarray) -> np.ndarray:
+    """Log10 probability of pairs, averaged over the kept sweeps; ``w`` and ``c`` say where a pair's word and restaurant stand."""
+    drawn = state["w"].astype(np.int64) << 32 | state["c"]
+    at = np.flatnonzero(customers > 1)
+    place = np.searchsorted(drawn, w[at] << 32 | c[at])
+    total = np.zeros(len(w))
+    for t, guests, tables, all_tables, parent in state["kept"]:
+        p = Parent(*parent, None, None).chances(guests.astype(np.int64), tables.astype(np.int64))
+        seats = np.minimum(customers, 1)
+        seats[at] = t[place]
+        total += customers - model.discount * seats + (STRENGTH + model.discount * all_tables)[c] * p[w]
+    return np.log10(total / len(state["kept"]) / (STRENGTH + state["seated"].astype(np.int64))[c])
 
 
 def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: str = "text", *, sweeps: int = 4, burn_in: int = 2,
@@ -305,81 +482,55 @@ def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: s
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(F.expr(train), F.lit(False)).alias("train"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
-    shelf = Shelf(docs.sparkSession)
-    scores, tokens, types = pair_scores(shelf.keep(count_pairs(rows, buckets), "pairs"), shelf, sweeps + burn_in + samples, samples, seed)
-    names = ["bucket", "chunk", "keys", "owners", "counts", "scores", "tokens", "about"]
-    kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 6]
-    schema = "bucket int, chunk long, keys binary, owners binary, counts binary, scores binary, tokens binary, about binary"
+    frequent = frequent_words(rows, size) if buckets > 1 else np.empty(0, U64)
+    step, model, parent = learn(rows, buckets, frequent, sweeps + burn_in + samples, samples, seed)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for number, part in enumerate(_parts(batches)):
-            keys = mix(part.words + part.contexts)
-            order = np.argsort(keys, kind="stable")  # owners ascend already
-            keys, owners = keys[order], part.owners[order]
-            first = _runs(keys, owners)
-            counts = np.diff(np.append(first, len(keys))).astype("<u4")
-            keys, owners = keys[first], owners[first].astype("<u2")
-            order, slices = _dealt(keys, buckets)
             chunk = (task << 32) + number
-            ids = pa.array(part.ids, pa.int64())
-            about = (ids.is_valid().to_numpy(zero_copy_only=False).tobytes() + part.sizes.astype("<i8").tobytes()
-                     + ids.fill_null(0).to_numpy().astype("<i8").tobytes())
-            sent = [(b, chunk, *(x[order[own]].tobytes() for x in (keys, owners, counts)), None, None, None) for b, own in slices]
-            sent.append((chunk % buckets, chunk, *[None] * 5, about))
-            yield _sent(list(zip(*sent)), kinds, names)
-
-    def send_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> pa.RecordBatch:
-            words, contexts, times, values = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(4))
-            keys = mix(words.view(U64) + contexts.view(U64))
-            order, slices = _dealt(keys, buckets)
-            sent = [(b, None, keys[order[own]].tobytes(), None, None, values[order[own]].tobytes(), times[order[own]].tobytes(), None) for b, own in slices]
-            return _sent(list(zip(*sent)), kinds, names)
-
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if len(batch):
-                held.append(batch)
-            if sum(map(len, held)) >= PART_TOKENS:
-                yield flush()
-                held = []
-        if held:
-            yield flush()
+            about = _pack(ids=part.ids, sizes=part.sizes)
+            for place, kind, data in [(chunk % buckets, "texts", about), *((b, "tokens", x) for b, x in _dealt(part, buckets, frequent, owners=True))]:
+                yield pa.RecordBatch.from_arrays([pa.array([place], pa.int32()), pa.array([kind]), pa.array([chunk], pa.int64()), pa.array([data], pa.binary()),
+                                                  pa.array([None], pa.list_(pa.float64()))], names=["place", "kind", "sender", "data", "sums"])
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
         """Add up the scores of one bucket's tokens for each part's texts."""
-        out = ["chunk", "owners", "scores", "bases", "known", "about"]
-        tables_of_texts = rows[rows["about"].notna()].assign(bases=None, known=None)[out]
-        given = rows[rows["scores"].notna()]
-        keys, values, times = (np.frombuffer(b"".join(given[c]), t) for c, t in (("keys", "<u8"), ("scores", "<f8"), ("tokens", "<i8")))
-        order = np.argsort(keys)
-        keys, values, times = keys[order], values[order], times[order]
-        bases = np.log10((times + 0.5) / (tokens + 0.5 * (types + 1)))
-        found = []
-        for chunk, sought, owners, counts in rows.loc[rows["owners"].notna(), ["chunk", "keys", "owners", "counts"]].itertuples(index=False, name=None):
-            at = np.searchsorted(keys, np.frombuffer(sought, "<u8"))
-            text, counts = np.frombuffer(owners, "<u2"), np.frombuffer(counts, "<u4")
-            there = np.flatnonzero(np.bincount(text))
-            add = lambda v: np.bincount(text, v[at] * counts)[there]
-            found.append((int(chunk), there.astype("<u2").tobytes(), add(values).tobytes(), add(bases).tobytes(), add(times > 0).astype("<u4").tobytes(), None))
-        found = pd.DataFrame(found, columns=out)
-        return pd.concat([x for x in (found, tables_of_texts) if len(x)]) if len(found) or len(tables_of_texts) else found
+        bucket = int(rows["place"].iloc[0])
+        out = [(chunk, -1, data) for chunk, data in rows.loc[rows["kind"] == "texts", ["sender", "data"]].itertuples(index=False, name=None)]
+        sent = rows[rows["kind"] == "tokens"]
+        if len(sent):
+            state, all_tables = _state(rows, model, parent)
+            _keep_sample(state, all_tables, parent)
+            keys, customers = [], []
+            for data in sent["data"]:
+                x = _unpack(data)
+                keys.append(np.repeat(np.searchsorted(state["words"], x["words"]), x["runs"]) << 32 | np.searchsorted(state["contexts"], x["contexts"])[x["c"]])
+                customers.append(x["customers"])
+            ends = np.cumsum([len(k) for k in keys])
+            pairs, at = np.unique(np.concatenate(keys), return_inverse=True)
+            w = pairs >> 32
+            values = _pair_scores(state, model, w, pairs & 0xFFFFFFFF, np.bincount(at, np.concatenate(customers)).astype(np.int64))
+            times = state["tokens"].astype(np.int64)
+            own = np.isin(state["words"], model.frequent)
+            times[own] = model.frequent_tokens[np.searchsorted(model.frequent, state["words"][own])]
+            bases = np.log10((times + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
+            for chunk, data, end, k in zip(sent["sender"], sent["data"], ends, keys):
+                x = _unpack(data)
+                add = lambda v: np.bincount(x["owners"], np.repeat(v, x["times"]))
+                word = k >> 32
+                out.append((chunk, bucket, _pack(scores=add(values[at[end - len(k):end]]), bases=add(bases[word]), known=_small(add(times[word] > 0).astype(np.int64)))))
+        return pd.DataFrame(out, columns=["chunk", "bucket", "data"])
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        about = rows.loc[rows["about"].notna(), "about"].iloc[0]
-        n = len(about) // 17
-        known_id, ids = np.frombuffer(about, bool, n), pd.Series(np.frombuffer(about, "<i8", n, 9 * n), dtype="Int64")
-        score, base, known = np.zeros(n), np.zeros(n), np.zeros(n, dtype=np.int64)
-        # In a fixed order, so that sums don't depend on which bucket came first.
-        for owners, s, b, k in sorted(rows.loc[rows["about"].isna(), ["owners", "scores", "bases", "known"]].itertuples(index=False, name=None)):
-            at = np.frombuffer(owners, "<u2")
-            score[at] += np.frombuffer(s)
-            base[at] += np.frombuffer(b)
-            known[at] += np.frombuffer(k, "<u4")
-        return pd.DataFrame({"id": ids.where(known_id), "n_tokens": np.frombuffer(about, "<i8", n, n), "n_known": known,
-                             "train_tokens": tokens, "base_score": base, "score": score})
-
-    scored = (rows.mapInArrow(send, schema).union(scores.select("word", "context", "tokens", "score").mapInArrow(send_scores, schema))
-              .groupBy("bucket").applyInPandas(score, "chunk long, owners binary, scores binary, bases binary, known binary, about binary"))
+        about, *found = (_unpack(x) for x in rows.sort_values("bucket")["data"])  # in a fixed order, so that sums are always the same
+        n = len(about["ids"])
+        sums = {k: np.zeros(n) for k in ("scores", "bases", "known")}
+        for x in found:
+            for k, v in sums.items():
+                v[:len(x[k])] += x[k]
+        return pd.DataFrame({"id": pd.Series(about["ids"], dtype="Int64"), "n_tokens": about["sizes"], "n_known": sums["known"].astype(np.int64),
+                             "train_tokens": model.tokens, "base_score": sums["bases"], "score": sums["scores"]})
+
+    scored = rows.mapInArrow(send, PACKED).union(_with_totals(step)).groupBy("place").applyInPandas(score, "chunk long, bucket int, data binary")
     return scored.groupBy("chunk").applyInPandas(gather, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
