@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from orderstar.llm import (block_search, curve_search, languages, licences, mixing, pieces, restaurants, shingle_join,
                            token_files, url_rules)
+from orderstar.session import ensure_checkpoint_dir
 
 ODD_TEXTS = ["", "   ", "a", "a  b\n\n c \t", "don't stop, we'll go.\nNext", "日本語 テスト　は", "x" * 3000, "<|endoftext|> </s>", "é\x85ü \x1c. 12 3456",
              "word " * 2000, None]
@@ -236,6 +237,15 @@ def test_text_scores_do_not_depend_on_buckets(spark, monkeypatch):
         assert r["score"] == pytest.approx(whole[r["id"]]["score"]) and r["base_score"] == pytest.approx(whole[r["id"]]["base_score"])
 
 
+def test_text_scores_keep_little_on_disk(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(2000)), "s", "x") for i in range(100)], DOCS)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ensure_checkpoint_dir(spark))
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    before = store.getContentSummary(folder).getLength()
+    restaurants.score_texts(docs, "true")
+    assert store.getContentSummary(folder).getLength() - before < 25 * 200_000  # bytes for each pair of words
+
+
 def test_every_preceding_word_has_its_own_restaurant(spark):
     text = " ".join(f"w{i}" for i in range(20_000))
     docs = spark.createDataFrame([(1, text, True)], "id long, text string, train boolean")
