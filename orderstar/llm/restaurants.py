@@ -426,8 +426,11 @@ def _sweep(buckets: int, model: Model, parent: Parent, seed: int, sweep: int, ke
 
 
 def _summed(step: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    rows = step.where("kind = 'bucket'").select("sums").rdd
-    return rows.map(lambda r: np.array(r["sums"])).treeAggregate(np.zeros(8 + 2 * len(frequent)), np.add, np.add)
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"sums": [np.sum(np.stack(rows["sums"]), axis=0)]})
+
+    found = step.where("kind = 'bucket'").select("place", "sums").groupBy(F.col("place") % 16).applyInPandas(add, "sums array<double>").collect()
+    return sum((np.array(r["sums"]) for r in found), np.zeros(8 + 2 * len(frequent)))
 
 
 def _parent(sums: np.ndarray, model: Model, last: Parent | None, seed: int, sweep: int) -> Parent:
